@@ -67,3 +67,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A folder for one job's written tables under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), name)
+
+
+def run_folder(spark: SparkSession) -> str:
+    """A fresh folder for this run's intermediate tables under the checkpoint root."""
+    import uuid
+
+    return os.path.join(checkpoint_root(spark), "runs", uuid.uuid4().hex)
+
+
+def materialize(df, folder: str, name: str):
+    """Write ``df`` as Parquet under ``folder`` and read it back, cutting its lineage.
+
+    Used for intermediate results that several later stages read (the gold
+    state, the monthly facts): they are computed once, survive the loss of
+    executors, and keep later plans small.
+    """
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
