@@ -112,7 +112,13 @@ class MonthlyFacts:
         self.ga_daily = ga_daily_months(ga_daily)
         fallback = daily_invalid_clients(ga_daily)
         self.ga_gold = ga_gold_months(gold["ga_monthly"]).join(fallback, "client_key", "left_semi")
-        self.ga_source = ga_source(ga_daily, _gold_clients(gold))
+        self._gold = gold
+        self._daily_rows = ga_daily
+
+    @property
+    def ga_source(self) -> DataFrame:
+        """Analytics source per client of the daily table or any gold table."""
+        return ga_source(self._daily_rows, _gold_clients(self._gold))
 
     def analytics(self) -> DataFrame:
         """The analytics source chosen per client, with a flag telling whether the lookback applies."""

@@ -167,3 +167,50 @@ def timestamp_texts(ig_objects: DataFrame, tiktok_objects: DataFrame) -> DataFra
         F.explode(F.array("v.create_time", "v.publish_time", "v.publish_ts")).alias("text")
     )
     return ig.unionByName(tt_fetch).unionByName(tt_videos).where(F.col("text").isNotNull()).distinct()
+
+
+def rollup_from_video_rows(videos: DataFrame, accounts: DataFrame, min_videos: int = 3,
+                           min_views: int = 1000) -> DataFrame:
+    """30-day rollup per account from videos given as rows rather than a snapshot array.
+
+    ``accounts`` has client_key, fetched_at and followers; ``videos`` has
+    client_key, publish_ts, views, likes, comments and shares.  Gaps between
+    consecutive posts come from a window partitioned by account and ordered
+    by publish time (sort-based, so it spills rather than failing on a large
+    account).  Accounts without window videos get zeros and false.
+    """
+    from pyspark.sql import Window
+
+    win = videos.join(accounts.select("client_key", "fetched_at"), "client_key").where(
+        (F.col("publish_ts") >= F.col("fetched_at") - F.expr("INTERVAL 30 DAYS"))
+        & (F.col("publish_ts") <= F.col("fetched_at"))
+    )
+    w = Window.partitionBy("client_key").orderBy("publish_ts")
+    gaps = win.withColumn(
+        "gap", (F.unix_micros("publish_ts") - F.lag(F.unix_micros("publish_ts")).over(w)) / F.lit(MICROS_PER_DAY)
+    )
+    sums = gaps.groupBy("client_key").agg(
+        F.count(F.lit(1)).alias("videos_last_30d"),
+        F.sum("views").cast("bigint").alias("views_30d"),
+        F.sum("likes").cast("bigint").alias("likes_30d"),
+        F.sum("comments").cast("bigint").alias("comments_30d"),
+        F.sum("shares").cast("bigint").alias("shares_30d"),
+        F.count("gap").alias("n_gaps"),
+        F.avg("gap").alias("gap_mean"),
+        F.stddev_pop("gap").alias("gap_std"),
+    )
+    j = accounts.join(sums, "client_key", "left").fillna(
+        {"videos_last_30d": 0, "views_30d": 0, "likes_30d": 0, "comments_30d": 0, "shares_30d": 0, "n_gaps": 0}
+    )
+    consistency = (
+        F.when(F.col("n_gaps") < 2, F.lit(0.0)).when(F.col("gap_mean") == 0, F.lit(0.0))
+        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - F.col("gap_std") / F.col("gap_mean"))))
+    )
+    engaged = F.col("likes_30d") + F.col("comments_30d") + F.col("shares_30d")
+    return j.select(
+        "client_key", F.col("videos_last_30d").cast("bigint").alias("videos_last_30d"), "views_30d", "likes_30d",
+        ratio_or_zero(engaged, "views_30d").alias("er_30d"),
+        ratio_or_zero("views_30d", "followers").alias("views_per_follower"),
+        consistency.alias("consistency_score"),
+        ((F.col("videos_last_30d") >= min_videos) & (F.col("views_30d") >= min_views)).alias("is_observable_30d"),
+    )

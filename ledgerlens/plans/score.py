@@ -81,3 +81,33 @@ def score_scope(inp: Inputs, scope: DataFrame, overlays: bool = False) -> DataFr
     return j.withColumn("score", score_1000(F.col("final01"))).select(
         "scope_id", "client_key", *SCORE_COLUMNS, "blended01", "cap", "flags", "score", "error"
     )
+
+
+def score_from_store_sales(orders: DataFrame, as_of, months_back: int = 24, aggregate_last_n: int = 12,
+                           cfg=None) -> DataFrame:
+    """Smallest end-to-end score: store sales only, no analytics, ads or social.
+
+    ``orders`` has client_key, month (first day) and revenue.  Per client
+    and month the panel has revenue and order count, zero conversion and
+    cost; the base score averages the last ``aggregate_last_n`` months with
+    rows.  Returns client_key, months (rows used) and score.
+    """
+    from ledgerlens.config import ScoringConfig
+    from ledgerlens.operators.panel import default_bound
+
+    cfg = cfg or ScoringConfig()
+    monthly = (
+        orders.where(F.col("month") >= default_bound(as_of, months_back))
+        .groupBy("client_key", "month")
+        .agg(F.sum("revenue").alias("purchase_revenue"), F.count(F.lit(1)).alias("purchases"))
+        .select(F.col("client_key").alias("scope_id"), "client_key", "month", "purchase_revenue", "purchases",
+                F.lit(0.0).alias("user_conv_rate"), F.lit(0.0).alias("cost_meta"), F.lit(0.0).alias("cost_google"))
+    )
+    scored = scoring.subscores(monthly, cfg)
+    social = scored.select("scope_id").distinct().select(
+        "scope_id", F.lit(0.0).alias("social01"), F.lit(None).cast("string").alias("ig_error")
+    )
+    scope = scored.select("scope_id").distinct().withColumn("aggregate_last_n", F.lit(aggregate_last_n))
+    base = scoring.base_score(scored, social, scope, cfg)
+    return base.select(F.col("scope_id").alias("client_key"), F.col("rows_used").alias("months"),
+                       score_1000(F.col("base01")).alias("score"))

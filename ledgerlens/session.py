@@ -85,4 +85,4 @@ def materialize(df, folder: str, name: str):
     """
     path = os.path.join(folder, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
