@@ -51,6 +51,26 @@ class Inputs:
         """This run's folder for written intermediate tables (under ``spark.checkpoint.dir``)."""
         return run_folder(self.spark)
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Accepted or rejected, with reason, for every snapshot generation (written once per run)."""
+        from ledgerlens.operators.quarantine import parse_all_platforms
+
+        return materialize(parse_all_platforms(self.objects), self.work_folder, "verdicts")
+
+    def accepted(self, platform: str) -> DataFrame:
+        """Accepted generations of a platform with their parsed payload, parsed once per run.
+
+        The catalog keeps its raw body, which its operators read as Variant.
+        """
+        cache = self.__dict__.setdefault("_accepted", {})
+        if platform not in cache:
+            from ledgerlens.operators.quarantine import accepted_platform
+
+            df = accepted_platform(self.objects, platform, keep_content=(platform == "merchant"))
+            cache[platform] = materialize(df, self.work_folder, f"accepted_{platform}")
+        return cache[platform]
+
     @cached_property
     def gold(self) -> "GoldState":
         """Replayed gold state of the eight tables, each written once when first used."""
@@ -124,7 +144,11 @@ class GoldState(dict):
             raise KeyError(table)
         from ledgerlens.plans.gold import replay
 
-        df = materialize(replay(self._inp.objects, table, self._inp.clock), self._inp.work_folder, f"gold_{table}")
+        from ledgerlens.plans.gold import TABLE_PLATFORM
+
+        acc = self._inp.accepted(TABLE_PLATFORM[table])
+        df = materialize(replay(self._inp.objects, table, self._inp.clock, accepted=acc), self._inp.work_folder,
+                         f"gold_{table}")
         self[table] = df
         return df
 

@@ -99,9 +99,10 @@ def newest_per_key(rows: DataFrame, table: str) -> DataFrame:
     return rows.groupBy(*keys).agg(best.alias("w")).select(*keys, "w.*")
 
 
-def replay(objects: DataFrame, table: str, clock: TransformClock = TransformClock()) -> DataFrame:
+def replay(objects: DataFrame, table: str, clock: TransformClock = TransformClock(),
+           accepted: DataFrame | None = None) -> DataFrame:
     """Gold state of one table after applying every accepted generation in order."""
-    return newest_per_key(transform_table(objects, table, clock), table)
+    return newest_per_key(transform_table(objects, table, clock, accepted), table)
 
 
 def gold_state(objects: DataFrame, clock: TransformClock = TransformClock()) -> dict[str, DataFrame]:

@@ -15,9 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.quarantine import parse_all_platforms
 from ledgerlens.plans.context import Inputs
-from ledgerlens.plans.gold import newest_per_key, transform_table
+from ledgerlens.plans.gold import TABLE_PLATFORM, newest_per_key, transform_table
 from ledgerlens.plans.score import score_scope
 from ledgerlens.plans.store import GoldStore, TableStore
 from ledgerlens.schemas import GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
@@ -36,19 +35,13 @@ def _store_root(spark: SparkSession, job: str, folder: str, store_root: str | No
     return job_folder(spark, os.path.join(job, tag))
 
 
-def _objects_where(objects: DataFrame, cond) -> DataFrame:
-    """Objects filtered by a condition on their scanned path columns, with the original columns."""
-    return snaps.scan_paths(objects).where(cond).select(*objects.columns)
-
-
 # --- snapshots to gold ----------------------------------------------------------------------
 
 
 def live_accepted(inp: Inputs) -> DataFrame:
     """Live snapshots (client, platform) that their transform accepts."""
     live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
-    ok = parse_all_platforms(inp.objects).where("accepted").select("object_id")
-    return live.join(ok, "object_id", "left_semi")
+    return live.join(inp.verdicts.where("accepted").select("object_id"), "object_id", "left_semi")
 
 
 def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -60,11 +53,12 @@ def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None
     """
     inp = Inputs(spark, folder)
     live = materialize(live_accepted(inp), inp.work_folder, "live_accepted")
-    live_objects = inp.objects.join(live.select("object_id"), "object_id", "left_semi")
+    ids = live.select("object_id")
     store = GoldStore(spark, _store_root(spark, "transform_snapshots", folder, store_root))
     counts = []
     for table in GOLD_TABLES:
-        rows = materialize(transform_table(live_objects, table, inp.clock), inp.work_folder, f"rows_{table}")
+        acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
+        rows = materialize(transform_table(inp.objects, table, inp.clock, acc), inp.work_folder, f"rows_{table}")
         store.ensure(table)
         store.upsert_gold(table, rows, newest_wins=False)
         counts.append(rows.groupBy("object_id").agg(F.count(F.lit(1)).alias("n")))
@@ -90,16 +84,16 @@ def replay_into(inp: Inputs, store: GoldStore) -> None:
     applied generation and a rerun repeats nothing.
     """
     applied = store.read(APPLIED, APPLIED_SCHEMA)
-    verdicts = parse_all_platforms(inp.objects).select("object_id", "client_key", "platform", "generation",
-                                                       "accepted")
+    verdicts = inp.verdicts.select("object_id", "client_key", "platform", "generation", "accepted")
     pending = verdicts.join(applied.withColumnRenamed("generation", "done"), ["client_key", "platform"], "left").where(
         F.col("done").isNull() | (F.col("generation") > F.col("done"))
     )
     pending = materialize(pending, inp.work_folder, "pending")
-    todo = inp.objects.join(pending.where("accepted").select("object_id"), "object_id", "left_semi")
+    ids = pending.where("accepted").select("object_id")
     for table in GOLD_TABLES:
+        acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
         store.ensure(table)
-        store.upsert_gold(table, transform_table(todo, table, inp.clock), newest_wins=True)
+        store.upsert_gold(table, transform_table(inp.objects, table, inp.clock, acc), newest_wins=True)
     progress = pending.groupBy("client_key", "platform").agg(F.max("generation").alias("generation"))
     merged = applied.join(progress, ["client_key", "platform"], "full").select(
         "client_key", "platform", F.greatest(applied["generation"], progress["generation"]).alias("generation")
@@ -147,9 +141,11 @@ def gold_write(spark: SparkSession, folder: str, store_root: str | None = None)
 
 def _split_replay(inp: Inputs, table: str, store: GoldStore) -> tuple[DataFrame, DataFrame]:
     """(rows before the split date, rows on or after it) of one gold table, each as gold rows."""
-    before = _objects_where(inp.objects, F.col("uploaded_at") < F.lit(UPSERT_SPLIT))
-    after = _objects_where(inp.objects, F.col("uploaded_at") >= F.lit(UPSERT_SPLIT))
-    return transform_table(before, table, inp.clock), transform_table(after, table, inp.clock)
+    acc = inp.accepted(TABLE_PLATFORM[table])
+    before = acc.where(F.col("uploaded_at") < F.lit(UPSERT_SPLIT))
+    after = acc.where(F.col("uploaded_at") >= F.lit(UPSERT_SPLIT))
+    return (transform_table(inp.objects, table, inp.clock, before),
+            transform_table(inp.objects, table, inp.clock, after))
 
 
 def keyed_upsert(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -171,7 +167,7 @@ def gold_upserts(spark: SparkSession, folder: str, store_root: str | None = None
     for table in GOLD_TABLES:
         old, new = _split_replay(inp, table, store)
         store.write_gold(table, newest_per_key(old, table))
-        c = store.upsert_gold(table, new, newest_wins=False)
+        c = store.upsert_gold(table, new, newest_wins=False, count=True)
         rows.append((table, c.inserted, c.updated, store.read(table).count()))
     return spark.createDataFrame(rows, "gold_table string, inserted bigint, updated bigint, total bigint")
 
@@ -234,8 +230,7 @@ def cursor_advance(spark: SparkSession, folder: str, store_root: str | None = No
     inp = Inputs(spark, folder)
     live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
     changed = snaps.changed_snapshots(live, inp.cursor)
-    ok = parse_all_platforms(inp.objects).where("accepted").select("object_id")
-    advanced = changed.join(ok, "object_id", "left_semi")
+    advanced = changed.join(inp.verdicts.where("accepted").select("object_id"), "object_id", "left_semi")
     store = TableStore(spark, _store_root(spark, "cursor_advance", folder, store_root))
     nxt = materialize(advance_cursor(inp.cursor, advanced, now), inp.work_folder, "cursor_next")
     store.write("cursor", nxt)
@@ -271,21 +266,21 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     )
     live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
     changed = snaps.changed_snapshots(live, inp.cursor)
-    ok = parse_all_platforms(inp.objects).where("accepted").select("object_id")
+    ok = inp.verdicts.where("accepted").select("object_id")
     candidates = changed.join(ok, "object_id", "left_semi").join(reqs, "client_key")
     todo = candidates.where(F.col("asked").isNull() | F.array_contains("asked", F.col("platform")))
     todo = materialize(todo.select("client_key", "platform", "object_id", "generation"), inp.work_folder, "todo")
 
     # Gold before the run: accepted generations up to each pair's cursor.
     bounds = _cursor_bounds(inp.cursor)
-    scanned = snaps.scan_paths(inp.objects).join(bounds, ["client_key", "platform"])
-    before = scanned.where(F.col("generation") <= F.col("bound")).select(*inp.objects.columns)
-    processed_objects = inp.objects.join(todo.select("object_id"), "object_id", "left_semi")
     store = GoldStore(spark, _store_root(spark, "incremental_refresh", folder, store_root))
     gold = {}
     for table in GOLD_TABLES:
-        store.write_gold(table, newest_per_key(transform_table(before, table, inp.clock), table))
-        store.upsert_gold(table, transform_table(processed_objects, table, inp.clock), newest_wins=False)
+        acc = inp.accepted(TABLE_PLATFORM[table])
+        before = acc.join(bounds, ["client_key", "platform"]).where(F.col("generation") <= F.col("bound"))
+        processed = acc.join(todo.select("object_id"), "object_id", "left_semi")
+        store.write_gold(table, newest_per_key(transform_table(inp.objects, table, inp.clock, before), table))
+        store.upsert_gold(table, transform_table(inp.objects, table, inp.clock, processed), newest_wins=False)
         gold[table] = store.read_gold(table)
     inp.__dict__["gold"] = gold
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.math import score_1000
 from ledgerlens.operators import bureau, catalog, panel, scoring
-from ledgerlens.operators.quarantine import accepted_platform
 from ledgerlens.plans.context import Inputs
 from ledgerlens.sources.snapshots import resolve_live, snapshot_paths
 
@@ -23,11 +22,11 @@ SCORE_COLUMNS = ("base01", "ig01", "tt01", "social01", "merchant01", "bcra01", "
 def live_overlays(inp: Inputs) -> DataFrame:
     """Per client: catalog overlay and bureau score of its live snapshots (absent when missing or rejected)."""
     live = resolve_live(snapshot_paths(inp.objects, ("merchant", "bcra"))).select("object_id")
-    merchant = accepted_platform(inp.objects, "merchant", keep_content=True).join(live, "object_id", "left_semi")
+    merchant = inp.accepted("merchant").join(live, "object_id", "left_semi")
     mc = catalog.catalog_overlay(catalog.catalog_documents(merchant)).select(
         "client_key", "merchant01", F.col("flags").alias("mc_flags")
     )
-    bcra = accepted_platform(inp.objects, "bcra").join(live, "object_id", "left_semi")
+    bcra = inp.accepted("bcra").join(live, "object_id", "left_semi")
     bs = bureau.bureau_score(bureau.bureau_features(bcra)).select(
         "client_key", "bcra01", F.col("flags").alias("bcra_flags")
     )

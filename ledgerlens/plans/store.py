@@ -79,8 +79,15 @@ class TableStore:
 
     def write(self, table: str, df: DataFrame, partition: str | None = None,
               cluster: tuple[str, ...] = ()) -> None:
-        """Replace the whole table."""
-        out = df.sortWithinPartitions(*cluster) if cluster else df
+        """Replace the whole table.
+
+        A ``rebalance`` on the partition column lets adaptive execution size
+        the write tasks: small partitions are coalesced and a partition value
+        holding a large share of the rows is split, so each partition gets a
+        few well-sized files instead of one per task.
+        """
+        out = df.hint("rebalance", partition) if partition else df
+        out = out.sortWithinPartitions(*cluster) if cluster else out
         w = out.write.mode("overwrite")
         if partition:
             w = w.partitionBy(partition)
@@ -90,38 +97,40 @@ class TableStore:
                            cluster: tuple[str, ...] = ()) -> None:
         """Overwrite only the partitions present in ``merged``, through a staging copy."""
         staging = os.path.join(self.root, "_staging", table, uuid.uuid4().hex)
-        merged.write.mode("overwrite").partitionBy(partition).parquet(staging)
+        merged.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
         staged = self.spark.read.schema(merged.schema).parquet(staging)
-        out = staged.sortWithinPartitions(*cluster) if cluster else staged
+        out = staged.hint("rebalance", partition)
+        out = out.sortWithinPartitions(*cluster) if cluster else out
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(table)))
         _remove_own(self.spark, staging)
 
     def upsert(self, table: str, source: DataFrame, keys: tuple[str, ...], partition: str,
                schema, newest_wins: bool = False, order: tuple[str, ...] = LINEAGE,
-               cluster: tuple[str, ...] = ()) -> UpsertCounts:
+               cluster: tuple[str, ...] = (), count: bool = False) -> UpsertCounts | None:
         """Keyed merge of ``source`` into ``table``: matching keys replaced, others inserted, none deleted.
 
         Keys match null-safely.  With ``newest_wins`` a source row replaces
         a target row only when its ``order`` columns are not older, so late
-        or repeated batches never undo newer data.
+        or repeated batches never undo newer data.  With ``count`` the
+        numbers of inserted and updated keys are returned (two more jobs).
         """
-        if source.isEmpty():
-            return UpsertCounts(0, 0)
         target = self.read(table, schema)
         touched = source.select(partition).distinct()
         scope = target.join(touched, _null_safe(target, touched, [partition]), "left_semi")
         src_keys = source.select(*keys).distinct()
-        match = _null_safe(src_keys, scope, keys)
-        inserted = src_keys.join(scope, match, "left_anti").count()
-        updated = src_keys.join(scope, match, "left_semi").count()
+        counts = None
+        if count:
+            match = _null_safe(src_keys, scope, keys)
+            counts = UpsertCounts(src_keys.join(scope, match, "left_anti").count(),
+                                  src_keys.join(scope, match, "left_semi").count())
         if newest_wins:
             merged = _newest(scope.unionByName(source), keys, order)
         else:
             kept = scope.join(src_keys, _null_safe(scope, src_keys, keys), "left_anti")
             merged = kept.unionByName(source)
         self.replace_partitions(table, merged, partition, cluster)
-        return UpsertCounts(inserted, updated)
+        return counts
 
 
 def _newest(df: DataFrame, keys, order) -> DataFrame:
@@ -173,12 +182,13 @@ class GoldStore(TableStore):
             empty = self.spark.createDataFrame([], stored_gold_schema(table))
             self.write(table, empty, GOLD_PARTITION[table])
 
-    def upsert_gold(self, table: str, rows: DataFrame, newest_wins: bool = True) -> UpsertCounts:
+    def upsert_gold(self, table: str, rows: DataFrame, newest_wins: bool = True,
+                    count: bool = False) -> UpsertCounts | None:
         """Merge gold rows on the table key (NULL keys match); newest generation wins by default."""
         if not newest_wins:
             rows = newest_per_key(rows, table)
         return self.upsert(table, self._typed(table, rows), GOLD_KEYS[table], GOLD_PARTITION[table],
-                           stored_gold_schema(table), newest_wins=newest_wins, cluster=self.CLUSTER)
+                           stored_gold_schema(table), newest_wins=newest_wins, cluster=self.CLUSTER, count=count)
 
     def declared(self, table: str) -> DataFrame:
         return self.read_gold(table).select(*gold_column_names(table))

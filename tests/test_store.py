@@ -37,4 +37,5 @@ def test_newest_wins_ignores_late_older_rows(spark):
     store.upsert("t", late, ("k", "month"), "month", SCHEMA, newest_wins=True)
     assert _rows(store, "t") == [("a", M1, 5), ("b", M1, 2)]
     empty = spark.createDataFrame([], SCHEMA)
-    assert store.upsert("t", empty, ("k", "month"), "month", SCHEMA).inserted == 0
+    assert store.upsert("t", empty, ("k", "month"), "month", SCHEMA, count=True).inserted == 0
+    assert _rows(store, "t") == [("a", M1, 5), ("b", M1, 2)]
