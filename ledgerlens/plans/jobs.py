@@ -59,7 +59,6 @@ def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None
     for table in GOLD_TABLES:
         acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
         rows = materialize(transform_table(inp.objects, table, inp.clock, acc), inp.work_folder, f"rows_{table}")
-        store.ensure(table)
         store.upsert_gold(table, rows, newest_wins=False)
         counts.append(rows.groupBy("object_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts[0]
@@ -92,7 +91,6 @@ def replay_into(inp: Inputs, store: GoldStore) -> None:
     ids = pending.where("accepted").select("object_id")
     for table in GOLD_TABLES:
         acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
-        store.ensure(table)
         store.upsert_gold(table, transform_table(inp.objects, table, inp.clock, acc), newest_wins=True)
     progress = pending.groupBy("client_key", "platform").agg(F.max("generation").alias("generation"))
     merged = applied.join(progress, ["client_key", "platform"], "full").select(
@@ -124,7 +122,6 @@ def gold_write(spark: SparkSession, folder: str, store_root: str | None = None)
     store = GoldStore(spark, _store_root(spark, "gold_write", folder, store_root))
     frames = []
     for t in GOLD_TABLES:
-        store.ensure(t)
         store.write_gold(t, inp.gold[t])
         part = GOLD_PARTITION[t]
         stored = store.read(t)

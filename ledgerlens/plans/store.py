@@ -115,6 +115,10 @@ class TableStore:
         or repeated batches never undo newer data.  With ``count`` the
         numbers of inserted and updated keys are returned (two more jobs).
         """
+        if not self.exists(table):
+            rows = _newest(source, keys, order) if newest_wins else source
+            self.write(table, rows, partition, cluster)
+            return UpsertCounts(self.read(table).select(*keys).distinct().count(), 0) if count else None
         target = self.read(table, schema)
         touched = source.select(partition).distinct()
         scope = target.join(touched, _null_safe(target, touched, [partition]), "left_semi")

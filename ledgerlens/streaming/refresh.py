@@ -36,7 +36,6 @@ def apply_batch(store: GoldStore, batch: DataFrame, clock: TransformClock = Tran
     batch.write.mode("overwrite").parquet(folder)
     objects = spark.read.schema(batch.schema).parquet(folder)
     for table in GOLD_TABLES:
-        store.ensure(table)
         store.upsert_gold(table, transform_table(objects, table, clock), newest_wins=True)
     accepted = parse_all_platforms(objects).where("accepted").select("client_key", "platform", "generation",
                                                                       "object_id")

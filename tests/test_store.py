@@ -22,7 +22,7 @@ def test_upsert_overwrites_matching_keys_null_safe_and_is_idempotent(spark):
     store.write("t", target, "month")
     source = spark.createDataFrame([("a", M1, 10, 2, 0), (None, M1, 20, 2, 0), ("d", M1, 30, 2, 0),
                                     ("c", None, 40, 2, 0)], SCHEMA)
-    counts = store.upsert("t", source, ("k", "month"), "month", SCHEMA)
+    counts = store.upsert("t", source, ("k", "month"), "month", SCHEMA, count=True)
     assert (counts.inserted, counts.updated) == (1, 3)
     want = [("a", M1, 10), ("b", M2, 3), ("c", None, 40), ("d", M1, 30), (None, M1, 20)]
     assert _rows(store, "t") == sorted(want, key=_key)
