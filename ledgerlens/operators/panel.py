@@ -210,3 +210,24 @@ def monthly_panel(facts: MonthlyFacts, scope: DataFrame) -> DataFrame:
         F.coalesce(F.col("cost_meta"), F.lit(0.0)).alias("cost_meta"),
         F.lit(0.0).alias("cost_google"),
     )
+
+
+# Reference SQL (DuckDB) of the daily analytics panel with the default bound 2024-01-01.
+PANEL_GA_DAILY_SQL = """
+WITH bad AS (
+  SELECT DISTINCT client_key FROM ga_daily
+  WHERE date IS NOT NULL AND (NOT regexp_full_match(date, '[0-9]{8}') OR try_strptime(date, '%Y%m%d') IS NULL)
+), days AS (
+  SELECT client_key, CAST(date_trunc('month', strptime(date, '%Y%m%d')) AS DATE) AS month,
+         sessions, transactions, purchaseRevenue
+  FROM ga_daily WHERE date IS NOT NULL AND client_key NOT IN (SELECT client_key FROM bad)
+), sums AS (
+  SELECT client_key, month, CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(transactions) AS BIGINT) AS transactions,
+         sum(purchaseRevenue) AS ga_revenue
+  FROM days WHERE month >= DATE '2024-01-01' GROUP BY client_key, month
+)
+SELECT client_key, month, sessions, transactions, ga_revenue,
+       CASE WHEN sessions <> 0 THEN transactions / sessions END AS ucr,
+       CASE WHEN transactions <> 0 THEN ga_revenue / transactions END AS ga_aov
+FROM sums
+"""

@@ -127,3 +127,51 @@ def changed_snapshots(live: DataFrame, cursor: DataFrame) -> DataFrame:
         "client_key", "platform", "object_id", "generation",
         F.when(F.col("has_cursor"), F.lit("differs")).otherwise(F.lit("no_cursor")).alias("reason"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the listing operators return.
+_SNAPSHOT_CTE = r"""
+WITH parts AS (
+  SELECT object_id, generation, content,
+         CASE WHEN regexp_matches(path, '^landing/[^/]*/[^/]*/') THEN regexp_extract(path, '^landing/([^/]*)/([^/]*)/(.*)$', 1) END AS client_key,
+         CASE WHEN regexp_matches(path, '^landing/[^/]*/[^/]*/') THEN regexp_extract(path, '^landing/([^/]*)/([^/]*)/(.*)$', 2) END AS dir,
+         CASE WHEN regexp_matches(path, '^landing/[^/]*/[^/]*/') THEN regexp_extract(path, '^landing/([^/]*)/([^/]*)/(.*)$', 3) END AS file_name
+  FROM snapshot_objects
+), scanned AS (
+  SELECT *, coalesce(file_name = 'snapshot-latest.json'
+                     AND dir IN ('tiendanube', 'ga', 'meta-ads', 'ig', 'instagram', 'bcra', 'merchant', 'tiktok'),
+                     false) AS is_snapshot,
+         CASE dir WHEN 'tiendanube' THEN 'tn' WHEN 'instagram' THEN 'ig' ELSE dir END AS logical,
+         CASE dir WHEN 'instagram' THEN 1 ELSE 0 END AS dir_rank
+  FROM parts
+), live AS (
+  SELECT client_key, logical AS platform, dir, object_id, generation FROM (
+    SELECT *, row_number() OVER (PARTITION BY client_key, logical ORDER BY dir_rank, generation DESC) AS rn
+    FROM scanned WHERE is_snapshot) WHERE rn = 1
+)
+"""
+
+SNAPSHOT_SCAN_SQL = _SNAPSHOT_CTE + r"""
+SELECT object_id, client_key, dir, file_name, generation, is_snapshot,
+       coalesce(json_valid(content) AND regexp_matches(content, '^\s*[{]'), false) AS is_json_object
+FROM scanned
+"""
+
+SNAPSHOT_RESOLVE_SQL = _SNAPSHOT_CTE + "SELECT * FROM live"
+
+PLATFORM_DETECT_SQL = _SNAPSHOT_CTE + """
+SELECT client_key, list(DISTINCT logical ORDER BY logical) AS platforms FROM scanned WHERE is_snapshot GROUP BY client_key
+"""
+
+PLATFORM_ROUTE_SQL = _SNAPSHOT_CTE + """
+SELECT object_id, CASE WHEN is_snapshot THEN logical ELSE 'unrouted' END AS route FROM scanned
+"""
+
+CHANGED_SNAPSHOTS_SQL = _SNAPSHOT_CTE + """
+SELECT l.client_key, l.platform, l.object_id, l.generation,
+       CASE WHEN EXISTS (SELECT 1 FROM snapshot_cursor c WHERE c.client_key = l.client_key AND c.platform = l.platform)
+            THEN 'differs' ELSE 'no_cursor' END AS reason
+FROM live l
+WHERE NOT EXISTS (SELECT 1 FROM snapshot_cursor c WHERE c.client_key = l.client_key AND c.platform = l.platform
+                  AND c.last_generation = CAST(l.generation AS VARCHAR))
+"""
