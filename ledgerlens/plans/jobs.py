@@ -245,18 +245,23 @@ def _cursor_bounds(cursor: DataFrame) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
-                        now: dt.datetime = CURSOR_NOW) -> DataFrame:
+                        now: dt.datetime = CURSOR_NOW, resume: bool = False) -> DataFrame:
     """For each client asking a refresh: transform changed live snapshots, upsert gold, rescore, advance cursor.
 
     Gold before the run is the replay of accepted generations up to each
     pair's cursor.  The score uses the request's lookback and averaging; it
     is 0 when nothing was processed and NULL when scoring fails.  The
     cursor moves last, and only for accepted snapshots, so a stopped run
-    repeats nothing already advanced.
+    repeats nothing already advanced.  With ``resume`` the job starts from
+    the cursor it wrote last time in ``store_root`` instead of the input
+    cursor table.
     """
     from ledgerlens.plans.context import client_scope
 
     inp = Inputs(spark, folder)
+    store = GoldStore(spark, _store_root(spark, "incremental_refresh", folder, store_root))
+    if resume and store.exists("cursor"):
+        inp.__dict__["cursor"] = store.read("cursor")
     reqs = latest_refresh_per_client(inp.requests).select(
         "client_key", "requested_at", "months_back", "aggregate_last_n",
         parse_platform_argument(F.col("platforms")).alias("asked"),
@@ -270,7 +275,6 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
 
     # Gold before the run: accepted generations up to each pair's cursor.
     bounds = _cursor_bounds(inp.cursor)
-    store = GoldStore(spark, _store_root(spark, "incremental_refresh", folder, store_root))
     gold = {}
     for table in GOLD_TABLES:
         acc = inp.accepted(TABLE_PLATFORM[table])
@@ -305,7 +309,6 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     replace_scores(store, result.join(reqs.select("client_key", "requested_at"), "client_key")
                    .withColumn("request_id", F.lit(0).cast("bigint")).where(F.size("processed") > 0))
     # The cursor moves last.
-    cursor_store = TableStore(spark, store.root)
     nxt = materialize(advance_cursor(inp.cursor, todo, now), inp.work_folder, "cursor_next")
-    cursor_store.write("cursor", nxt)
+    store.write("cursor", nxt)
     return result
