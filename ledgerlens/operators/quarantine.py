@@ -148,11 +148,14 @@ def accepted_platform(objects: DataFrame, platform: str, keep_content: bool = Fa
     return parse_platform(objects, platform, keep_content).where("accepted").drop("accepted", "reason")
 
 
-def parse_all_platforms(objects: DataFrame) -> DataFrame:
+def parse_all_platforms(objects: DataFrame, keep_docs: bool = False) -> DataFrame:
     """Verdict for every snapshot generation of every platform, in one scan of the objects.
 
     Each platform's payload is parsed only for its own rows (a CASE per
-    platform), so the bodies are read once whatever the platform mix.
+    platform), so the bodies are read once whatever the platform mix.  With
+    ``keep_docs`` the parsed payloads stay as ``doc_<platform>`` columns
+    (NULL for other platforms), plus the raw body of catalog snapshots,
+    which is read through Variant.
     """
     snaps = snapshot_paths(objects).select(*SNAPSHOT_COLUMNS, "content")
     parsed = snaps.withColumn("is_object", is_json_object(F.col("content")))
@@ -163,10 +166,12 @@ def parse_all_platforms(objects: DataFrame) -> DataFrame:
     reason = F.when(~F.col("is_object"), F.lit("not a JSON object"))
     for p in PLATFORMS:
         reason = reason.when(F.col("platform") == p, _REASONS[p](F.col(f"doc_{p}")))
+    docs = [f"doc_{p}" for p in PLATFORMS] if keep_docs else []
+    raw = [F.when(F.col("platform") == "merchant", F.col("content")).alias("merchant_content")] if keep_docs else []
     return (
         parsed.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
-        .select(*SNAPSHOT_COLUMNS, "accepted", "reason")
+        .select(*SNAPSHOT_COLUMNS, "accepted", "reason", *docs, *raw)
     )
 
 

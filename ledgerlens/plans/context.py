@@ -52,24 +52,37 @@ class Inputs:
         return run_folder(self.spark)
 
     @cached_property
-    def verdicts(self) -> DataFrame:
-        """Accepted or rejected, with reason, for every snapshot generation (written once per run)."""
+    def parsed(self) -> DataFrame:
+        """Every snapshot generation with its verdict and parsed payload, from one scan of the bodies.
+
+        Written once per run, partitioned by platform, so each transform reads
+        only its platform's files and its own payload column.
+        """
         from ledgerlens.operators.quarantine import parse_all_platforms
 
-        return materialize(parse_all_platforms(self.objects), self.work_folder, "verdicts")
+        path = f"{self.work_folder}/parsed"
+        parse_all_platforms(self.objects, keep_docs=True).write.mode("overwrite").partitionBy("platform").parquet(
+            path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Accepted or rejected, with reason, for every snapshot generation."""
+        from ledgerlens.operators.quarantine import SNAPSHOT_COLUMNS
+
+        return self.parsed.select(*SNAPSHOT_COLUMNS, "accepted", "reason")
 
     def accepted(self, platform: str) -> DataFrame:
-        """Accepted generations of a platform with their parsed payload, parsed once per run.
+        """Accepted generations of a platform with their parsed payload as ``doc``.
 
-        The catalog keeps its raw body, which its operators read as Variant.
+        The catalog keeps its raw body as ``content``, which its operators
+        read as Variant.
         """
-        cache = self.__dict__.setdefault("_accepted", {})
-        if platform not in cache:
-            from ledgerlens.operators.quarantine import accepted_platform
+        from ledgerlens.operators.quarantine import SNAPSHOT_COLUMNS
 
-            df = accepted_platform(self.objects, platform, keep_content=(platform == "merchant"))
-            cache[platform] = materialize(df, self.work_folder, f"accepted_{platform}")
-        return cache[platform]
+        rows = self.parsed.where((F.col("platform") == platform) & F.col("accepted"))
+        extra = [F.col("merchant_content").alias("content")] if platform == "merchant" else []
+        return rows.select(*SNAPSHOT_COLUMNS, F.col(f"doc_{platform}").alias("doc"), *extra)
 
     @cached_property
     def gold(self) -> "GoldState":
@@ -78,18 +91,35 @@ class Inputs:
 
     @cached_property
     def facts(self) -> panel.MonthlyFacts:
+        """Monthly facts of every source, written once as one table tagged by source."""
         facts = panel.MonthlyFacts(self.gold, self.ga_daily)
-        for name in ("sales", "ads", "ga_daily", "ga_gold"):
-            setattr(facts, name, materialize(getattr(facts, name), self.work_folder, f"facts_{name}"))
+        names = ("sales", "ads", "ga_daily", "ga_gold")
+        parts = [getattr(facts, n).withColumn("_source", F.lit(n)) for n in names]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part, allowMissingColumns=True)
+        written = materialize(union, self.work_folder, "facts")
+        for n in names:
+            cols = getattr(facts, n).columns
+            setattr(facts, n, written.where(F.col("_source") == n).select(*cols))
         return facts
 
+    @cached_property
+    def _latest_social(self) -> DataFrame:
+        ig = scoring.latest_instagram(self.gold["social_metrics"])
+        tt = scoring.latest_tiktok(self.gold["tiktok_merchant_metrics"])
+        both = ig.select("client_key", F.struct(*[c for c in ig.columns if c != "client_key"]).alias("ig")).join(
+            tt.select("client_key", F.struct(*[c for c in tt.columns if c != "client_key"]).alias("tt")),
+            "client_key", "full")
+        return materialize(both, self.work_folder, "latest_social")
+
     @cached_property
     def latest_ig(self) -> DataFrame:
-        return scoring.latest_instagram(self.gold["social_metrics"])
+        return self._latest_social.where(F.col("ig").isNotNull()).select("client_key", "ig.*")
 
     @cached_property
     def latest_tt(self) -> DataFrame:
-        return scoring.latest_tiktok(self.gold["tiktok_merchant_metrics"])
+        return self._latest_social.where(F.col("tt").isNotNull()).select("client_key", "tt.*")
 
     @cached_property
     def tt_guarded(self) -> DataFrame:
@@ -133,7 +163,12 @@ def client_scope(clients: DataFrame, cfg: ScoringConfig = ScoringConfig(), as_of
 
 
 class GoldState(dict):
-    """Gold tables by name, replayed from the snapshots and written on first access."""
+    """Gold tables by name, replayed lazily from the parsed snapshots on first access.
+
+    The parsed snapshots are already a written table, so a gold table is one
+    aggregation away; results read several times (monthly facts, latest
+    social rows) are written instead.
+    """
 
     def __init__(self, inp: Inputs):
         super().__init__()
@@ -147,8 +182,7 @@ class GoldState(dict):
         from ledgerlens.plans.gold import TABLE_PLATFORM
 
         acc = self._inp.accepted(TABLE_PLATFORM[table])
-        df = materialize(replay(self._inp.objects, table, self._inp.clock, accepted=acc), self._inp.work_folder,
-                         f"gold_{table}")
+        df = replay(self._inp.objects, table, self._inp.clock, accepted=acc)
         self[table] = df
         return df
 
