@@ -169,42 +169,63 @@ def timestamp_texts(ig_objects: DataFrame, tiktok_objects: DataFrame) -> DataFra
     return ig.unionByName(tt_fetch).unionByName(tt_videos).where(F.col("text").isNotNull()).distinct()
 
 
-def rollup_from_video_rows(videos: DataFrame, accounts: DataFrame, min_videos: int = 3,
-                           min_views: int = 1000) -> DataFrame:
+def rollup_from_video_rows(videos: DataFrame, accounts: DataFrame, min_videos: int = 3, min_views: int = 1000,
+                           bucket_seconds: int = 60) -> DataFrame:
     """30-day rollup per account from videos given as rows rather than a snapshot array.
 
     ``accounts`` has client_key, fetched_at and followers; ``videos`` has
-    client_key, publish_ts, views, likes, comments and shares.  Gaps between
-    consecutive posts come from a window partitioned by account and ordered
-    by publish time (sort-based, so it spills rather than failing on a large
-    account).  Accounts without window videos get zeros and false.
+    client_key, publish_ts, views, likes, comments and shares.  Accounts
+    without window videos get zeros and false.
+
+    Posting gaps are exact but never sort a whole account in one task: gaps
+    are taken inside (account, time bucket) groups, each bucket is reduced to
+    its first and last instant and its gap sums, and the gaps between
+    consecutive non-empty buckets come from a window over those bucket
+    summaries, whose count per account is bounded by the 30-day window
+    divided by the bucket length, not by the number of videos.
     """
     from pyspark.sql import Window
 
-    win = videos.join(accounts.select("client_key", "fetched_at"), "client_key").where(
-        (F.col("publish_ts") >= F.col("fetched_at") - F.expr("INTERVAL 30 DAYS"))
-        & (F.col("publish_ts") <= F.col("fetched_at"))
+    us = F.unix_micros("publish_ts")
+    win = (
+        videos.join(accounts.select("client_key", "fetched_at"), "client_key")
+        .where((F.col("publish_ts") >= F.col("fetched_at") - F.expr("INTERVAL 30 DAYS"))
+               & (F.col("publish_ts") <= F.col("fetched_at")))
+        .withColumn("us", us)
+        .withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000)))
     )
-    w = Window.partitionBy("client_key").orderBy("publish_ts")
-    gaps = win.withColumn(
-        "gap", (F.unix_micros("publish_ts") - F.lag(F.unix_micros("publish_ts")).over(w)) / F.lit(MICROS_PER_DAY)
+    inner = Window.partitionBy("client_key", "bucket").orderBy("us")
+    gaps = win.withColumn("gap", (F.col("us") - F.lag("us").over(inner)) / F.lit(MICROS_PER_DAY))
+    buckets = gaps.groupBy("client_key", "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+        F.sum("comments").alias("comments"), F.sum("shares").alias("shares"),
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+        F.count("gap").alias("gap_n"), F.sum("gap").alias("gap_s1"), F.sum(F.col("gap") * F.col("gap")).alias("gap_s2"),
     )
-    sums = gaps.groupBy("client_key").agg(
-        F.count(F.lit(1)).alias("videos_last_30d"),
+    across = Window.partitionBy("client_key").orderBy("bucket")
+    buckets = buckets.withColumn(
+        "edge", (F.col("first_us") - F.lag("last_us").over(across)) / F.lit(MICROS_PER_DAY)
+    )
+    sums = buckets.groupBy("client_key").agg(
+        F.sum("n").alias("videos_last_30d"),
         F.sum("views").cast("bigint").alias("views_30d"),
         F.sum("likes").cast("bigint").alias("likes_30d"),
         F.sum("comments").cast("bigint").alias("comments_30d"),
         F.sum("shares").cast("bigint").alias("shares_30d"),
-        F.count("gap").alias("n_gaps"),
-        F.avg("gap").alias("gap_mean"),
-        F.stddev_pop("gap").alias("gap_std"),
+        (F.sum("gap_n") + F.count("edge")).alias("n_gaps"),
+        (F.coalesce(F.sum("gap_s1"), F.lit(0.0)) + F.coalesce(F.sum("edge"), F.lit(0.0))).alias("s1"),
+        (F.coalesce(F.sum("gap_s2"), F.lit(0.0)) + F.coalesce(F.sum(F.col("edge") * F.col("edge")), F.lit(0.0)))
+        .alias("s2"),
     )
     j = accounts.join(sums, "client_key", "left").fillna(
         {"videos_last_30d": 0, "views_30d": 0, "likes_30d": 0, "comments_30d": 0, "shares_30d": 0, "n_gaps": 0}
     )
+    mean = F.col("s1") / F.col("n_gaps")
+    std = F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / F.col("n_gaps") - mean * mean))
     consistency = (
-        F.when(F.col("n_gaps") < 2, F.lit(0.0)).when(F.col("gap_mean") == 0, F.lit(0.0))
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - F.col("gap_std") / F.col("gap_mean"))))
+        F.when(F.col("n_gaps") < 2, F.lit(0.0)).when(mean == 0, F.lit(0.0))
+        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), 1 - std / mean)))
     )
     engaged = F.col("likes_30d") + F.col("comments_30d") + F.col("shares_30d")
     return j.select(

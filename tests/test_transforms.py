@@ -227,3 +227,33 @@ def test_catalog_approval(spark):
     got = {r.object_id: r.approved
            for r in catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(docs))).collect()}
     assert got == {1: False, 2: True, 3: False, 4: True, 5: True}
+
+
+def test_row_rollup_gaps_match_a_brute_force(spark):
+    """Bucketed gap statistics equal a direct sort of each account's posts (made-up posts)."""
+    import random
+    import statistics
+
+    rnd = random.Random(7)
+    fetched = dt.datetime(2024, 2, 5)
+    posts = []
+    for acct in ("a", "b", "c"):
+        n = {"a": 200, "b": 2, "c": 0}[acct]
+        for _ in range(n):
+            ts = fetched - dt.timedelta(seconds=rnd.randint(0, 35 * 86400))
+            posts.append((acct, ts, rnd.randint(0, 50), 1))
+    posts.append(("a", posts[0][1], 5, 1))
+    videos = spark.createDataFrame(posts, "client_key string, publish_ts timestamp, views bigint, likes bigint") \
+        .withColumn("comments", F.lit(0)).withColumn("shares", F.lit(0))
+    accounts = spark.createDataFrame([(a, fetched, 300) for a in "abc"],
+                                     "client_key string, fetched_at timestamp, followers bigint")
+    got = {r.client_key: r for r in social.rollup_from_video_rows(videos, accounts).collect()}
+    for acct in "abc":
+        ts = sorted(p[1] for p in posts if p[0] == acct and fetched - dt.timedelta(days=30) <= p[1] <= fetched)
+        gaps = [(b - a).total_seconds() / 86400 for a, b in zip(ts, ts[1:])]
+        if len(gaps) < 2 or statistics.fmean(gaps) == 0:
+            want = 0.0
+        else:
+            want = min(1.0, max(0.0, 1 - statistics.pstdev(gaps) / statistics.fmean(gaps)))
+        assert got[acct].videos_last_30d == len(ts)
+        assert abs(got[acct].consistency_score - want) < 1e-9
