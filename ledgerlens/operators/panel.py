@@ -212,7 +212,7 @@ def monthly_panel(facts: MonthlyFacts, scope: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the daily analytics panel with the default bound 2024-01-01.
+# Result SQL (DuckDB) of the daily analytics panel with the default bound 2024-01-01.
 PANEL_GA_DAILY_SQL = """
 WITH bad AS (
   SELECT DISTINCT client_key FROM ga_daily

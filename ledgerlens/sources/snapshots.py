@@ -129,7 +129,7 @@ def changed_snapshots(live: DataFrame, cursor: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the listing operators return.
+# Result SQL (DuckDB, tables registered as views under their names) stating what the listing operators return.
 _SNAPSHOT_CTE = r"""
 WITH parts AS (
   SELECT object_id, generation, content,

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB over the same tables."""
+"""Queries compared with SQL stating their result, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -37,7 +37,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name, sf):
+def test_matches_result_sql(spark, data_dir, name, sf):
     folder = os.path.join(data_dir, sf)
     fn, sql = CASES[name]
     con = duckdb.connect()
