@@ -536,6 +536,24 @@ def distinct_orders_approx(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client, month and currency of gold store sales: revenue, orders and share of the month's revenue.
+
+    The panel adds currencies without conversion, so a client selling in
+    several currencies gets a revenue figure that mixes units; this report
+    shows how much of each month that concerns.  The share is NULL when the
+    month's revenue is 0.
+    """
+    from pyspark.sql import Window
+
+    gold = Inputs(spark, folder).gold["tn_sales_monthly"]
+    per = gold.groupBy("client_key", "month", "currency").agg(
+        F.sum("gross_revenue").alias("gross_revenue"), F.sum("orders").alias("orders")
+    )
+    total = F.sum("gross_revenue").over(Window.partitionBy("client_key", "month"))
+    return per.withColumn("revenue_share", F.when(total != 0, F.col("gross_revenue") / total))
+
+
 def request_platforms(spark: SparkSession, folder: str) -> DataFrame:
     """Platform list of every refresh request, NULL meaning detection."""
     from ledgerlens.sources.requests import parse_platform_argument

@@ -128,3 +128,10 @@ def test_incremental_refresh_resumes_without_repeating(spark, small):
     assert set(first) == set(second)
     for r in second.values():
         assert r.processed == [] and r.score == 0
+
+
+def test_currency_shares_add_up(spark, odd):
+    mix = reports.currency_mix(spark, odd)
+    sums = mix.where(F.col("revenue_share").isNotNull()).groupBy("client_key", "month").agg(
+        F.sum("revenue_share").alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
