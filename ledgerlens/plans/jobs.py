@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.context import Inputs
 from ledgerlens.plans.gold import TABLE_PLATFORM, newest_per_key, transform_table
 from ledgerlens.plans.score import score_scope
-from ledgerlens.plans.store import GoldStore, TableStore
-from ledgerlens.schemas import GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
+from ledgerlens.plans.store import GoldStore, TableStore, merge_keyed
+from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
 from ledgerlens.session import job_folder, materialize
 from ledgerlens.sources import snapshots as snaps
 from ledgerlens.sources.requests import latest_refresh_per_client, parse_platform_argument
@@ -280,8 +280,9 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
         acc = inp.accepted(TABLE_PLATFORM[table])
         before = acc.join(bounds, ["client_key", "platform"]).where(F.col("generation") <= F.col("bound"))
         processed = acc.join(todo.select("object_id"), "object_id", "left_semi")
-        store.write_gold(table, newest_per_key(transform_table(inp.objects, table, inp.clock, before), table))
-        store.upsert_gold(table, transform_table(inp.objects, table, inp.clock, processed), newest_wins=False)
+        old = newest_per_key(transform_table(inp.objects, table, inp.clock, before), table)
+        new = newest_per_key(transform_table(inp.objects, table, inp.clock, processed), table)
+        store.write_gold(table, merge_keyed(old, new, GOLD_KEYS[table]))
         gold[table] = store.read_gold(table)
     inp.__dict__["gold"] = gold
 

@@ -131,12 +131,17 @@ class TableStore:
         if newest_wins:
             merged = _newest(scope.unionByName(source), keys, order)
         else:
-            kept = scope.join(src_keys, _null_safe(scope, src_keys, keys), "left_anti")
-            merged = kept.unionByName(source)
+            merged = merge_keyed(scope, source, keys)
         self.replace_partitions(table, merged, partition, cluster)
         return counts
 
 
+def merge_keyed(target: DataFrame, source: DataFrame, keys) -> DataFrame:
+    """Keyed merge: target rows whose key (NULL-safe) is absent from ``source``, plus all source rows."""
+    src_keys = source.select(*keys).distinct()
+    return target.join(src_keys, _null_safe(target, src_keys, keys), "left_anti").unionByName(source)
+
+
 def _newest(df: DataFrame, keys, order) -> DataFrame:
     values = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in order]))
