@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import ScoringConfig
 from ledgerlens.functions.normalize import period_month, utc_instant, written_date, written_date_readable
 from ledgerlens.operators import bureau, catalog, commerce, panel, scoring, social
 from ledgerlens.operators.quarantine import accepted_platform, parse_platform, snapshot_quarantine as quarantine
 from ledgerlens.plans.context import Inputs, client_scope, score_request_scope
 from ledgerlens.plans.gold import gold_counts
-from ledgerlens.plans.score import live_overlays, score_parts, score_scope
+from ledgerlens.plans.score import score_parts, score_scope
 from ledgerlens.schemas import gold_column_names
 from ledgerlens.sources import snapshots as snaps
 
@@ -561,5 +560,3 @@ def request_platforms(spark: SparkSession, folder: str) -> DataFrame:
     r = Inputs(spark, folder).requests.where(F.col("entry") == "refresh").dropDuplicates(["request_id"])
     return r.select("request_id", "client_key", parse_platform_argument(F.col("platforms")).alias("platforms"))
 
-
-ALL_DEFAULTS = ScoringConfig()
