@@ -69,11 +69,26 @@ def resolve_aliases(tiktok: DataFrame) -> DataFrame:
                          followers(F.col("doc")).alias("followers"))
 
 
-def _video(v: Column) -> Column:
+def publish_instant(text: Column, epoch_seconds: bool = False) -> Column:
+    """Publish time of a video: an ISO 8601 text as a UTC instant.
+
+    Epoch seconds give NULL (the video then falls outside every window)
+    unless ``epoch_seconds`` is set, in which case an all-digit text is read
+    as seconds since 1970-01-01 UTC.
+    """
+    iso = utc_instant(text)
+    if not epoch_seconds:
+        return iso
+    digits = F.trim(text)
+    return F.coalesce(iso, F.when(digits.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(digits.cast("bigint"))))
+
+
+def _video(v: Column, epoch_seconds: bool = False) -> Column:
     """One payload video with aliases resolved."""
     fields = [
         F.coalesce(first_present(v["id"], v["video_id"]), F.lit("")).alias("video_id"),
-        utc_instant(first_present(v["create_time"], v["publish_time"], v["publish_ts"])).alias("publish_ts"),
+        publish_instant(first_present(v["create_time"], v["publish_time"], v["publish_ts"]), epoch_seconds)
+        .alias("publish_ts"),
     ]
     fields += [first_nonzero_long(*[v[a] for a in aliases]).alias(name) for name, aliases in TIKTOK_COUNTERS]
     return F.struct(*fields)
@@ -83,14 +98,15 @@ def fetched_at(doc: Column, now: dt.datetime = DEFAULT_NOW) -> Column:
     return F.coalesce(utc_instant(doc["fetched_at"]), _ts(now))
 
 
-def tiktok_videos(accepted_tiktok: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def tiktok_videos(accepted_tiktok: DataFrame, now: dt.datetime = DEFAULT_NOW,
+                  epoch_seconds: bool = False) -> DataFrame:
     """One row per video of every accepted TikTok snapshot, with its position; no de-duplication."""
     d = F.col("doc")
     return accepted_tiktok.select(
         *SNAP,
         fetched_at(d, now).alias("fetched_at"),
         open_id(d).alias("open_id"),
-        F.posexplode(F.transform(d["videos"], _video)).alias("position", "v"),
+        F.posexplode(F.transform(d["videos"], lambda v: _video(v, epoch_seconds))).alias("position", "v"),
     ).select(*SNAP, "position", "fetched_at", "open_id", "v.*")
 
 
@@ -119,7 +135,7 @@ def gap_consistency(instants_micros: Column) -> Column:
 
 
 def tiktok_rollup_30d(accepted_tiktok: DataFrame, now: dt.datetime = DEFAULT_NOW, min_videos: int = 3,
-                      min_views: int = 1000) -> DataFrame:
+                      min_views: int = 1000, epoch_seconds: bool = False) -> DataFrame:
     """30-day rollup of every accepted TikTok snapshot, from videos published in
     ``[fetched_at - 30 days, fetched_at]`` (both ends included)."""
     d = F.col("doc")
@@ -128,7 +144,7 @@ def tiktok_rollup_30d(accepted_tiktok: DataFrame, now: dt.datetime = DEFAULT_NOW
         fetched_at(d, now).alias("fetched_at"),
         open_id(d).alias("open_id"),
         followers(d).alias("followers"),
-        F.coalesce(F.transform(d["videos"], _video), F.array()).alias("videos"),
+        F.coalesce(F.transform(d["videos"], lambda v: _video(v, epoch_seconds)), F.array()).alias("videos"),
     )
     lo = F.col("fetched_at") - F.expr("INTERVAL 30 DAYS")
     win = F.filter("videos", lambda v: (v["publish_ts"] >= lo) & (v["publish_ts"] <= F.col("fetched_at")))

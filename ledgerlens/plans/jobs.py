@@ -245,7 +245,8 @@ def _cursor_bounds(cursor: DataFrame) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
-                        now: dt.datetime = CURSOR_NOW, resume: bool = False) -> DataFrame:
+                        now: dt.datetime = CURSOR_NOW, resume: bool = False,
+                        use_overlays: bool = False) -> DataFrame:
     """For each client asking a refresh: transform changed live snapshots, upsert gold, rescore, advance cursor.
 
     Gold before the run is the replay of accepted generations up to each
@@ -254,7 +255,9 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     cursor moves last, and only for accepted snapshots, so a stopped run
     repeats nothing already advanced.  With ``resume`` the job starts from
     the cursor it wrote last time in ``store_root`` instead of the input
-    cursor table.
+    cursor table.  ``use_overlays`` blends the catalog and bureau overlays
+    into the score, as ``score_with_overlays`` does; by default a refresh
+    scores without them.
     """
     from ledgerlens.plans.context import client_scope
 
@@ -297,7 +300,7 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
         .alias("bound"),
         F.coalesce("aggregate_last_n", F.lit(inp.cfg.aggregate_last_n)).alias("aggregate_last_n"),
     )
-    scored = score_scope(inp, scope).select("client_key", "score")
+    scored = score_scope(inp, scope, overlays=use_overlays).select("client_key", "score")
     result = (
         reqs.select("client_key").join(processed, "client_key", "left").join(scored, "client_key", "left")
         .select(
@@ -313,3 +316,12 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     nxt = materialize(advance_cursor(inp.cursor, todo, now), inp.work_folder, "cursor_next")
     store.write("cursor", nxt)
     return result
+
+
+def score_breakdown(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Write, per score request, the base, social parts, overlays, flags, final score and error as a table."""
+    from ledgerlens.plans import reports
+
+    store = TableStore(spark, _store_root(spark, "score_breakdown", folder, store_root))
+    store.write("score_breakdown", reports.score_breakdown(spark, folder))
+    return store.read("score_breakdown")

@@ -257,3 +257,11 @@ def test_row_rollup_gaps_match_a_brute_force(spark):
             want = min(1.0, max(0.0, 1 - statistics.pstdev(gaps) / statistics.fmean(gaps)))
         assert got[acct].videos_last_30d == len(ts)
         assert abs(got[acct].consistency_score - want) < 1e-9
+
+
+def test_epoch_publish_times_are_opt_in(spark):
+    body = {"fetched_at": "2024-06-28T00:00:00Z", "videos": [{"id": "e", "create_time": "1719446400", "views": 9}]}
+    acc = _acc(spark, [(1, snap_path("a", "tiktok"), 1, body)], "tiktok")
+    assert social.tiktok_videos(acc).first().publish_ts is None
+    assert social.tiktok_videos(acc, epoch_seconds=True).first().publish_ts == dt.datetime(2024, 6, 27)
+    assert social.tiktok_rollup_30d(acc, epoch_seconds=True).first().videos_last_30d == 1
