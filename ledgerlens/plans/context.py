@@ -61,7 +61,7 @@ class Inputs:
         from ledgerlens.operators.quarantine import parse_all_platforms
 
         path = f"{self.work_folder}/parsed"
-        parse_all_platforms(self.objects, keep_docs=True).write.mode("overwrite").partitionBy("platform").parquet(
+        parse_all_platforms(self.objects, keep_docs=True).write.partitionBy("platform").parquet(
             path)
         return self.spark.read.parquet(path)
 

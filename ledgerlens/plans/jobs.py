@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,7 +183,7 @@ def replace_scores(store: TableStore, scores: DataFrame) -> DataFrame:
     )
     current = store.read("scores", SCORE_TABLE)
     kept = current.join(latest.select("client_key"), "client_key", "left_anti")
-    merged = materialize(kept.unionByName(latest), store.root, "_scores_next")
+    merged = materialize(kept.unionByName(latest), os.path.join(store.root, "_work", uuid.uuid4().hex), "scores")
     store.write("scores", merged)
     return store.read("scores")
 

@@ -1,24 +1,23 @@
 """Parquet-backed tables: gold tables, the score table and the refresh cursor.
 
-Parquet has no MERGE, and a table cannot be overwritten while it is read,
-so a keyed upsert works partition by partition:
-
-1. pick the target partitions the source touches (a semi join on the
-   partition value, NULL matching NULL);
-2. merge them with the source rows (source wins, or the newest generation
-   wins) in Spark;
-3. write the merged partitions to a fresh staging folder made by this run;
-4. copy them back with dynamic partition overwrite, which replaces only
-   those partitions, and remove the staging folder.
-
-Untouched partitions are never rewritten.  Each step is idempotent, so a
-job that dies part-way can simply be run again.  This is safe for a single
-writer per table; a table format with MERGE would make it atomic.
+Tables are append-only folders of immutable versions: every write creates a
+new version folder ``<table>/v-<time>-<id>`` and readers take the latest
+version that Spark committed (it holds the ``_SUCCESS`` marker).  Nothing is
+overwritten or removed, so a job that dies half-way leaves the previous
+version readable and a rerun simply writes another one; old versions are
+kept for audit until an operator expires them.
+
+Parquet has no MERGE, so a keyed upsert reads the current version, merges
+the partitions the source touches in Spark (source wins, or the newest
+generation wins), carries the untouched rows over and writes the result as
+the next version.  This is safe for a single writer per table; a table
+format with MERGE would rewrite only the touched files.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.gold import LINEAGE, newest_per_key
 from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, gold_column_names, gold_schema
 
-
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:
     cond = None
     for c in cols:
@@ -37,18 +35,24 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:
     return cond
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging only)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed version folders of a table, oldest first."""
+    p, fs = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.isDirectory() and st.getPath().getName().startswith("v-"))
+    out = []
+    for name in names:
+        marker, _ = _fs(spark, os.path.join(table_dir, name, "_SUCCESS"))
+        if fs.exists(marker):
+            out.append(os.path.join(table_dir, name))
+    return out
 
 
 @dataclass
@@ -58,52 +62,44 @@ class UpsertCounts:
 
 
 class TableStore:
-    """A folder of partitioned Parquet tables."""
+    """A folder of append-only, versioned, partitioned Parquet tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+    def path(self, table: str) -> str | None:
+        """Folder of the latest committed version, or None."""
+        versions = _committed_versions(self.spark, os.path.join(self.root, table))
+        return versions[-1] if versions else None
 
     def exists(self, table: str) -> bool:
-        return _exists(self.spark, self.path(table))
+        return self.path(table) is not None
 
     def read(self, table: str, schema=None) -> DataFrame:
-        """The table, or an empty frame of ``schema`` when it does not exist yet."""
-        if self.exists(table):
+        """The latest version of the table, or an empty frame of ``schema`` when there is none."""
+        path = self.path(table)
+        if path is not None:
             reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            return reader.parquet(self.path(table))
+            return reader.parquet(path)
         return self.spark.createDataFrame([], schema)
 
     def write(self, table: str, df: DataFrame, partition: str | None = None,
               cluster: tuple[str, ...] = ()) -> None:
-        """Replace the whole table.
+        """Write ``df`` as the next version of the table.
 
         A ``rebalance`` on the partition column lets adaptive execution size
         the write tasks: small partitions are coalesced and a partition value
         holding a large share of the rows is split, so each partition gets a
         few well-sized files instead of one per task.
         """
+        version = os.path.join(self.root, table, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
         out = df.hint("rebalance", partition) if partition else df
         out = out.sortWithinPartitions(*cluster) if cluster else out
-        w = out.write.mode("overwrite")
+        w = out.write.mode("errorifexists")
         if partition:
             w = w.partitionBy(partition)
-        w.parquet(self.path(table))
-
-    def replace_partitions(self, table: str, merged: DataFrame, partition: str,
-                           cluster: tuple[str, ...] = ()) -> None:
-        """Overwrite only the partitions present in ``merged``, through a staging copy."""
-        staging = os.path.join(self.root, "_staging", table, uuid.uuid4().hex)
-        merged.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-        staged = self.spark.read.schema(merged.schema).parquet(staging)
-        out = staged.hint("rebalance", partition)
-        out = out.sortWithinPartitions(*cluster) if cluster else out
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(table)))
-        _remove_own(self.spark, staging)
+        w.parquet(version)
 
     def upsert(self, table: str, source: DataFrame, keys: tuple[str, ...], partition: str,
                schema, newest_wins: bool = False, order: tuple[str, ...] = LINEAGE,
@@ -112,8 +108,10 @@ class TableStore:
 
         Keys match null-safely.  With ``newest_wins`` a source row replaces
         a target row only when its ``order`` columns are not older, so late
-        or repeated batches never undo newer data.  With ``count`` the
-        numbers of inserted and updated keys are returned (two more jobs).
+        or repeated batches never undo newer data.  Only the partitions the
+        source touches are merged; the other rows are carried over as they
+        are.  With ``count`` the numbers of inserted and updated keys are
+        returned (two more jobs).
         """
         if not self.exists(table):
             rows = _newest(source, keys, order) if newest_wins else source
@@ -122,6 +120,7 @@ class TableStore:
         target = self.read(table, schema)
         touched = source.select(partition).distinct()
         scope = target.join(touched, _null_safe(target, touched, [partition]), "left_semi")
+        untouched = target.join(touched, _null_safe(target, touched, [partition]), "left_anti")
         src_keys = source.select(*keys).distinct()
         counts = None
         if count:
@@ -132,7 +131,7 @@ class TableStore:
             merged = _newest(scope.unionByName(source), keys, order)
         else:
             merged = merge_keyed(scope, source, keys)
-        self.replace_partitions(table, merged, partition, cluster)
+        self.write(table, untouched.unionByName(merged.select(*target.columns)), partition, cluster)
         return counts
 
 

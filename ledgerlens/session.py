@@ -84,5 +84,5 @@ def materialize(df, folder: str, name: str):
     executors, and keep later plans small.
     """
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

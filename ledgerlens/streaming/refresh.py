@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ STREAM_CURSOR_SCHEMA = "client_key string, platform string, generation bigint, o
 def apply_batch(store: GoldStore, batch: DataFrame, clock: TransformClock = TransformClock()) -> None:
     """Transform one batch of objects and merge it into gold and the stream cursor, newest wins."""
     spark = batch.sparkSession
-    folder = os.path.join(store.root, "_batches")
-    batch.write.mode("overwrite").parquet(folder)
+    folder = os.path.join(store.root, "_batches", uuid.uuid4().hex)
+    batch.write.parquet(folder)
     objects = spark.read.schema(batch.schema).parquet(folder)
     for table in GOLD_TABLES:
         store.upsert_gold(table, transform_table(objects, table, clock), newest_wins=True)
