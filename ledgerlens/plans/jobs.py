@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.context import Inputs
 from ledgerlens.plans.gold import TABLE_PLATFORM, newest_per_key, transform_table
 from ledgerlens.plans.score import score_scope
-from ledgerlens.plans.store import GoldStore, TableStore, merge_keyed
-from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
+from ledgerlens.plans.store import GoldStore, TableStore, merge_keyed, stored_gold_schema
+from ledgerlens.schemas import CURSOR_TABLE, GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
 from ledgerlens.session import job_folder, materialize
 from ledgerlens.sources import snapshots as snaps
 from ledgerlens.sources.requests import latest_refresh_per_client, parse_platform_argument
@@ -125,7 +125,7 @@ def gold_write(spark: SparkSession, folder: str, store_root: str | None = None)
     for t in GOLD_TABLES:
         store.write_gold(t, inp.gold[t])
         part = GOLD_PARTITION[t]
-        stored = store.read(t)
+        stored = store.read(t, stored_gold_schema(t))
         frames.append(stored.agg(F.count(F.lit(1)).alias("rows"),
                                  (F.count_distinct(part) + F.max(F.col(part).isNull().cast("int")))
                                  .alias("partitions"))
@@ -166,7 +166,7 @@ def gold_upserts(spark: SparkSession, folder: str, store_root: str | None = None
         old, new = _split_replay(inp, table, store)
         store.write_gold(table, newest_per_key(old, table))
         c = store.upsert_gold(table, new, newest_wins=False, count=True)
-        rows.append((table, c.inserted, c.updated, store.read(table).count()))
+        rows.append((table, c.inserted, c.updated, store.read_gold(table).count()))
     return spark.createDataFrame(rows, "gold_table string, inserted bigint, updated bigint, total bigint")
 
 
@@ -185,7 +185,7 @@ def replace_scores(store: TableStore, scores: DataFrame) -> DataFrame:
     kept = current.join(latest.select("client_key"), "client_key", "left_anti")
     merged = materialize(kept.unionByName(latest), os.path.join(store.root, "_work", uuid.uuid4().hex), "scores")
     store.write("scores", merged)
-    return store.read("scores")
+    return store.read("scores", SCORE_TABLE)
 
 
 def _request_scores(inp: Inputs) -> DataFrame:
@@ -232,7 +232,7 @@ def cursor_advance(spark: SparkSession, folder: str, store_root: str | None = No
     store = TableStore(spark, _store_root(spark, "cursor_advance", folder, store_root))
     nxt = materialize(advance_cursor(inp.cursor, advanced, now), inp.work_folder, "cursor_next")
     store.write("cursor", nxt)
-    return store.read("cursor")
+    return store.read("cursor", CURSOR_TABLE)
 
 
 # --- incremental refresh --------------------------------------------------------------------
@@ -265,7 +265,7 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     inp = Inputs(spark, folder)
     store = GoldStore(spark, _store_root(spark, "incremental_refresh", folder, store_root))
     if resume and store.exists("cursor"):
-        inp.__dict__["cursor"] = store.read("cursor")
+        inp.__dict__["cursor"] = store.read("cursor", CURSOR_TABLE)
     reqs = latest_refresh_per_client(inp.requests).select(
         "client_key", "requested_at", "months_back", "aggregate_last_n",
         parse_platform_argument(F.col("platforms")).alias("asked"),
@@ -324,5 +324,6 @@ def score_breakdown(spark: SparkSession, folder: str, store_root: str | None = N
     from ledgerlens.plans import reports
 
     store = TableStore(spark, _store_root(spark, "score_breakdown", folder, store_root))
-    store.write("score_breakdown", reports.score_breakdown(spark, folder))
-    return store.read("score_breakdown")
+    breakdown = reports.score_breakdown(spark, folder)
+    store.write("score_breakdown", breakdown)
+    return store.read("score_breakdown", breakdown.schema)

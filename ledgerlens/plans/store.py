@@ -1,17 +1,19 @@
 """Parquet-backed tables: gold tables, the score table and the refresh cursor.
 
-Tables are append-only folders of immutable versions: every write creates a
-new version folder ``<table>/v-<time>-<id>`` and readers take the latest
-version that Spark committed (it holds the ``_SUCCESS`` marker).  Nothing is
-overwritten or removed, so a job that dies half-way leaves the previous
-version readable and a rerun simply writes another one; old versions are
-kept for audit until an operator expires them.
-
-Parquet has no MERGE, so a keyed upsert reads the current version, merges
-the partitions the source touches in Spark (source wins, or the newest
-generation wins), carries the untouched rows over and writes the result as
-the next version.  This is safe for a single writer per table; a table
-format with MERGE would rewrite only the touched files.
+Tables are append-only.  Every write adds files under
+``<table>/<partition>=<value>/version=<id>/`` (or ``<table>/version=<id>/``
+when the table is not partitioned) and then records ``<id>`` in the table's
+``_commits`` folder, marked *full* when it replaces the whole table or
+*part* when it replaces only the partitions it contains.  A reader takes,
+for each partition, the newest committed version not older than the last
+full one.  Nothing is overwritten or removed: a job that dies before its
+commit leaves files no reader looks at, and a rerun writes a new version.
+
+Parquet has no MERGE, so a keyed upsert reads the current rows of the
+partitions the source touches, merges them with the source in Spark (source
+wins, or the newest generation wins) and writes back only those partitions
+as a new *part* version.  This is safe for a single writer per table; a
+table format with MERGE would do the same with file-level commits.
 """
 
 from __future__ import annotations
@@ -23,10 +25,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.plans.gold import LINEAGE, newest_per_key
 from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, gold_column_names, gold_schema
 
+COMMITS = "_commits"
+VERSION = "version"
+
+
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:
     cond = None
     for c in cols:
@@ -40,21 +47,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
-    p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
-                   if st.isDirectory() and st.getPath().getName().startswith("v-"))
-    out = []
-    for name in names:
-        marker, _ = _fs(spark, os.path.join(table_dir, name, "_SUCCESS"))
-        if fs.exists(marker):
-            out.append(os.path.join(table_dir, name))
-    return out
-
-
 @dataclass
 class UpsertCounts:
     inserted: int
@@ -62,44 +54,81 @@ class UpsertCounts:
 
 
 class TableStore:
-    """A folder of append-only, versioned, partitioned Parquet tables."""
+    """A folder of append-only, partition-versioned Parquet tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, table: str) -> str | None:
-        """Folder of the latest committed version, or None."""
-        versions = _committed_versions(self.spark, os.path.join(self.root, table))
-        return versions[-1] if versions else None
+    def table_dir(self, table: str) -> str:
+        return os.path.join(self.root, table)
+
+    def _commits(self, table: str) -> list[tuple[str, str]]:
+        """Committed (version, kind) pairs, oldest first."""
+        p, fs = _fs(self.spark, os.path.join(self.table_dir(table), COMMITS))
+        if not fs.exists(p):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        return sorted(tuple(n.split(".", 1)) for n in names if n.endswith((".full", ".part")))
+
+    def _commit(self, table: str, version: str, kind: str) -> None:
+        p, fs = _fs(self.spark, os.path.join(self.table_dir(table), COMMITS, f"{version}.{kind}"))
+        fs.create(p, False).close()
+
+    def version_paths(self, table: str) -> list[str] | None:
+        """Folders holding the current rows (one per partition), or None when the table was never written."""
+        commits = self._commits(table)
+        if not commits:
+            return None
+        base = max(v for v, kind in commits if kind == "full")
+        live = {v for v, _ in commits if v >= base}
+        pattern, fs = _fs(self.spark, os.path.join(self.table_dir(table), f"*{VERSION}=*"))
+        found = list(fs.globStatus(pattern) or [])
+        pattern, fs = _fs(self.spark, os.path.join(self.table_dir(table), "*", f"{VERSION}=*"))
+        found += list(fs.globStatus(pattern) or [])
+        best: dict[str, str] = {}
+        for st in found:
+            path = st.getPath()
+            version = path.getName().split("=", 1)[1]
+            if version not in live:
+                continue
+            parent = path.getParent().toString()
+            if parent not in best or version > best[parent].rsplit("=", 1)[1]:
+                best[parent] = path.toString()
+        return sorted(best.values())
 
     def exists(self, table: str) -> bool:
-        return self.path(table) is not None
-
-    def read(self, table: str, schema=None) -> DataFrame:
-        """The latest version of the table, or an empty frame of ``schema`` when there is none."""
-        path = self.path(table)
-        if path is not None:
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            return reader.parquet(path)
-        return self.spark.createDataFrame([], schema)
+        return bool(self._commits(table))
+
+    def read(self, table: str, schema) -> DataFrame:
+        """The current rows of the table, typed by ``schema``; empty when it was never written."""
+        schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        paths = self.version_paths(table)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", self.table_dir(table)).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def _append(self, table: str, df: DataFrame, partition: str | None, cluster: tuple[str, ...],
+                kind: str) -> None:
+        version = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+        out = df.withColumn(VERSION, F.lit(version))
+        out = out.hint("rebalance", partition) if partition else out
+        out = out.sortWithinPartitions(*cluster) if cluster else out
+        cols = [partition, VERSION] if partition else [VERSION]
+        out.write.mode("append").partitionBy(*cols).parquet(self.table_dir(table))
+        self._commit(table, version, kind)
 
     def write(self, table: str, df: DataFrame, partition: str | None = None,
               cluster: tuple[str, ...] = ()) -> None:
-        """Write ``df`` as the next version of the table.
+        """Replace the whole table with ``df`` as a new full version.
 
         A ``rebalance`` on the partition column lets adaptive execution size
         the write tasks: small partitions are coalesced and a partition value
         holding a large share of the rows is split, so each partition gets a
         few well-sized files instead of one per task.
         """
-        version = os.path.join(self.root, table, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        out = df.hint("rebalance", partition) if partition else df
-        out = out.sortWithinPartitions(*cluster) if cluster else out
-        w = out.write.mode("errorifexists")
-        if partition:
-            w = w.partitionBy(partition)
-        w.parquet(version)
+        self._append(table, df, partition, cluster, "full")
 
     def upsert(self, table: str, source: DataFrame, keys: tuple[str, ...], partition: str,
                schema, newest_wins: bool = False, order: tuple[str, ...] = LINEAGE,
@@ -109,18 +138,16 @@ class TableStore:
         Keys match null-safely.  With ``newest_wins`` a source row replaces
         a target row only when its ``order`` columns are not older, so late
         or repeated batches never undo newer data.  Only the partitions the
-        source touches are merged; the other rows are carried over as they
-        are.  With ``count`` the numbers of inserted and updated keys are
-        returned (two more jobs).
+        source touches are written.  With ``count`` the numbers of inserted
+        and updated keys are returned (two more jobs).
         """
         if not self.exists(table):
             rows = _newest(source, keys, order) if newest_wins else source
             self.write(table, rows, partition, cluster)
-            return UpsertCounts(self.read(table).select(*keys).distinct().count(), 0) if count else None
+            return UpsertCounts(self.read(table, schema).select(*keys).distinct().count(), 0) if count else None
         target = self.read(table, schema)
         touched = source.select(partition).distinct()
         scope = target.join(touched, _null_safe(target, touched, [partition]), "left_semi")
-        untouched = target.join(touched, _null_safe(target, touched, [partition]), "left_anti")
         src_keys = source.select(*keys).distinct()
         counts = None
         if count:
@@ -131,7 +158,7 @@ class TableStore:
             merged = _newest(scope.unionByName(source), keys, order)
         else:
             merged = merge_keyed(scope, source, keys)
-        self.write(table, untouched.unionByName(merged.select(*target.columns)), partition, cluster)
+        self._append(table, merged.select(*target.columns), partition, cluster, "part")
         return counts
 
 
@@ -177,8 +204,7 @@ class GoldStore(TableStore):
 
     def read_gold(self, table: str) -> DataFrame:
         """The gold table with its declared columns and lineage; empty when missing."""
-        df = self.read(table, stored_gold_schema(table))
-        return df.select(*[f.name for f in gold_schema(table).fields])
+        return self.read(table, gold_schema(table))
 
     def write_gold(self, table: str, rows: DataFrame) -> None:
         """Replace a gold table with ``rows`` (declared columns plus lineage)."""

@@ -39,3 +39,34 @@ def test_newest_wins_ignores_late_older_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert store.upsert("t", empty, ("k", "month"), "month", SCHEMA, count=True).inserted == 0
     assert _rows(store, "t") == [("a", M1, 5), ("b", M1, 2)]
+
+
+def _files(root):
+    import os
+
+    return {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs}
+
+
+def test_upsert_writes_only_touched_partitions_and_never_removes_files(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root)
+    store.write("t", spark.createDataFrame([("a", M1, 1, 1, 0), ("b", M2, 2, 1, 0)], SCHEMA), "month")
+    before = _files(root)
+    store.upsert("t", spark.createDataFrame([("a", M1, 5, 2, 0)], SCHEMA), ("k", "month"), "month", SCHEMA)
+    after = _files(root)
+    assert before <= after
+    added = {f for f in after - before if f.endswith(".parquet")}
+    assert added and all("month=2024-01-01" in f for f in added)
+    assert _rows(store, "t") == [("a", M1, 5), ("b", M2, 2)]
+    # A full write replaces every partition, including ones it does not contain.
+    store.write("t", spark.createDataFrame([("c", M1, 7, 3, 0)], SCHEMA), "month")
+    assert _rows(store, "t") == [("c", M1, 7)]
+    assert after <= _files(root)
+    # Files of a version that was never committed are not read.
+    stray = os.path.join(root, "t", "month=2024-02-01", "version=99999999999999999999zzzz")
+    os.makedirs(stray)
+    spark.createDataFrame([("z", 9, 9, 9)], "k string, v bigint, source_generation bigint, "
+                                            "source_position bigint").write.parquet(os.path.join(stray, "x"))
+    assert _rows(store, "t") == [("c", M1, 7)]
