@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.context import Inputs
 from ledgerlens.plans.gold import TABLE_PLATFORM, newest_per_key, transform_table
 from ledgerlens.plans.score import score_scope
-from ledgerlens.plans.store import GoldStore, TableStore, merge_keyed, stored_gold_schema
+from ledgerlens.plans.store import LAYOUT, GoldStore, TableStore, merge_keyed, stored_gold_schema
 from ledgerlens.schemas import CURSOR_TABLE, GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
 from ledgerlens.session import job_folder, materialize
 from ledgerlens.sources import snapshots as snaps
@@ -33,7 +33,7 @@ def _store_root(spark: SparkSession, job: str, folder: str, store_root: str | No
     if store_root:
         return store_root
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return job_folder(spark, os.path.join(job, tag))
+    return job_folder(spark, os.path.join(job, LAYOUT, tag))
 
 
 # --- snapshots to gold ----------------------------------------------------------------------

@@ -32,6 +32,9 @@ from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, gold_column_names, gol
 
 COMMITS = "_commits"
 VERSION = "version"
+# Name of this storage layout; default job folders include it so that folders
+# written under another layout are never read as this one.
+LAYOUT = "layout-2"
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:

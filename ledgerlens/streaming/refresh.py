@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.quarantine import parse_all_platforms
 from ledgerlens.plans.gold import TransformClock, transform_table
-from ledgerlens.plans.store import GoldStore
+from ledgerlens.plans.store import LAYOUT, GoldStore
 from ledgerlens.schemas import GOLD_TABLES
 from ledgerlens.session import job_folder, prepare_session
 
@@ -55,7 +55,7 @@ def snapshot_stream_refresh(spark: SparkSession, folder: str, store_root: str |
     prepare_session(spark)
     if store_root is None:
         tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-        store_root = job_folder(spark, os.path.join("snapshot_stream_refresh", tag))
+        store_root = job_folder(spark, os.path.join("snapshot_stream_refresh", LAYOUT, tag))
     schema = spark.read.parquet(os.path.join(folder, "snapshot_objects.parquet")).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "snapshot_objects*.parquet")
     if max_files_per_trigger:
