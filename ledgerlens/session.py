@@ -11,6 +11,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -52,15 +54,16 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Written tables that cut lineage and job state (gold tables, cursor,
-    stream checkpoints) live under it, so it must be visible to every
-    executor.  Raises when the session names none.
+    Written tables that cut lineage and job state (gold tables, cursor, stream checkpoints) live under it, so it must
+    be visible to every executor. A local session that names none gets a temporary folder; a cluster must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="ledgerlens-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
