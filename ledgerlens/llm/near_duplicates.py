@@ -138,6 +138,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     places = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "value")).filter("value != -1")
     shared = places.groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).count().filter("count > 1")
+    shared = written(shared, folder, "shared")  # a join of two written tables can split a value that many documents share
     here = (F.col("band") == F.col("_band")) & (F.col("value") == F.col("_value"))
     places = written(places.join(shared, here, "left_semi"), folder, "places")
 
@@ -158,6 +159,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             high.append(F.max(draw))
         chosen = now.groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).agg(F.array(*low, *high).alias("chosen"))
         chosen = chosen.filter(F.size(F.array_distinct(F.transform("chosen", lambda c: c["component"]))) > 1)
+        chosen = written(chosen, at, "chosen")
         others = F.filter("chosen", lambda c: (c["component"] != F.col("component")) & _alike(F.col("n_shingles"), c["n_shingles"]))
         others = F.array_distinct(F.transform(others, lambda c: c["node"]))
         pairs = now.join(chosen, here).select("node", F.explode(others).alias("other"))
@@ -190,7 +192,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     rows = sketches.drop("bands").join(named, [F.col(c) == F.col(f"_{c}") for c in same], "left")
     rows = written(rows.select("doc_id", "digest", "n_shingles", "component"), folder, "rows")
     least = rows.filter("component IS NOT NULL").groupBy(F.col("component").alias("_component")).agg(F.min("doc_id").alias("least"))
-    return rows.join(least, F.col("component") == F.col("_component"), "left").select(
+    return rows.join(written(least, folder, "least"), F.col("component") == F.col("_component"), "left").select(
         "doc_id", "digest", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import slices
-from ledgerlens.llm.tables import read_documents, text_digest
+from ledgerlens.llm.tables import read_documents, text_digest, work_folder, written
 from ledgerlens.llm.tokenizing import encoder
 from ledgerlens.session import job_folder
 
@@ -60,7 +60,8 @@ def with_token_counts(docs: DataFrame, tokenizer: str, cache: str, text: str = "
     texts = docs.select(text_digest(content).alias("digest"), content.alias("text")).dropDuplicates(["digest"])
     new = texts.join(stored(), "digest", "left_anti").mapInArrow(_encode_counts(tokenizer), "digest binary, n_tokens bigint")
     new.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    counts = stored().withColumnsRenamed({"digest": "_digest", "n_tokens": "_n_tokens"})
+    # Written, so that the join can split a text that very many rows share.
+    counts = written(stored(), work_folder(spark, "token-counts"), "counts").withColumnsRenamed({"digest": "_digest", "n_tokens": "_n_tokens"})
     keyed = docs.drop("n_tokens").withColumn("_digest", text_digest(content))
     return keyed.join(counts, "_digest").withColumnRenamed("_n_tokens", "n_tokens").drop("_digest")
 
