@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import written
 
 
-def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str, most_rounds: int | None = None) -> DataFrame:
     """``node`` and ``component``, the least node of its component, for the nodes of ``edges`` (a, b: bigint).
 
     Each round every node takes the least label among itself and its neighbours, and then its label's label, so long
-    chains halve. Rounds are written to the shared ``folder``.
+    chains halve. Rounds are written to the shared ``folder``. With ``most_rounds`` large components may stay in parts.
     """
     both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = written(both, folder, "edges")
@@ -27,5 +27,5 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
             "node", F.least("taken", "top").alias("component"), (F.least("taken", "top") != F.col("component")).alias("changed"))
         moved = written(moved, folder, f"labels-{turn}")
         labels = moved.select("node", "component")
-        if moved.filter("changed").isEmpty():
+        if turn == most_rounds or moved.filter("changed").isEmpty():
             return labels

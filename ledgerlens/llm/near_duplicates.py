@@ -5,9 +5,10 @@ least hash in 16 bits: the number of leading zeros and the ten bits after them.
 of 32 bands are candidates, a likeness estimated from all registers (less the agreement expected by chance) sorts out
 most false ones, and the rest is confirmed on the full sets.
 
-Candidates are not all pairs of a band. In each round a document is compared with one of another component in every
-band value that it shares, and confirmed links merge components. So a group of copies costs one comparison a member and
-round, and rounds go on until no untried candidate is left between components.
+Candidates are not all pairs of a band. In each round a document is compared with a few of other components in every
+band value that it shares, and confirmed links merge components. So a group of copies costs a few comparisons a member
+and round. Later rounds ask for agreement in two bands, another two each time, which parts documents that merely share
+a common passage. Rounds go on until one confirms no further link.
 
 Defined results: texts with the same set are linked without comparison; a text of fewer words than a shingle is one
 shingle; a text without words is linked with nothing; rows without an id belong to components like any other.
@@ -32,8 +33,10 @@ REGISTER_BITS = 7
 MANTISSA_BITS = 10
 BANDS = 32
 EMPTY = 0xFFFF
-MOST_ROUNDS = 12
-DRAWS = 6
+MOST_ROUNDS = 10
+LEAST_ROUNDS = 3
+DRAWS = 4
+MOST_BROADCAST = 100_000  # rows of 24 bytes
 # Chance agreement of two registers over 2**-MANTISSA_BITS, for sets of equal size.
 COLLISION = 0.1699
 
@@ -136,18 +139,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     sets = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("digest", "bands")).alias("one"))
     nodes = written(sets.select(F.monotonically_increasing_id().alias("node"), *same, "one.digest", "one.bands"), folder, "nodes")
 
-    places = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "value")).filter("value != -1")
-    shared = places.groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).count().filter("count > 1")
-    shared = written(shared, folder, "shared")  # a join of two written tables can split a value that many documents share
-    here = (F.col("band") == F.col("_band")) & (F.col("value") == F.col("_value"))
-    places = written(places.join(shared, here, "left_semi"), folder, "places")
-
     spark = docs.sparkSession
     components = spark.createDataFrame([], "node bigint, component bigint")
     tried = spark.createDataFrame([], "a bigint, b bigint, linked boolean")
     items = spark.createDataFrame([], "node bigint, items array<bigint>")
     for turn in range(MOST_ROUNDS):
         at = f"{folder}/round-{turn}"
+        # The first round takes each band, the later ones every other band with one further on.
+        step = 2 if turn else 1
+        value = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1), F.lit(step)), lambda k: F.when(
+            F.get("bands", k) != -1, F.xxhash64(k, F.get("bands", k), F.get("bands", (k + turn) % BANDS))))
+        places = nodes.select("node", "n_shingles", F.explode(value).alias("value")).filter("value IS NOT NULL")
         now = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # The members with the least and the greatest draw of component stand for two components, if there are two.
         # Large groups merge in the first round, so the later ones can afford several draws.
@@ -157,12 +159,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             draw = F.struct(F.xxhash64(seed, "component").alias("draw"), F.xxhash64(seed, "node").alias("tie"), "component", "node", "n_shingles")
             low.append(F.min(draw))
             high.append(F.max(draw))
-        chosen = now.groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).agg(F.array(*low, *high).alias("chosen"))
+        chosen = now.groupBy(F.col("value").alias("_value")).agg(F.array(*low, *high).alias("chosen"))
         chosen = chosen.filter(F.size(F.array_distinct(F.transform("chosen", lambda c: c["component"]))) > 1)
         chosen = written(chosen, at, "chosen")
         others = F.filter("chosen", lambda c: (c["component"] != F.col("component")) & _alike(F.col("n_shingles"), c["n_shingles"]))
         others = F.array_distinct(F.transform(others, lambda c: c["node"]))
-        pairs = now.join(chosen, here).select("node", F.explode(others).alias("other"))
+        pairs = now.join(chosen, F.col("value") == F.col("_value")).select("node", F.explode(others).alias("other"))
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         pairs = pairs.join(tried, ["a", "b"], "left_anti")
         for side in ("a", "b"):
@@ -177,6 +179,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             break
         asked = best.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(items, "node", "left_anti")
         asked = asked.join(nodes.select("node", F.col("digest").alias("_digest")), "node")
+        asked = written(asked, at, "asked")
+        if asked.count() <= MOST_BROADCAST:
+            asked = F.broadcast(asked)
         wanted = texts.select("digest", "text").join(asked, F.col("digest") == F.col("_digest")).select("node", "text").dropDuplicates(["node"])
         items = items.unionAll(written(wanted.mapInArrow(_full_sets(size), "node bigint, items array<bigint>"), at, "items"))
         full = best
@@ -187,7 +192,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         checked = written(full.select("a", "b", (both * 100 >= union * LIKENESS_PERCENT).alias("linked")), at, "checked")
         tried = tried.unionAll(checked)
         if not checked.filter("linked").isEmpty():
-            components = connected_components(tried.filter("linked"), at)
+            components = connected_components(tried.filter("linked"), at, most_rounds=2)
+        elif turn + 1 >= LEAST_ROUNDS:
+            break
+    components = connected_components(tried.filter("linked"), f"{folder}/all")
     named = nodes.join(components, "node", "left").select(*(F.col(c).alias(f"_{c}") for c in same), F.coalesce("component", "node").alias("component"))
     rows = sketches.drop("bands").join(named, [F.col(c) == F.col(f"_{c}") for c in same], "left")
     rows = written(rows.select("doc_id", "digest", "n_shingles", "component"), folder, "rows")
