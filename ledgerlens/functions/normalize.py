@@ -8,6 +8,8 @@ Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,20 @@ RFC2822_PATTERN = (
 )
 
 
+# White space as Unicode has it, at both ends of a text.
+BLANK_TRIM = r"(?U)^\s+|\s+$"
+
+
+def utrim(c) -> Column:
+    """Trim white space of any kind at both ends."""
+    return F.regexp_replace(_col(c), BLANK_TRIM, "")
+
+
+def utc_literal(instant: dt.datetime) -> Column:
+    """A constant instant; one without a zone is read as UTC, whatever the zone of the machine."""
+    return F.lit(instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -95,7 +111,7 @@ def written_date(c) -> Column:
     yyyy-MM-dd (which covers ISO 8601 date-times with any offset, so
     ``2024-01-31T23:30:00-03:00`` stays in January).
     """
-    t = F.trim(_col(c))
+    t = utrim(c)
     rfc = F.regexp_extract(t, RFC2822_PATTERN, 0)
     rfc_date = F.try_to_date(
         F.concat_ws(" ", F.regexp_extract(t, RFC2822_PATTERN, 2), F.initcap(F.regexp_extract(t, RFC2822_PATTERN, 3)),
@@ -114,7 +130,7 @@ def written_date(c) -> Column:
 def written_date_readable(c) -> Column:
     """True when ``written_date`` reads the text; empty text reads as NULL and counts as readable."""
     c = _col(c)
-    return c.isNull() | (F.trim(c) == "") | written_date(c).isNotNull()
+    return c.isNull() | (utrim(c) == "") | written_date(c).isNotNull()
 
 
 def utc_instant(c) -> Column:
@@ -124,12 +140,12 @@ def utc_instant(c) -> Column:
     UTC and a bare date as midnight UTC.  Epoch seconds and other texts give
     NULL.  The result does not depend on the session time zone.
     """
-    t = F.trim(_col(c))
+    t = utrim(c)
     date = F.regexp_extract(t, ISO_DATETIME_PATTERN, 1)
     time = F.regexp_extract(t, ISO_DATETIME_PATTERN, 3)
     zone = F.regexp_extract(t, ISO_DATETIME_PATTERN, 6)
     text = F.concat(
-        date, F.lit("T"), F.when(time == "", F.lit("00:00:00")).otherwise(time),
+        date, F.lit("T"), F.when(time == "", F.lit("00:00:00")).when(F.length(time) == 5, F.concat(time, F.lit(":00"))).otherwise(time),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
     return F.when(t.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(text))

@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_AS_OF
-from ledgerlens.functions.normalize import utc_instant, written_date
+from ledgerlens.functions.normalize import utc_instant, utrim, written_date
 
 SNAP = ("object_id", "client_key", "platform", "generation")
-BLANK_TRIM = r"(?U)^\s+|\s+$"
 # Availability texts and their stock value.
 STOCK_VALUE = {"in stock": 1.0, "preorder": 0.5, "backorder": 0.5}
 # Destination statuses that reject a product.
@@ -52,11 +51,6 @@ def _is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def utrim(c: Column) -> Column:
-    """Trim Unicode white space at both ends."""
-    return F.regexp_replace(c, BLANK_TRIM, "")
-
-
 def product_list(v: Column) -> Column:
     """The product array of a catalog document, whatever shape it has; empty when the key is absent."""
     mp = _get(v, "$.metrics.products")

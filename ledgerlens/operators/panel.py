@@ -66,14 +66,15 @@ def ga_daily_months(ga_daily: DataFrame) -> DataFrame:
     Repeated rows all count; sums ignore NULLs; ``ucr`` and ``ga_aov`` are
     NULL on a zero or NULL denominator.
     """
-    valid = ga_daily.join(daily_invalid_clients(ga_daily), "client_key", "left_anti").where(
-        F.col("date").isNotNull()
-    )
-    m = valid.groupBy("client_key", F.trunc(_daily_date(F.col("date")), "month").alias("month")).agg(
+    # Rows are summed before clients are left out, so a client with very many rows never meets in one task.
+    m = ga_daily.where(F.col("date").isNotNull()).groupBy(
+        "client_key", F.trunc(_daily_date(F.col("date")), "month").alias("month")).agg(
         F.sum("sessions").alias("sessions"),
         F.sum("transactions").alias("transactions"),
         F.sum("purchaseRevenue").alias("ga_revenue"),
     )
+    invalid = m.where(F.col("month").isNull()).select("client_key")
+    m = m.join(invalid, "client_key", "left_anti")
     return m.withColumn("ucr", ratio_or_null("transactions", "sessions")).withColumn(
         "ga_aov", ratio_or_null("ga_revenue", "transactions")
     )

@@ -117,7 +117,8 @@ _REASONS = {
     "meta-ads": _ads_reason,
     "ig": _ig_reason,
     "bcra": _bcra_reason,
-    "merchant": lambda doc: F.lit(None).cast("string"),
+    # Product lists are read as Variant, which has a size limit of its own.
+    "merchant": lambda doc: F.when(F.try_parse_json("content").isNull(), F.lit("merchant: body too large to read")),
     "tiktok": _tiktok_reason,
 }
 

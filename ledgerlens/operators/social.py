@@ -22,6 +22,7 @@ from ledgerlens.functions.normalize import (
     lenient_double,
     lenient_long,
     utc_instant,
+    utc_literal,
 )
 from ledgerlens.schemas import IG_COUNTERS, TIKTOK_COUNTERS
 
@@ -30,7 +31,7 @@ MICROS_PER_DAY = 86_400_000_000.0
 
 
 def _ts(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp")
+    return utc_literal(now)
 
 
 def instagram_metrics(accepted_ig: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -117,21 +118,23 @@ def gap_consistency(instants_micros: Column) -> Column:
     gaps the score is 0; otherwise ``clip(1 - stddev_pop / mean)``, 0 when the
     mean is 0.
     """
-    ts = F.array_sort(instants_micros)
-    n = F.size(ts)
-    gaps = F.transform(
-        F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
-        lambda i: (F.try_element_at(ts, i) - F.try_element_at(ts, i - 1)).cast("double") / F.lit(MICROS_PER_DAY),
-    )
-    k = (n - 1).cast("double")
-    mean = F.aggregate(gaps, F.lit(0.0), lambda a, g: a + g) / k
-    var = F.aggregate(gaps, F.lit(0.0), lambda a, g: a + (g - mean) * (g - mean)) / k
-    cv = F.sqrt(var) / mean
-    return (
-        F.when(n < 3, F.lit(0.0))
-        .when(mean == 0, F.lit(0.0))
-        .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(1.0) - cv)))
-    )
+    # One-element arrays bind the sorted instants and the mean gap, so that each is computed once.
+    def score(ts: Column) -> Column:
+        gaps = F.size(ts) - 1
+        mean = (F.get(ts, gaps) - F.get(ts, 0)).cast("double") / F.lit(MICROS_PER_DAY) / gaps
+
+        def spread(mean: Column) -> Column:
+            def add(state: Column, at: Column) -> Column:
+                off = (at - state["before"]).cast("double") / F.lit(MICROS_PER_DAY) - mean
+                return F.struct(at.alias("before"), (state["squares"] + off * off).alias("squares"))
+
+            start = F.struct(F.get(ts, 0).alias("before"), F.lit(0.0).alias("squares"))
+            squares = F.aggregate(F.slice(ts, F.lit(2), gaps), start, add)["squares"]
+            return F.greatest(F.lit(0.0), F.lit(1.0) - F.sqrt(squares / gaps) / mean)
+
+        return F.when((gaps < 2) | (mean == 0), F.lit(0.0)).otherwise(F.get(F.transform(F.array(mean), spread), 0))
+
+    return F.get(F.transform(F.array(F.array_sort(instants_micros)), score), 0)
 
 
 def tiktok_rollup_30d(accepted_tiktok: DataFrame, now: dt.datetime = DEFAULT_NOW, min_videos: int = 3,

@@ -9,19 +9,19 @@ it again on the same input leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.normalize import utc_literal
 from ledgerlens.plans.context import Inputs
 from ledgerlens.plans.gold import TABLE_PLATFORM, newest_per_key, transform_table
 from ledgerlens.plans.score import score_scope
 from ledgerlens.plans.store import LAYOUT, GoldStore, TableStore, merge_keyed, stored_gold_schema
 from ledgerlens.schemas import CURSOR_TABLE, GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
-from ledgerlens.session import job_folder, materialize
+from ledgerlens.session import input_tag, job_folder, materialize
 from ledgerlens.sources import snapshots as snaps
 from ledgerlens.sources.requests import latest_refresh_per_client, parse_platform_argument
 
@@ -32,13 +32,16 @@ CURSOR_NOW = dt.datetime(2026, 1, 8)
 def _store_root(spark: SparkSession, job: str, folder: str, store_root: str | None) -> str:
     if store_root:
         return store_root
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return job_folder(spark, os.path.join(job, LAYOUT, tag))
+    return job_folder(spark, os.path.join(job, LAYOUT, input_tag(folder)))
 
 
 # --- snapshots to gold ----------------------------------------------------------------------
 
 
+QUARANTINE = "quarantine"
+QUARANTINE_COLUMNS = ("object_id", "client_key", "platform", "generation", "reason")
+
+
 def live_accepted(inp: Inputs) -> DataFrame:
     """Live snapshots (client, platform) that their transform accepts."""
     live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
@@ -50,12 +53,14 @@ def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None
 
     ``rows_written`` is the number of gold rows the snapshot's transform
     yields (TikTok: its videos plus one rollup row).  Rejected snapshots
-    give no row and do not stop the others.
+    give no row and do not stop the others; they are kept with their reason
+    in the table ``quarantine``.
     """
     inp = Inputs(spark, folder)
     live = materialize(live_accepted(inp), inp.work_folder, "live_accepted")
     ids = live.select("object_id")
     store = GoldStore(spark, _store_root(spark, "transform_snapshots", folder, store_root))
+    store.write(QUARANTINE, inp.verdicts.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS))
     counts = []
     for table in GOLD_TABLES:
         acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
@@ -72,32 +77,26 @@ def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None
     )
 
 
-APPLIED = "_applied_generations"
-APPLIED_SCHEMA = "client_key string, platform string, generation bigint"
+APPLIED = "_applied_objects"
+APPLIED_SCHEMA = "object_id bigint"
 
 
 def replay_into(inp: Inputs, store: GoldStore) -> None:
     """Apply every accepted generation not yet applied to the gold store, newest generation winning.
 
-    Progress is kept per client and platform in a small table written after
-    all gold tables are upserted, so a stopped run resumes from the last
-    applied generation and a rerun repeats nothing.
+    The ids of applied objects are kept in a table written after all gold
+    tables are upserted, so a rerun repeats nothing, and a generation that
+    arrives late is still applied.
     """
     applied = store.read(APPLIED, APPLIED_SCHEMA)
     verdicts = inp.verdicts.select("object_id", "client_key", "platform", "generation", "accepted")
-    pending = verdicts.join(applied.withColumnRenamed("generation", "done"), ["client_key", "platform"], "left").where(
-        F.col("done").isNull() | (F.col("generation") > F.col("done"))
-    )
+    pending = verdicts.join(applied, "object_id", "left_anti")
     pending = materialize(pending, inp.work_folder, "pending")
     ids = pending.where("accepted").select("object_id")
     for table in GOLD_TABLES:
         acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
         store.upsert_gold(table, transform_table(inp.objects, table, inp.clock, acc), newest_wins=True)
-    progress = pending.groupBy("client_key", "platform").agg(F.max("generation").alias("generation"))
-    merged = applied.join(progress, ["client_key", "platform"], "full").select(
-        "client_key", "platform", F.greatest(applied["generation"], progress["generation"]).alias("generation")
-    )
-    merged = materialize(merged, inp.work_folder, "applied")
+    merged = materialize(applied.unionAll(pending.select("object_id")), inp.work_folder, "applied")
     store.write(APPLIED, merged)
 
 
@@ -140,8 +139,8 @@ def gold_write(spark: SparkSession, folder: str, store_root: str | None = None)
 def _split_replay(inp: Inputs, table: str, store: GoldStore) -> tuple[DataFrame, DataFrame]:
     """(rows before the split date, rows on or after it) of one gold table, each as gold rows."""
     acc = inp.accepted(TABLE_PLATFORM[table])
-    before = acc.where(F.col("uploaded_at") < F.lit(UPSERT_SPLIT))
-    after = acc.where(F.col("uploaded_at") >= F.lit(UPSERT_SPLIT))
+    before = acc.where(F.col("uploaded_at") < utc_literal(UPSERT_SPLIT))
+    after = acc.where(F.col("uploaded_at") >= utc_literal(UPSERT_SPLIT))
     return (transform_table(inp.objects, table, inp.clock, before),
             transform_table(inp.objects, table, inp.clock, after))
 
@@ -217,7 +216,7 @@ def score_replace(spark: SparkSession, folder: str, store_root: str | None = Non
 def advance_cursor(cursor: DataFrame, advanced: DataFrame, now: dt.datetime) -> DataFrame:
     """The cursor with every ``advanced`` (client, platform, generation) replacing all rows of its pair."""
     new = advanced.select("client_key", "platform", F.col("generation").cast("string").alias("last_generation"),
-                          F.lit(now).cast("timestamp").alias("last_updated"))
+                          utc_literal(now).alias("last_updated"))
     kept = cursor.join(new.select("client_key", "platform"), ["client_key", "platform"], "left_anti")
     return kept.select("client_key", "platform", "last_generation", "last_updated").unionByName(new)
 
@@ -246,7 +245,7 @@ def _cursor_bounds(cursor: DataFrame) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
-                        now: dt.datetime = CURSOR_NOW, resume: bool = False,
+                        now: dt.datetime = CURSOR_NOW, resume: bool = True,
                         use_overlays: bool = False) -> DataFrame:
     """For each client asking a refresh: transform changed live snapshots, upsert gold, rescore, advance cursor.
 
@@ -254,9 +253,9 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
     pair's cursor.  The score uses the request's lookback and averaging; it
     is 0 when nothing was processed and NULL when scoring fails.  The
     cursor moves last, and only for accepted snapshots, so a stopped run
-    repeats nothing already advanced.  With ``resume`` the job starts from
-    the cursor it wrote last time in ``store_root`` instead of the input
-    cursor table.  ``use_overlays`` blends the catalog and bureau overlays
+    repeats nothing already advanced.  A later run starts from the cursor
+    that the job wrote last time in ``store_root``; without ``resume`` it
+    starts from the input cursor table again.  ``use_overlays`` blends the catalog and bureau overlays
     into the score, as ``score_with_overlays`` does; by default a refresh
     scores without them.
     """

@@ -7,7 +7,7 @@ date 2026-01-01, 24 months of lookback, 12 rows averaged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.normalize import period_month, utc_instant, written_date, written_date_readable
@@ -17,7 +17,9 @@ from ledgerlens.plans.context import Inputs, client_scope, score_request_scope
 from ledgerlens.plans.gold import gold_counts
 from ledgerlens.plans.score import score_parts, score_scope
 from ledgerlens.schemas import gold_column_names
+from ledgerlens.session import prepare_session
 from ledgerlens.sources import snapshots as snaps
+from ledgerlens.sources import tables
 
 # --- landing bucket -------------------------------------------------------------------------
 
@@ -275,8 +277,8 @@ def _by_client(df: DataFrame) -> DataFrame:
 
 def panel_ga_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly analytics from the daily table inside the lookback window."""
-    inp = Inputs(spark, folder)
-    return inp.facts.ga_daily.where(F.col("month") >= panel.default_bound()).select(
+    daily = panel.ga_daily_months(tables.ga_daily(prepare_session(spark), folder))
+    return daily.where(F.col("month") >= panel.default_bound()).select(
         "client_key", "month", "sessions", "transactions", "ga_revenue", "ucr", "ga_aov"
     )
 
@@ -467,6 +469,17 @@ def final_score(spark: SparkSession, folder: str) -> DataFrame:
     return s.where(F.col("base01").isNotNull()).select("request_id", "score")
 
 
+def score_trend(spark: SparkSession, folder: str, drop: int = 100) -> DataFrame:
+    """Change of each client's final score since its scored request before, flagging falls of ``drop`` points or more."""
+    inp = Inputs(spark, folder)
+    scored = _scored_requests(inp, True).where(F.col("base01").isNotNull()).select("request_id", "score").distinct()
+    asked = inp.requests.select("request_id", "client_key", "requested_at").distinct()
+    before = F.lag("score").over(Window.partitionBy("client_key").orderBy("requested_at", "request_id"))
+    return asked.join(scored, "request_id").withColumn("previous_score", before).withColumn(
+        "change", F.col("score") - F.col("previous_score")
+    ).withColumn("sudden_drop", F.coalesce(F.col("change") <= -drop, F.lit(False)))
+
+
 def score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Per score request: base, social parts, overlays, flags, final score and error."""
     return _scored_requests(Inputs(spark, folder), True).select(

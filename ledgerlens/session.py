@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -67,6 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def input_tag(folder: str) -> str:
+    """A short name for an input folder, the same from any working directory; it keeps the state of jobs apart."""
+    where = folder if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", folder) else os.path.abspath(folder)
+    return hashlib.sha1(where.encode()).hexdigest()[:12]
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A folder for one job's written tables under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), name)

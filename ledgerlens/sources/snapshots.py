@@ -26,8 +26,14 @@ def _platform_of(dir_col: Column) -> Column:
 
 
 def is_json_object(content: Column) -> Column:
-    """True when the text parses as one JSON object (duplicate keys allowed, last wins)."""
-    return F.coalesce(F.try_parse_json(content).isNotNull() & content.rlike(r"^\s*[{]"), F.lit(False))
+    """True when the text is one JSON object and nothing else, whatever its size (duplicate keys allowed).
+
+    The text is parsed as the first of two elements of an array: text after the object either breaks the array or
+    adds elements to it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), content, F.lit(",{}]")), "array<struct<_: string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(pair) == 2) & content.rlike(r"^\s*[{]"), F.lit(False))
 
 
 def scan_paths(objects: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ lives under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
@@ -24,7 +23,7 @@ from ledgerlens.operators.quarantine import parse_all_platforms
 from ledgerlens.plans.gold import TransformClock, transform_table
 from ledgerlens.plans.store import LAYOUT, GoldStore
 from ledgerlens.schemas import GOLD_TABLES
-from ledgerlens.session import job_folder, prepare_session
+from ledgerlens.session import input_tag, job_folder, prepare_session
 
 STREAM_CURSOR = "_stream_cursor"
 STREAM_CURSOR_SCHEMA = "client_key string, platform string, generation bigint, object_id bigint"
@@ -54,13 +53,12 @@ def snapshot_stream_refresh(spark: SparkSession, folder: str, store_root: str |
     """
     prepare_session(spark)
     if store_root is None:
-        tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-        store_root = job_folder(spark, os.path.join("snapshot_stream_refresh", LAYOUT, tag))
-    schema = spark.read.parquet(os.path.join(folder, "snapshot_objects.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "snapshot_objects*.parquet")
+        store_root = job_folder(spark, os.path.join("snapshot_stream_refresh", LAYOUT, input_tag(folder)))
+    table = os.path.join(folder, "snapshot_objects.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
+    stream = reader.parquet(table)
     store = GoldStore(spark, store_root)
     query = (
         stream.writeStream.foreachBatch(lambda batch, _epoch: apply_batch(store, batch))
