@@ -55,7 +55,11 @@ def snapshot_stream_refresh(spark: SparkSession, folder: str, store_root: str |
     if store_root is None:
         store_root = job_folder(spark, os.path.join("snapshot_stream_refresh", LAYOUT, input_tag(folder)))
     table = os.path.join(folder, "snapshot_objects.parquet")
-    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    present = spark.read.parquet(table)
+    reader = spark.readStream.schema(present.schema)
+    if os.path.basename(table) in {os.path.basename(file) for file in present.inputFiles()}:
+        # A table in a single file: a stream reads folders only, so it takes that file of its folder.
+        reader, table = reader.option("pathGlobFilter", os.path.basename(table)), folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(table)
