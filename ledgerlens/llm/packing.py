@@ -17,7 +17,6 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,26 +84,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     for turn in range(MOST_ROUNDS):
         partitions = max(1, -(-count // PIECES_PER_PARTITION))
 
-        def run(frames: Iterator[pd.DataFrame], turn: int = turn, last: bool = turn == MOST_ROUNDS - 1) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch], turn: int = turn, last: bool = turn == MOST_ROUNDS - 1) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            rows = pd.concat(list(frames), ignore_index=True)
-            if not len(rows):
+            held = [batch for batch in batches if batch.num_rows]
+            if not held:
                 return
-            lengths = rows[length].to_numpy(np.int64)
+            rows = pa.Table.from_batches(held).combine_chunks()
+            lengths = rows[length].to_numpy().astype(np.int64)
             sequence = best_fit(lengths, capacity)
             fill = np.bincount(sequence, lengths).astype(np.int64)
-            settled = np.full(len(rows), last or len(fill) == least_sequences(lengths, capacity))
+            settled = last or len(fill) == least_sequences(lengths, capacity)
             order = np.argsort(sequence, kind="stable")
             placed = np.cumsum(lengths[order]) - lengths[order]
             first = np.flatnonzero(np.diff(sequence[order], prepend=-1))
             offset = np.empty(len(rows), np.int64)
             offset[order] = placed - placed[first][sequence[order]]
             number = (turn << 56) + (TaskContext.get().partitionId() << 32)
-            yield rows.assign(sequence_id=number + sequence, offset=offset, settled=settled | (fill == capacity)[sequence])
+            for name, values in (("sequence_id", number + sequence), ("offset", offset), ("settled", settled | (fill == capacity)[sequence])):
+                rows = rows.append_column(name, pa.array(values))
+            yield from rows.to_batches()
 
         dealt = waiting.repartition(partitions) if partitions > 1 else waiting.coalesce(1)
-        packed = written(dealt.mapInPandas(run, schema), folder, f"round-{turn}")
+        packed = written(dealt.mapInArrow(run, schema), folder, f"round-{turn}")
         done.append(packed.filter("settled"))
         left = packed.filter("NOT settled")
         count, sequences = left.agg(F.count(F.lit(1)), F.count_distinct("sequence_id")).first()

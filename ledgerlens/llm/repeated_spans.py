@@ -208,7 +208,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, text: str = "text") ->
     folder = work_folder(docs.sparkSession, "repeats")
     texts = docs.select(text_digest(F.col(text)).alias("digest"), F.col(text).alias("text")).filter(F.octet_length("text") >= length)
     found = texts.mapInArrow(_seed_rows(length), "seed bigint, around bigint, digest binary, at int, before int, after int")
-    twice = found.groupBy(F.col("seed").alias("again")).count().filter("count > 1").select("again")
+    twice = written(found.groupBy(F.col("seed").alias("again")).count().filter("count > 1").select("again"), folder, "twice")
     found = written(found.join(twice, F.col("seed") == F.col("again"), "left_semi"), folder, "seeds")
 
     kinds = found.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("digest", "at", "before", "after")).alias("one"))
@@ -251,9 +251,10 @@ def left_over(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with the ``spans`` of their text; null where nothing repeats."""
-    spans = repeated_spans(docs, length).withColumnRenamed("digest", "_digest")
-    return docs.drop("spans").join(spans, text_digest(F.col("text")) == F.col("_digest"), "left").drop("_digest")
+    """``docs`` with the spans of their text as ``_spans``; null where nothing repeats."""
+    spans = repeated_spans(docs, length).withColumnsRenamed({"digest": "_digest", "spans": "_spans"})
+    spans = written(spans, work_folder(docs.sparkSession, "spans"), "spans")  # so that the join can split a repeated text
+    return docs.join(spans, text_digest(F.col("text")) == F.col("_digest"), "left").drop("_digest")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -262,9 +263,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = [text if not spans else left_over(text.encode(), merged(spans)).decode(errors="ignore")
-                     for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
+                     for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())]
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
 
     return _with_spans(docs, length).mapInArrow(run, docs.schema)
 
@@ -275,7 +276,7 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
-            for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
+            for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "_spans"))):
                 raw, cut = (text or "").encode(), merged(spans)
                 rows.append((doc_id, len(raw), sum(b - a for a, b in cut), len(cut), hashlib.sha256(left_over(raw, cut)).hexdigest()))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string())
