@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.batches import slices
 from ledgerlens.llm.tables import read_documents, work_folder, written
@@ -78,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     spark, folder = pieces.sparkSession, work_folder(pieces.sparkSession, "packing")
     pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long").add("settled", "boolean")
+    placed = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("settled", T.BooleanType())]
+    schema = T.StructType([*pieces.schema.fields, *placed])
     waiting = written(pieces, folder, "pieces")
     count, done, before = waiting.count(), [], None
     for turn in range(MOST_ROUNDS):
