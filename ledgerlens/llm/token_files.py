@@ -2,9 +2,10 @@
 
 Documents are encoded in ascending key order into shards of two files each:
 
-* ``.ids`` holds the ids of its documents end to end, as little-endian unsigned 32-bit integers.
+* ``.ids`` holds the ids of its documents end to end, as little-endian unsigned integers of 16 bits, or of 32 if the
+  vocabulary needs them.
 * ``.index`` is a sequence of arrays in NumPy's format: the levels of the hash, for each hash value a key's
-  fingerprint, first document and number of documents, and where each document begins.
+  fingerprint, first document and number of documents, where each document begins, and the bytes an id takes.
 
 The hash gives every key of a shard a number of its own below the number of keys, so a lookup costs the same in any
 shard. The fingerprint is a bijection of the key: an unknown key is never mistaken for a stored one, and a shard can
@@ -85,15 +86,17 @@ class ShardIndex:
     first: np.ndarray
     count: np.ndarray
     starts: np.ndarray
+    id_bytes: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, lengths: np.ndarray) -> ShardIndex:
+    def of(cls, keys: np.ndarray, lengths: np.ndarray, id_bytes: int = 4) -> ShardIndex:
         """``keys`` of the documents in order, equal ones side by side, and their numbers of ids."""
         own, first, count = np.unique(keys, return_index=True, return_counts=True)
         fingerprints = mix(own.view(np.uint64))
         numbered = PerfectHash.of(fingerprints)
         order = np.argsort(numbered(fingerprints))
-        return cls(numbered, fingerprints[order], first[order], count[order], np.concatenate([[0], np.cumsum(lengths)]))
+        return cls(numbered, fingerprints[order], first[order], count[order], np.concatenate([[0], np.cumsum(lengths)]),
+                   np.array([id_bytes]))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first document of each key and how many follow each other; 0 documents for an unknown key."""
@@ -116,7 +119,7 @@ class ShardIndex:
         with fs.open_output_stream(path) as file:
             sizes = np.array([len(level) for level in self.hash.levels], np.int64)
             bits = [np.packbits(level) for level in self.hash.levels]
-            for array in (sizes, *bits, self.fingerprints, self.first, self.count, self.starts):
+            for array in (sizes, *bits, self.fingerprints, self.first, self.count, self.starts, self.id_bytes):
                 np.lib.format.write_array(file, array, allow_pickle=False)
 
     @classmethod
@@ -126,7 +129,7 @@ class ShardIndex:
                 return np.lib.format.read_array(file, allow_pickle=False)
 
             levels = [np.unpackbits(read(), count=int(size)).astype(bool) for size in read()]
-            return cls(PerfectHash(levels), read(), read(), read(), read())
+            return cls(PerfectHash(levels), read(), read(), read(), read(), read())
 
 
 class Shard:
@@ -135,13 +138,17 @@ class Shard:
     def __init__(self, path: str):
         self.fs, self.path = FileSystem.from_uri(path)
         self.index = ShardIndex.load(self.fs, self.path + ".index")
+        self.id_bytes = int(self.index.id_bytes[0])
+
+    def ids(self, raw: bytes) -> np.ndarray:
+        return np.frombuffer(raw, f"<u{self.id_bytes}").astype("<u4")
 
     def get(self, key: int) -> list[np.ndarray]:
         """The ids of every document with this key."""
         first, count = (int(x[0]) for x in self.index.find(np.array([key])))
         starts = self.index.starts
         with self.fs.open_input_file(self.path + ".ids") as file:
-            return [np.frombuffer(file.read_at(int(4 * (starts[k + 1] - starts[k])), int(4 * starts[k])), "<u4")
+            return [self.ids(file.read_at(self.id_bytes * int(starts[k + 1] - starts[k]), self.id_bytes * int(starts[k])))
                     for k in range(first, first + count)]
 
 
@@ -159,17 +166,18 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         shard = TaskContext.get().partitionId()
         fs, top = FileSystem.from_uri(folder)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
+        id_bytes = 2 if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for batch in slices(batches, "text"):
             if file is None:
                 fs.create_dir(top)
                 file = fs.open_output_stream(f"{top}/{name}.ids")
             found = [ids + end for ids in encoder(tokenizer).encode([text or "" for text in batch.column("text").to_pylist()])]
-            file.write(b"".join(found))
+            file.write(np.frombuffer(b"".join(found), "<u4").astype(f"<u{id_bytes}").tobytes())
             lengths.append(np.array([len(ids) // 4 for ids in found], np.int64))
             keys.append(batch.column("doc_id").fill_null(NO_KEY).to_numpy())
         if file is not None:
             file.close()
-            index = ShardIndex.of(np.concatenate(keys), np.concatenate(lengths))
+            index = ShardIndex.of(np.concatenate(keys), np.concatenate(lengths), id_bytes)
             index.save(fs, f"{top}/{name}.index")
             row = (shard, f"{folder}/{name}", len(index.starts) - 1, int(index.starts[-1]))
             types = (pa.int32(), pa.string(), pa.int64(), pa.int64())
@@ -199,7 +207,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     own = np.repeat(keys, count)[k : k + 10_000]
                     yield pa.record_batch({
                         "doc_id": pa.array(own, mask=own == NO_KEY), "start": pa.array(starts[some] + row["base"]),
-                        "n_tokens": pa.array(sizes), "ids_crc32": pa.array([zlib.crc32(file.read(int(4 * n))) for n in sizes], pa.int64()),
+                        "n_tokens": pa.array(sizes), "ids_crc32": pa.array(
+                            [zlib.crc32(shard.ids(file.read(shard.id_bytes * int(n))).tobytes()) for n in sizes], pa.int64()),
                     })
 
     dealt = shards.repartition(max(1, manifest.count()))
