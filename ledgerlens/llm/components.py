@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame, folder: str, most_rounds: int | None
     Each round every node takes the least label among itself and its neighbours, and then its label's label, so long
     chains halve. Rounds are written to the shared ``folder``. With ``most_rounds`` large components may stay in parts.
     """
-    both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = written(both, folder, "edges")
     labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), folder, "labels-0")
     turn = 0

@@ -7,7 +7,8 @@ most false ones, and the rest is confirmed on the full sets.
 
 Candidates are not all pairs of a band. In each round a document is compared with a few of other components in every
 band value that it shares, and confirmed links merge components. So a group of copies costs a few comparisons a member
-and round. Later rounds ask for agreement in two bands, another two each time, which parts documents that merely share
+and round. One of the few is central: its band values are the most shared. Edited copies are often alike enough to the
+text that they come from, but not to each other, and that text is central among them. Later rounds ask for agreement in two bands, another two each time, which parts documents that merely share
 a common passage. Rounds go on until one confirms no further link.
 
 Defined results: texts with the same set are linked without comparison; a text of fewer words than a shingle is one
@@ -139,6 +140,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     sets = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("digest", "bands")).alias("one"))
     nodes = written(sets.select(F.monotonically_increasing_id().alias("node"), *same, "one.digest", "one.bands"), folder, "nodes")
 
+    # Documents that share no band value have no candidates. For the others, know how central they are.
+    value = F.posexplode("bands").alias("band", "value")
+    places = nodes.select("node", value).filter("value != -1")
+    crowds = places.groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).agg(F.count(F.lit(1)).alias("members"))
+    crowds = written(crowds.filter("members > 1"), folder, "crowds")
+    central = places.join(crowds, (F.col("band") == F.col("_band")) & (F.col("value") == F.col("_value")))
+    central = central.groupBy(F.col("node").alias("_node")).agg(F.sum(F.log2("members")).cast("float").alias("central"))
+    near = written(nodes.join(central, F.col("node") == F.col("_node")).drop("_node", "set_a", "set_b"), folder, "near")
+
     spark = docs.sparkSession
     components = spark.createDataFrame([], "node bigint, component bigint")
     tried = spark.createDataFrame([], "a bigint, b bigint, linked boolean")
@@ -149,26 +159,31 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         step = 2 if turn else 1
         value = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1), F.lit(step)), lambda k: F.when(
             F.get("bands", k) != -1, F.xxhash64(k, F.get("bands", k), F.get("bands", (k + turn) % BANDS))))
-        places = nodes.select("node", "n_shingles", F.explode(value).alias("value")).filter("value IS NOT NULL")
+        places = near.select("node", "n_shingles", "central", F.explode(value).alias("value")).filter("value IS NOT NULL")
         now = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # The members with the least and the greatest draw of component stand for two components, if there are two.
+        # The most central member comes with them; later rounds vary who that is.
         # Large groups merge in the first round, so the later ones can afford several draws.
-        low, high = [], []
+        low, high, middle = [], [], []
         for k in range(DRAWS if turn else 1):
             seed = F.lit(turn * DRAWS + k)
             draw = F.struct(F.xxhash64(seed, "component").alias("draw"), F.xxhash64(seed, "node").alias("tie"), "component", "node", "n_shingles")
             low.append(F.min(draw))
             high.append(F.max(draw))
-        chosen = now.groupBy(F.col("value").alias("_value")).agg(F.array(*low, *high).alias("chosen"))
+            weight = F.col("central") * (1 + F.pmod(F.xxhash64(seed, "value", "node"), F.lit(1000)) / 10_000) if turn else F.col("central")
+            middle.append(F.max(F.struct(weight.cast("double").alias("weight"), "component", "node", "n_shingles")))
+        chosen = now.groupBy(F.col("value").alias("_value")).agg(F.array(*low, *high).alias("chosen"), F.array(*middle).alias("middle"))
         chosen = chosen.filter(F.size(F.array_distinct(F.transform("chosen", lambda c: c["component"]))) > 1)
-        chosen = written(chosen, at, "chosen")
+        few = [F.transform(c, lambda m: F.struct(m["component"].alias("component"), m["node"].alias("node"), m["n_shingles"].alias("n_shingles")))
+               for c in ("chosen", "middle")]
+        chosen = written(chosen.select("_value", F.array_distinct(F.concat(*few)).alias("chosen")), at, "chosen")
         others = F.filter("chosen", lambda c: (c["component"] != F.col("component")) & _alike(F.col("n_shingles"), c["n_shingles"]))
         others = F.array_distinct(F.transform(others, lambda c: c["node"]))
         pairs = now.join(chosen, F.col("value") == F.col("_value")).select("node", F.explode(others).alias("other"))
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         pairs = pairs.join(tried, ["a", "b"], "left_anti")
         for side in ("a", "b"):
-            own = nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bands").alias(f"bands_{side}"))
+            own = near.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bands").alias(f"bands_{side}"))
             pairs = pairs.join(own, side)
         pairs = written(pairs.mapInArrow(_estimates, "a bigint, b bigint, likeness double"), at, "candidates")
         best = pairs.select("a", "b")
@@ -178,7 +193,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         if best.isEmpty():
             break
         asked = best.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(items, "node", "left_anti")
-        asked = asked.join(nodes.select("node", F.col("digest").alias("_digest")), "node")
+        asked = asked.join(near.select("node", F.col("digest").alias("_digest")), "node")
         asked = written(asked, at, "asked")
         if asked.count() <= MOST_BROADCAST:
             asked = F.broadcast(asked)
