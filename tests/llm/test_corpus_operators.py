@@ -120,6 +120,14 @@ def test_near_duplicate_components(spark, docs, rows):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == expected
 
 
+def test_edited_copies_linked_only_through_their_origin(spark):
+    origin = [f"w{k}" for k in range(200)]
+    texts = [" ".join(origin[:at] + [f"e{at}.{k}" for k in range(12)] + origin[at + 12 :]) for at in range(4, 184)]
+    table = spark.createDataFrame(list(enumerate([*texts, " ".join(origin)])), "doc_id bigint, text string")
+    found = near_duplicates.near_duplicates(table).collect()
+    assert len(found) == 181 and {r.component_id for r in found} == {0}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, rows):
     found = mixing.document_mix(spark, docs).collect()
     again = mixing.document_mix(spark, docs).collect()
