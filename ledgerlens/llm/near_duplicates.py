@@ -11,6 +11,9 @@ and round. One of the few is central: its band values are the most shared. Edite
 text that they come from, but not to each other, and that text is central among them. Later rounds ask for agreement in two bands, another two each time, which parts documents that merely share
 a common passage. Rounds go on until one confirms no further link.
 
+Documents that still share a band value across components then meet at their rarest shingles, enough of them that no
+pair as alike as asked is missed, and each such pair is compared in full.
+
 Defined results: texts with the same set are linked without comparison; a text of fewer words than a shingle is one
 shingle; a text without words is linked with nothing; rows without an id belong to components like any other.
 """
@@ -38,6 +41,7 @@ MOST_ROUNDS = 10
 LEAST_ROUNDS = 3
 DRAWS = 4
 MOST_BROADCAST = 100_000  # rows of 24 bytes
+MEMBERS_PER_SALT = 1000
 # Chance agreement of two registers over 2**-MANTISSA_BITS, for sets of equal size.
 COLLISION = 0.1699
 
@@ -129,6 +133,61 @@ def _alike(n_a: Column, n_b: Column) -> Column:
     return F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * LIKENESS_PERCENT
 
 
+def _remaining_links(near: DataFrame, components: DataFrame, texts: DataFrame, size: int, folder: str) -> DataFrame:
+    """All links (a, b) between different components among the documents that share a band value across components.
+
+    Shingles that only one component has can't be shared by such a pair, so they come first in the order of shingles;
+    the others follow from rare to common. The first shingle that two sets share bounds what they share by the number
+    of shingles from there on, which rules out all but the rarest shingles of each set as a place to meet.
+    """
+    now = near.select("node", "n_shingles", "digest", "bands").join(components, "node", "left")
+    now = now.withColumn("component", F.coalesce("component", "node"))
+    places = now.select("node", "component", F.posexplode("bands").alias("band", "value")).filter("value != -1")
+    mixed = places.groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).agg(
+        F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most").select("_band", "_value")
+    apart = places.join(mixed, (F.col("band") == F.col("_band")) & (F.col("value") == F.col("_value"))).select("node").distinct()
+    apart = written(now.drop("bands").join(apart, "node").withColumnRenamed("digest", "_digest"), folder, "apart")
+    wanted = texts.select("digest", "text").join(apart.select("node", "_digest"), F.col("digest") == F.col("_digest"))
+    sets = wanted.select("node", "text").dropDuplicates(["node"]).mapInArrow(_full_sets(size), "node bigint, items array<bigint>")
+    sets = written(sets.join(apart.drop("_digest"), "node"), folder, "sets")
+
+    each = sets.select("node", "component", "n_shingles", F.explode("items").alias("item"))
+    shared = each.groupBy(F.col("item").alias("_item")).agg(
+        F.count(F.lit(1)).alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
+    shared = written(shared.filter("least != most").select("_item", "members"), folder, "shared")
+    ranked = each.join(shared, F.col("item") == F.col("_item")).groupBy("node", "component", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("members", "item"))).alias("ranked"))
+    ranked = ranked.select("node", "component", "n_shingles", F.posexplode("ranked").alias("at", "one"), F.size("ranked").alias("size"))
+    ranked = ranked.select("node", "component", "n_shingles", F.col("one.item").alias("item"), (F.col("size") - F.col("at")).alias("rest"))
+    ranked = written(ranked.filter(F.col("rest") * 100 >= F.col("n_shingles") * LIKENESS_PERCENT), folder, "ranked")
+
+    # Members of a shingle's largest component are met by the others only, so that a large group isn't paired with itself.
+    parts = ranked.groupBy("item", "component").agg(F.count(F.lit(1)).alias("members"))
+    parts = parts.groupBy(F.col("item").alias("_item")).agg(
+        F.max_by("component", "members").alias("largest"), F.sum("members").alias("members"), F.count(F.lit(1)).alias("parts"))
+    salts = F.ceil(F.col("members") / MEMBERS_PER_SALT).cast("int")
+    parts = written(parts.filter("parts > 1").select("_item", "largest", salts.alias("salts")), folder, "parts")
+    members = written(ranked.join(parts, F.col("item") == F.col("_item")).drop("_item"), folder, "members")
+    one, other = (members.select(*(F.col(c).alias(f"{c}_{side}") for c in members.columns)) for side in ("a", "b"))
+    one = one.filter("component_a != largest_a").withColumn("salt_a", F.explode(F.sequence(F.lit(0), F.col("salts_a") - 1)))
+    other = other.withColumn("salt_b", F.pmod(F.xxhash64("node_b"), F.col("salts_b")).cast("int"))
+    may = F.least("rest_a", "rest_b") * (100 + LIKENESS_PERCENT) >= (F.col("n_shingles_a") + F.col("n_shingles_b")) * LIKENESS_PERCENT
+    once = (F.col("component_b") == F.col("largest_b")) | (F.col("node_a") < F.col("node_b"))
+    pairs = one.join(other, (F.col("item_a") == F.col("item_b")) & (F.col("salt_a") == F.col("salt_b")) & once & may
+                     & (F.col("component_a") != F.col("component_b")) & _alike(F.col("n_shingles_a"), F.col("n_shingles_b")))
+    pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    return _confirmed(written(pairs, folder, "pairs"), sets).filter("linked").select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``: whether their full sets are as alike as asked."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
+    both = F.size(F.array_intersect("items_a", "items_b"))
+    union = F.size("items_a") + F.size("items_b") - both
+    return pairs.select("a", "b", (both * 100 >= union * LIKENESS_PERCENT).alias("linked"))
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, digest (of the text), n_shingles and component_id, the least doc_id of all linked documents."""
     folder = work_folder(docs.sparkSession, "near-duplicates")
@@ -199,18 +258,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             asked = F.broadcast(asked)
         wanted = texts.select("digest", "text").join(asked, F.col("digest") == F.col("_digest")).select("node", "text").dropDuplicates(["node"])
         items = items.unionAll(written(wanted.mapInArrow(_full_sets(size), "node bigint, items array<bigint>"), at, "items"))
-        full = best
-        for side in ("a", "b"):
-            full = full.join(items.select(F.col("node").alias(side), F.col("items").alias(f"items_{side}")), side)
-        both = F.size(F.array_intersect("items_a", "items_b"))
-        union = F.size("items_a") + F.size("items_b") - both
-        checked = written(full.select("a", "b", (both * 100 >= union * LIKENESS_PERCENT).alias("linked")), at, "checked")
+        checked = written(_confirmed(best, items), at, "checked")
         tried = tried.unionAll(checked)
         if not checked.filter("linked").isEmpty():
             components = connected_components(tried.filter("linked"), at, most_rounds=2)
         elif turn + 1 >= LEAST_ROUNDS:
             break
-    components = connected_components(tried.filter("linked"), f"{folder}/all")
+    links = tried.filter("linked").select("a", "b")
+    components = connected_components(links, f"{folder}/drawn")
+    links = links.unionAll(_remaining_links(near, components, texts, size, f"{folder}/remaining"))
+    components = connected_components(links, f"{folder}/all")
     named = nodes.join(components, "node", "left").select(*(F.col(c).alias(f"_{c}") for c in same), F.coalesce("component", "node").alias("component"))
     rows = sketches.drop("bands").join(named, [F.col(c) == F.col(f"_{c}") for c in same], "left")
     rows = written(rows.select("doc_id", "digest", "n_shingles", "component"), folder, "rows")

@@ -128,6 +128,31 @@ def test_edited_copies_linked_only_through_their_origin(spark):
     assert len(found) == 181 and {r.component_id for r in found} == {0}
 
 
+def common_words() -> list[set[int]]:
+    """Sets of ten words that are all common, where some differ in one word."""
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(60), 10)) for _ in range(3000)]
+    for one in sets[:150]:
+        gone, new = draw.choice(sorted(one)), draw.choice(sorted(set(range(60)) - one))
+        sets.append(one - {gone} | {new})
+    return sets
+
+
+def test_near_copies_of_common_words_are_all_linked(spark):
+    sets = common_words()
+    group = list(range(len(sets)))
+    has = np.zeros((len(sets), 60), np.int64)
+    for k, one in enumerate(sets):
+        has[k, sorted(one)] = 1
+    links = np.argwhere(np.triu(has @ has.T >= 9, 1))
+    for _ in range(10):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    texts = [(k, " ".join(f"w{word}" for word in sorted(one))) for k, one in enumerate(sets)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string"), size=1).collect()
+    assert len(links) >= 150 and {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, rows):
     found = mixing.document_mix(spark, docs).collect()
     again = mixing.document_mix(spark, docs).collect()
