@@ -5,14 +5,14 @@ least hash in 16 bits: the number of leading zeros and the ten bits after them.
 of 32 bands are candidates, a likeness estimated from all registers (less the agreement expected by chance) sorts out
 most false ones, and the rest is confirmed on the full sets.
 
-Candidates are not all pairs of a band. In each round a document is compared with a few of other components in every
+Large groups are merged first. In each of a few rounds a document is compared with a few of other components in every
 band value that it shares, and confirmed links merge components. So a group of copies costs a few comparisons a member
 and round. One of the few is central: its band values are the most shared. Edited copies are often alike enough to the
-text that they come from, but not to each other, and that text is central among them. Later rounds ask for agreement in two bands, another two each time, which parts documents that merely share
-a common passage. Rounds go on until one confirms no further link.
+text that they come from, but not to each other, and that text is central among them.
 
-Documents that still share a band value across components then meet at their rarest shingles, enough of them that no
-pair as alike as asked is missed, and each such pair is compared in full.
+What the rounds leave is found by an exact join. Documents that still share a band value across components meet at
+their rarest shingles, enough of them that no pair as alike as asked is missed, and each such pair is compared in full.
+The rounds thus save comparisons, but don't decide the result.
 
 Defined results: texts with the same set are linked without comparison; a text of fewer words than a shingle is one
 shingle; a text without words is linked with nothing; rows without an id belong to components like any other.
@@ -37,8 +37,7 @@ REGISTER_BITS = 7
 MANTISSA_BITS = 10
 BANDS = 32
 EMPTY = 0xFFFF
-MOST_ROUNDS = 10
-LEAST_ROUNDS = 3
+MERGING_ROUNDS = 2
 DRAWS = 4
 MOST_BROADCAST = 100_000  # rows of 24 bytes
 MEMBERS_PER_SALT = 1000
@@ -212,7 +211,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     components = spark.createDataFrame([], "node bigint, component bigint")
     tried = spark.createDataFrame([], "a bigint, b bigint, linked boolean")
     items = spark.createDataFrame([], "node bigint, items array<bigint>")
-    for turn in range(MOST_ROUNDS):
+    for turn in range(MERGING_ROUNDS):
         at = f"{folder}/round-{turn}"
         # The first round takes each band, the later ones every other band with one further on.
         step = 2 if turn else 1
@@ -246,7 +245,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             pairs = pairs.join(own, side)
         pairs = written(pairs.mapInArrow(_estimates, "a bigint, b bigint, likeness double"), at, "candidates")
         best = pairs.select("a", "b")
-        if not turn:  # each document's likeliest candidate; the others come up again while it stands apart
+        if not turn:  # each document's likeliest candidate; the others come up again while they stand apart
             ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.struct("likeness", "a", "b").alias("pair"))
             best = written(ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct(), at, "pairs")
         if best.isEmpty():
@@ -260,10 +259,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
         items = items.unionAll(written(wanted.mapInArrow(_full_sets(size), "node bigint, items array<bigint>"), at, "items"))
         checked = written(_confirmed(best, items), at, "checked")
         tried = tried.unionAll(checked)
-        if not checked.filter("linked").isEmpty():
-            components = connected_components(tried.filter("linked"), at, most_rounds=2)
-        elif turn + 1 >= LEAST_ROUNDS:
+        if checked.filter("linked").isEmpty():
             break
+        if turn + 1 < MERGING_ROUNDS:
+            components = connected_components(tried.filter("linked"), at, most_rounds=2)
     links = tried.filter("linked").select("a", "b")
     components = connected_components(links, f"{folder}/drawn")
     links = links.unionAll(_remaining_links(near, components, texts, size, f"{folder}/remaining"))

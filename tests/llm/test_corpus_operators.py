@@ -138,7 +138,9 @@ def common_words() -> list[set[int]]:
     return sets
 
 
-def test_near_copies_of_common_words_are_all_linked(spark):
+@pytest.mark.parametrize("rounds", [near_duplicates.MERGING_ROUNDS, 0])
+def test_near_copies_of_common_words_are_all_linked(spark, monkeypatch, rounds):
+    monkeypatch.setattr(near_duplicates, "MERGING_ROUNDS", rounds)
     sets = common_words()
     group = list(range(len(sets)))
     has = np.zeros((len(sets), 60), np.int64)
