@@ -12,7 +12,6 @@ documents longer than a sequence are cut, all pieces but the first then filling
 from __future__ import annotations
 
 import os
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -28,7 +27,7 @@ from ledgerlens.llm.tokenizing import encoder
 
 CAPACITY = 2048
 END_ID = 0
-PIECES_PER_PARTITION = 50_000
+PIECES_PER_PARTITION = 20_000  # at most 160 MB of ids
 MOST_ROUNDS = 4
 
 
@@ -92,7 +91,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
             held = [batch for batch in batches if batch.num_rows]
             if not held:
                 return
-            rows = pa.Table.from_batches(held).combine_chunks()
+            rows = pa.Table.from_batches(held)
             lengths = rows[length].to_numpy().astype(np.int64)
             sequence = best_fit(lengths, capacity)
             fill = np.bincount(sequence, lengths).astype(np.int64)
@@ -124,11 +123,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     return out.drop("settled")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
-                 with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pieces of the tokenised documents (doc_id, text), each document followed by ``end_id``.
 
-    Columns: doc_id, piece, start, length, ids_crc32, and ``ids`` (little-endian unsigned 32-bit) if asked for.
+    Columns: doc_id, piece, start, length and ``ids`` (little-endian unsigned 32-bit).
     """
     end = end_id.to_bytes(4, "little")
 
@@ -141,22 +139,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    part = ids[4 * a : 4 * b]
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(part), part))
+                    rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
             columns = [list(c) for c in zip(*rows)]
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pa.record_batch(arrays[: 5 + with_ids], names[: 5 + with_ids])
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.record_batch(arrays, ["doc_id", "piece", "start", "length", "ids"])
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of all documents with their ids, the ids' checksum and their place in a sequence."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(token_pieces(docs, tokenizer))
+    packed = pack(token_pieces(docs, tokenizer))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids", "sequence_id", "offset")
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens stand in training sequences of at most 2048 tokens."""
-    return packed_documents(read_documents(spark, folder))
+    return packed_documents(read_documents(spark, folder)).drop("ids")

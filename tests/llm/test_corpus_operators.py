@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -185,6 +186,16 @@ def test_packing_keeps_every_token(spark, docs, rows):
     assert len(by_sequence) <= -(-total // packing.CAPACITY) + 1
 
 
+def test_packed_sequences_hold_the_ids(spark, docs, rows):
+    found = packing.packed_documents(spark.read.parquet(f"{docs}/documents.parquet")).collect()
+    library = tokenizer("byte_bpe_50k.json")
+    expected = Counter((r[0], tuple(library.encode(r[1] or "", add_special_tokens=False).ids) + (packing.END_ID,)) for r in rows)
+    whole = Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found if r.length < packing.CAPACITY and not r.piece)
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in found)
+    assert sum(r.length for r in found) == sum(len(ids) * n for (_, ids), n in expected.items())
+    assert all(whole[key] == n for key, n in expected.items() if len(key[1]) < packing.CAPACITY)
+
+
 def test_lower_bound_holds():
     draw = np.random.default_rng(2)
     for _ in range(50):
