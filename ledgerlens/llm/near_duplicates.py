@@ -188,7 +188,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, digest (of the text), n_shingles and component_id, the least doc_id of all linked documents."""
+    """doc_id, digest (of the text), n_shingles, component and component_id, the least doc_id of all linked documents.
+
+    ``component`` is a number of this run that tells components apart even without ids; NULL for texts without words.
+    """
     folder = work_folder(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", text_digest(F.col("text")))
     sketches = texts.select("doc_id", "digest", "text").mapInArrow(
@@ -272,7 +275,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     rows = written(rows.select("doc_id", "digest", "n_shingles", "component"), folder, "rows")
     least = rows.filter("component IS NOT NULL").groupBy(F.col("component").alias("_component")).agg(F.min("doc_id").alias("least"))
     return rows.join(written(least, folder, "least"), F.col("component") == F.col("_component"), "left").select(
-        "doc_id", "digest", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
+        "doc_id", "digest", "n_shingles", "component", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +287,8 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group: the one with the least id, and of equal ids the one with the least text digest."""
     found = near_duplicates(docs, size)
-    kept = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("one"))
+    alone = [F.when(F.col("component").isNull(), F.col(c)).alias(f"own_{c}") for c in ("doc_id", "digest")]
+    kept = found.groupBy("component", *alone).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("one"))
     kept = kept.select(F.col("one.doc_id").alias("_doc_id"), F.col("one.digest").alias("_digest"))
     digest = text_digest(F.coalesce("text", F.lit("")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (digest == F.col("_digest"))

@@ -129,6 +129,14 @@ def test_edited_copies_linked_only_through_their_origin(spark):
     assert len(found) == 181 and {r.component_id for r in found} == {0}
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(20)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[0] + " end"), (None, texts[1]), (None, "?"), (None, "!"), (7, texts[2]), (7, texts[3])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = Counter((r.doc_id, r.text.removesuffix(" end")) for r in kept)
+    assert found == Counter([(None, texts[0]), (None, texts[1]), (None, "?"), (None, "!"), (7, texts[2]), (7, texts[3])])
+
+
 def common_words() -> list[set[int]]:
     """Sets of ten words that are all common, where some differ in one word."""
     draw = random.Random(5)
