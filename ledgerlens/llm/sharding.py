@@ -34,6 +34,18 @@ def _ranked(df: DataFrame, stratum: list[str], value: str, bucket: Column, name:
     return out.drop("_before", *(f"_of{k}" for k in keys), "_bucket")
 
 
+def _with_common_shares(ranked: DataFrame) -> DataFrame:
+    """``ranked`` with ``below``: the last share up to the row's own, in its range, that too many rows for a range have.
+
+    Many sources of one size have rows of equal share, which only ``tie`` can spread; ``below.bits`` of it are enough.
+    """
+    common = ranked.groupBy("range", "share").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > ROWS_PER_RANGE)
+    bits = F.ceil(F.log2(F.col("n") / ROWS_PER_RANGE)).cast("int").alias("bits")
+    common = common.groupBy(F.col("range").alias("_range")).agg(F.collect_list(F.struct("share", bits)).alias("common"))
+    out = ranked.join(F.broadcast(common), F.col("range") == F.col("_range"), "left")
+    return out.withColumn("below", F.array_max(F.filter("common", lambda c: c["share"] <= F.col("share")))).drop("_range", "common")
+
+
 def interleave(df: DataFrame, shards: int = SHARDS, source: str = "source", seed: int = 17) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, its place there, gapless from 0.
 
@@ -51,7 +63,11 @@ def interleave(df: DataFrame, shards: int = SHARDS, source: str = "source", seed
     size = rows.groupBy(F.col(stratum).alias("_source")).agg(F.count(F.lit(1)).alias("_size"))
     ranked = ranked.join(size, ranked[stratum].eqNullSafe(size["_source"])).drop("_source")
     ranked = written(ranked.withColumn("share", (F.col("rank") + 0.5) / F.col("_size")), folder, "ranked")
-    placed = _ranked(ranked, [], "share", F.floor(F.col("share") * (1 << bits)), "place")
+    ranked = _with_common_shares(ranked.withColumn("range", F.floor(F.col("share") * (1 << bits))))
+    common = F.coalesce(F.col("below.share") == F.col("share"), F.lit(False))
+    bucket = F.struct("range", F.coalesce("below.share", F.lit(-1.0)).alias("from"), (~common).alias("above"),
+                      F.when(common, F.expr("shiftright(tie, 64 - below.bits)")).otherwise(F.lit(0)).alias("tie"))
+    placed = _ranked(ranked, [], "share", bucket, "place")
     shard = F.floor(F.col("place") * shards / F.lit(max(1, total)))
     first = F.ceil(F.col("shard") * total / F.lit(shards))
     placed = placed.withColumn("shard", shard.cast("int")).withColumn("slot", (F.col("place") - first).cast("long"))

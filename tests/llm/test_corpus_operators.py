@@ -275,6 +275,25 @@ def test_shards_match_the_mixture(spark, docs, rows):
     assert all(sorted(r["slot"] for r in found if r["shard"] == s) == list(range(n)) for s, n in sizes.items())
 
 
+def test_many_tiny_sources_are_sorted_in_small_ranges(spark, monkeypatch):
+    largest, ranked = [], sharding._ranked
+
+    def watched(df, stratum, value, bucket, name):
+        largest.append(df.groupBy(*stratum, bucket.alias("bucket")).count().agg(F.max("count")).first()[0])
+        return ranked(df, stratum, value, bucket, name)
+
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(sharding, "_ranked", watched)
+    sources = [f"site{k}" for k in range(2000)] + ["large"] * 301
+    table = spark.createDataFrame(list(enumerate(sources)), "doc_id bigint, source string")
+    found = sharding.interleave(table, shards=4).orderBy("shard", "slot").collect()
+    assert largest[-1] <= 200
+    assert sorted(r.doc_id for r in found) == list(range(2301))
+    assert [(r.shard, r.slot) for r in found] == [(k, at) for k in range(4) for at in range(-(-(k + 1) * 2301 // 4) - -(-k * 2301 // 4))]
+    large = [k for k, r in enumerate(found) if r.source == "large"]
+    assert large[:150] == list(range(150)) and large[-150:] == list(range(2151, 2301))
+
+
 def test_page_texts(spark, tmp_path):
     story = "This paragraph is long enough to be read as running text, and it goes on for a while, as stories do. " * 2
     page = ("<html><head><title>T</title><script>var p='</p>';</script></head><body><nav><ul><li><a href=/>Home</a><li><a>News</a></ul></nav>"
