@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C1D | 5  # odd, so that it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -79,7 +79,7 @@ class SpanHasher:
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word (a run of bytes other than space and 0x09-0x0D), and its text's number."""
-    inside = ~_SPACE[data]
+    inside = ~WHITE[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     begins = inside.copy()

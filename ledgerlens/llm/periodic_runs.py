@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.batches import slices, utf8, words
+from ledgerlens.llm.batches import WHITE, slices, utf8, words
 
 REPEATS = 4
 LEAST_WORDS = 6
@@ -133,17 +133,21 @@ def find_runs(word: np.ndarray, sequence: np.ndarray, repeats: int = REPEATS, le
     if not len(word):
         return none, none, none
     ranks = BlockRanks(word, sequence)
-    n, matrix, at, by = len(word), None, [none], [none]
-    for k, rank in enumerate(ranks.levels):
+    # The window of a single word is the next word.
+    b = np.flatnonzero(ranks.levels[0][1:] == ranks.levels[0][:-1])
+    n, at, by = len(word), [b], [np.ones(len(b), np.int64)]
+    for k, rank in enumerate(ranks.levels[1:], 1):
         block = 1 << k
         size = np.bincount(rank, minlength=n)
+        if k == 1:
+            # Only suffixes whose first two words occur again can answer; ``place`` is their order among themselves.
+            answers = size[rank[ranks.order]] > 1
+            matrix = WaveletMatrix(ranks.order[answers])
+            place = np.concatenate([[0], np.cumsum(answers)])
         b = np.arange(0, n, block)
         b = b[size[rank[b]] > 1]
-        if not len(b):
-            continue
-        matrix = matrix or WaveletMatrix(ranks.order)
         low = rank[b].astype(np.int64)
-        high = low + size[low]
+        low, high = place[low], place[low + size[low]]
         before, until = matrix.below(low, high, b + block), matrix.below(low, high, b + 2 * block)
         hit = until > before
         b, low, high, before, until = (x[hit] for x in (b, low, high, before, until))
@@ -171,34 +175,26 @@ def find_runs(word: np.ndarray, sequence: np.ndarray, repeats: int = REPEATS, le
     return start[order], length[order], by[order]
 
 
-def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
-    """For each text its words, joined by one space."""
-    size = end - start
+def _joined(letters: np.ndarray, size: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
+    """For each text its words, joined by one space; ``letters`` spells all words, ``size`` bytes each, end to end."""
     last = np.ones(len(text), bool)
     last[:-1] = text[1:] != text[:-1]
-    place = size + ~last
-    to = np.cumsum(place)
+    to = np.cumsum(size + ~last)
     out = np.full(int(to[-1]) if len(to) else 0, 0x20, np.uint8)
-    spot = np.repeat(to - place - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[start] += 1
-    np.subtract.at(inside, end, 1)
-    out[spot] = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
-    offsets = np.zeros(texts + 1, np.int64)
-    np.add.at(offsets, text + 1, place)
-    return pa.LargeStringArray.from_buffers(texts, pa.py_buffer(np.cumsum(offsets)), pa.py_buffer(out)).cast(pa.string())
+    filled = np.ones(len(out), bool)
+    filled[to[~last] - 1] = False
+    out[filled] = letters
+    offsets = np.concatenate([[0], to])[np.searchsorted(text, np.arange(texts + 1))]
+    return pa.LargeStringArray.from_buffers(texts, pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
 
 
 def text_runs(column: pa.Array, repeats: int = REPEATS, least: int = LEAST_WORDS) -> tuple[pa.Array, pa.Array]:
     """The runs of every text, and the text with only the first period of each run, words joined by one space."""
     data, offsets = utf8(column)
     start, end, text = words(data, offsets)
-    spelled = np.zeros(len(start) + 1, np.int32)
-    np.cumsum(end - start, out=spelled[1:])
-    inside = np.zeros(len(data) + 1, np.int8)
-    inside[start] += 1
-    np.subtract.at(inside, end, 1)
-    letters = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+    size = end - start
+    letters = data[~WHITE[data]]
+    spelled = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
     word = pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(spelled), pa.py_buffer(letters)])
     number = word.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
     first, length, period = find_runs(number, text, repeats, least)
@@ -206,11 +202,12 @@ def text_runs(column: pa.Array, repeats: int = REPEATS, least: int = LEAST_WORDS
     np.add.at(covered, first + period, 1)
     np.subtract.at(covered, first + length, 1)
     kept = np.cumsum(covered[:-1]) == 0
-    owner = text[first] if len(first) else first
+    owner = text[first]
     begins = np.searchsorted(text, np.arange(len(column)))
     runs = pa.StructArray.from_arrays([pa.array(first - begins[owner]), pa.array(length), pa.array(period)], ["start", "length", "period"])
     bounds = np.searchsorted(owner, np.arange(len(column) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), runs), _joined(data, start[kept], end[kept], text[kept], len(column))
+    kept_letters = letters if kept.all() else letters[np.repeat(kept, size)]
+    return pa.ListArray.from_arrays(pa.array(bounds), runs), _joined(kept_letters, size[kept], text[kept], len(column))
 
 
 def with_runs(docs: DataFrame, text: str = "text", repeats: int = REPEATS, least: int = LEAST_WORDS) -> DataFrame:
