@@ -11,7 +11,9 @@ documents longer than a sequence are cut, all pieces but the first then filling
 
 from __future__ import annotations
 
+import itertools
 import os
+import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -23,11 +25,11 @@ from pyspark.sql import types as T
 
 from ledgerlens.llm.batches import slices
 from ledgerlens.llm.tables import read_documents, work_folder, written
-from ledgerlens.llm.tokenizing import encoder
+from ledgerlens.llm.tokenizing import binary_rows, encoder
 
 CAPACITY = 2048
 END_ID = 0
-PIECES_PER_PARTITION = 20_000  # at most 160 MB of ids
+PIECES_PER_PARTITION = 20_000  # at most 80 MB of ids of 16 bits
 MOST_ROUNDS = 4
 
 
@@ -126,34 +128,53 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pieces of the tokenised documents (doc_id, text), each document followed by ``end_id``.
 
-    Columns: doc_id, piece, start, length and ``ids`` (little-endian unsigned 32-bit).
+    Columns: doc_id, piece, start, length, ``ids_crc32`` (of the ids as unsigned 32-bit integers) and ``ids``, as narrow
+    as the vocabulary allows. All integers are little-endian.
     """
-    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode(texts)):
-                ids += end
-                total = len(ids) // 4
-                cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
-            columns = [list(c) for c in zip(*rows)]
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.record_batch(arrays, ["doc_id", "piece", "start", "length", "ids"])
+            ids, starts = encoder(tokenizer).encode(batch.column("text"))
+            ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+            total = np.diff(starts)
+            pieces = -(-total // capacity)
+            owner = np.repeat(np.arange(len(total)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = np.where(piece > 0, (total[owner] - 1) % capacity + 1 + (piece - 1) * capacity, 0)
+            cuts = np.append(starts[owner] + start, len(ids))
+            raw = memoryview(ids.astype("<u4")).cast("B")
+            sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in itertools.pairwise(cuts.tolist())]
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(pa.array(owner)), "piece": pa.array(piece, pa.int32()), "start": pa.array(start),
+                "length": pa.array(np.diff(cuts)), "ids_crc32": pa.array(sums, pa.int64()),
+                "ids": binary_rows(ids.astype(encoder(tokenizer).id_type), cuts),
+            })
+
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+
+
+def with_wide_ids(packed: DataFrame) -> DataFrame:
+    """``packed`` (with ``length`` and ``ids``) with all ids as little-endian unsigned 32-bit integers."""
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            wide = [np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes() for ids, n in zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(wide, pa.binary()))
+
+    return packed.mapInArrow(run, packed.schema)
+
+
+def _packed(docs: DataFrame, tokenizer: str | None) -> DataFrame:
+    packed = pack(token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The pieces of all documents with their ids, the ids' checksum and their place in a sequence."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack(token_pieces(docs, tokenizer))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids", "sequence_id", "offset")
+    return with_wide_ids(_packed(docs, tokenizer))
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens stand in training sequences of at most 2048 tokens."""
-    return packed_documents(read_documents(spark, folder)).drop("ids")
+    return _packed(read_documents(spark, folder), None).drop("ids")

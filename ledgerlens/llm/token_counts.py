@@ -13,6 +13,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ def whole_text(text: Column) -> Column:
 def _encode_counts(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            ids = encoder(tokenizer).encode(batch.column("text").to_pylist())
-            yield pa.record_batch({"digest": batch.column("digest"), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())})
+            _, starts = encoder(tokenizer).encode(batch.column("text"))
+            yield pa.record_batch({"digest": batch.column("digest"), "n_tokens": pa.array(np.diff(starts))})
 
     return run
 

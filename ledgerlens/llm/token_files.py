@@ -157,7 +157,6 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     Each attempt of a task writes files of its own, and the manifest names those of the attempt that succeeded.
     """
-    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -171,9 +170,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             if file is None:
                 fs.create_dir(top)
                 file = fs.open_output_stream(f"{top}/{name}.ids")
-            found = [ids + end for ids in encoder(tokenizer).encode([text or "" for text in batch.column("text").to_pylist()])]
-            file.write(np.frombuffer(b"".join(found), "<u4").astype(f"<u{id_bytes}").tobytes())
-            lengths.append(np.array([len(ids) // 4 for ids in found], np.int64))
+            ids, starts = encoder(tokenizer).encode(batch.column("text"))
+            file.write(np.insert(ids, starts[1:], end_id).astype(f"<u{id_bytes}").tobytes())
+            lengths.append(np.diff(starts) + 1)
             keys.append(batch.column("doc_id").fill_null(NO_KEY).to_numpy())
         if file is not None:
             file.close()

@@ -1,83 +1,73 @@
-"""Exact encoding with a tokenizer file, faster where words repeat.
-
-The supported tokenizers never join characters across a single space that stands between two visible characters. So a
-text is cut before each such space, and its ids are the ids of the pieces end to end. Pieces repeat a lot: each
-worker keeps the ids of those it has met and asks the library only for new ones.
-"""
+"""Exact encoding with a tokenizer file, faster where chunks of text repeat."""
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-import re
+from collections.abc import Iterable, Iterator
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-_CUT = re.compile(r"(?<=\S)(?= \S)")
-KEPT_PIECES = 1_000_000
-LONGEST_KEPT = 64
-
-
-def _ragged(piece: str) -> bool:
-    return not piece or piece.strip() != piece
+from ledgerlens.llm.batches import slices
+from ledgerlens.llm.chunks import ChunkTable, cut
 
 
 class Encoder:
-    """Token ids of whole texts, without added special tokens, as little-endian unsigned 32-bit integers."""
+    """Token ids of whole texts, without added special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.mark_id, self.mark = special[0] if special else (None, None)
-        self.known: dict[str, bytes] = {}
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _joined(self, texts: list[str]) -> list[bytes]:
-        """As ``_each``, in one call: a special token between the texts keeps them apart."""
-        if self.mark is None or any(self.mark in text for text in texts):
-            return self._each(texts)
-        ids = np.frombuffer(self._each([self.mark.join(texts)])[0], "<u4")
-        ends = [*np.flatnonzero(ids == self.mark_id).tolist(), len(ids)]
-        raw, out, begin = ids.tobytes(), [], 0
-        for end in ends:
-            out.append(raw[4 * begin : 4 * end])
-            begin = end + 1
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [text.split(" ") for text in texts]
-        new = set().union(*cut) - self.known.keys()
-        ragged = {piece for piece in new if _ragged(piece)}
-        if ragged or any(_ragged(pieces[0]) for pieces in cut):
-            for k, pieces in enumerate(cut):
-                if _ragged(pieces[0]) or not ragged.isdisjoint(pieces):
-                    cut[k] = [piece[j > 0 :] for j, piece in enumerate(_CUT.split(texts[k]))]
-            new = set().union(*(pieces[1:] for pieces in cut)) - self.known.keys()
-        if len(self.known) + len(new) > KEPT_PIECES:
-            self.known = {}
-            new = set().union(*(pieces[1:] for pieces in cut))
-        # Every piece but a text's first begins with a space, which the keys leave out.
-        asked = list(new)
-        for k in range(0, len(asked), 1000):
-            some = asked[k : k + 1000]
-            self.known.update(zip(some, self._joined([" " + piece for piece in some])))
-        firsts = self._each([pieces[0] for pieces in cut])
-        out = [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
-        for piece in asked:
-            if len(piece) > LONGEST_KEPT or _ragged(piece):
-                del self.known[piece]
-        return out
+        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.table = ChunkTable(self._each, ["<u4"])
+
+    def _each(self, chunks: list[str]) -> list[tuple[Iterable[int], list[int]]]:
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        return [(itertools.chain.from_iterable(ids), [len(x) for x in ids])]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where those of each begin (one more entry than texts).
+
+        A null text counts as empty.
+        """
+        chunks, first = cut(texts)
+        return self.table.joined(self.table.find(chunks), first)
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder for each tokenizer file and worker."""
     return Encoder(path)
+
+
+def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each row's part of ``values`` as bytes; ``starts`` has one entry more than there are rows."""
+    offsets = pa.py_buffer((starts * values.itemsize).astype(np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def with_token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``ids`` in place of ``text``, each document followed by ``end_id``.
+
+    Ids are little-endian unsigned integers, of 16 bits where the vocabulary fits, else of 32 (``Encoder.id_type``).
+    """
+    kept = docs.drop("text", "n_tokens", "ids").schema.fields
+    schema = T.StructType([*kept, T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            ids, starts = encoder(tokenizer).encode(batch.column("text"))
+            ids = np.insert(ids, starts[1:], end_id).astype(encoder(tokenizer).id_type)
+            starts = starts + np.arange(len(starts))
+            columns = [batch.column(f.name) for f in kept] + [pa.array(np.diff(starts)), binary_rows(ids, starts)]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.mapInArrow(run, schema)
