@@ -83,6 +83,10 @@ def refined(ends: np.ndarray, starts: np.ndarray, characters: np.ndarray, size:
     return np.where(coarse, characters[ends], decoded)
 
 
+def _visible(character: str) -> bool:
+    return "!" <= character <= "~" or character.isalnum()
+
+
 class Aligner:
     """Alignment of a tokenizer file (``.json``, byte-level) with a SentencePiece model."""
 
@@ -98,12 +102,13 @@ class Aligner:
         self.b_bytes = Spelling([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         self.decimal = Spelling([str(i).encode() + b"," for i in range(max(size, len(pieces)))])
         # Links, the groups as text, and the counts of each chunk, with 1 where its tokens don't spell it.
-        self.table = ChunkTable(self._each, ["<u8", "u1", "<i8"])
+        self.table = ChunkTable(self._each, ["<u8", "u1", "<u4"])
 
     def _each(self, chunks: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        # Chunks that begin and end with a letter or digit can stand next to each other.
-        alone = [k for k, chunk in enumerate(chunks) if not (chunk[1:2].isalnum() and chunk[-1].isalnum())]
-        rest = sorted(set(range(len(chunks))).difference(alone))
+        # Chunks that begin and end with a visible character can stand next to each other.
+        alone, rest = [], []
+        for k, chunk in enumerate(chunks):
+            (rest if _visible(chunk[1:2]) and _visible(chunk[-1]) else alone).append(k)
         found: list[list[tuple]] = [[], [], []]
         calls = [rest[k : k + CHUNKS_PER_CALL] for k in range(0, len(rest), CHUNKS_PER_CALL)] + [[k] for k in alone]
         for call in calls:
@@ -127,17 +132,20 @@ class Aligner:
         a_ids, b_ids = np.array(a.ids, np.int64), np.array(b["ids"], np.int64)
         if not all(np.array_equal(spelling.joined(ids), data) for spelling, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
             if len(chunks) == 1:
-                return [(np.empty(0, np.uint64), np.zeros(1, np.int64)), (np.empty(0, np.uint8), np.zeros(1, np.int64)), (np.array([0, 0, 0, 0, 1]), np.array([5]))]
+                return [(np.empty(0, np.uint64), np.zeros(1, np.int64)), (np.empty(0, np.uint8), np.zeros(1, np.int64)), (np.array([0, 0, 0, 0, 1], np.uint32), np.array([5]))]
             halves = [self._align(chunks[: len(chunks) // 2]), self._align(chunks[len(chunks) // 2 :])]
             return [tuple(np.concatenate(x) for x in zip(*kind)) for kind in zip(*halves)]
         characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        a_spans = np.array(a.offsets, np.int64).reshape(-1, 2)
-        b_spans = np.array(b["offsets"], np.int64).reshape(-1, 2) + 1
+        a_spans, b_spans = (np.fromiter(itertools.chain.from_iterable(x), np.int64).reshape(-1, 2) for x in (a.offsets, b["offsets"]))
+        b_spans += 1
         b_spans[0, 0] = 0  # the space that the model adds has no span of its own
         a_ends = refined(a_spans[:, 1], a_spans[:, 0], characters, self.a_bytes.size[a_ids])
         b_ends = refined(b_spans[:, 1], b_spans[:, 0], characters, self.b_bytes.size[b_ids])
         chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
-        groups, overlaps = np.intersect1d(a_ends, b_ends), np.union1d(a_ends, b_ends)
+        kinds = np.zeros(len(data) + 1, np.int8)
+        kinds[a_ends] = 1
+        kinds[b_ends] += 2
+        groups, overlaps = np.flatnonzero(kinds == 3), np.flatnonzero(kinds)
         # Between two neighbouring ends lies exactly one token of each kind.
         links = a_ids[np.searchsorted(a_ends, overlaps)].astype(np.uint64) << SECOND | b_ids[np.searchsorted(b_ends, overlaps)].astype(np.uint64)
 
@@ -154,14 +162,14 @@ class Aligner:
         group_ends = ends[last[side[last] % 2 == 1]]
         text_ends = group_ends[np.searchsorted(groups, chunk_ends)]
         counts = np.stack([sizes(a_ends), sizes(b_ends), sizes(groups), sizes(overlaps), np.zeros(len(chunks), np.int64)], 1)
-        return [(links, sizes(overlaps)), (spelled, np.diff(text_ends, prepend=0)), (counts.ravel(), np.full(len(chunks), 5))]
+        return [(links, sizes(overlaps)), (spelled, np.diff(text_ends, prepend=0)), (counts.ravel().astype(np.uint32), np.full(len(chunks), 5))]
 
     def align(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """For each text (with the space before it, or null): its counts, its groups as text, and its links."""
         chunks, first = cut(texts)
         rows = self.table.find(chunks)
         counts, _ = self.table.joined(rows, first, 2)
-        counts = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(counts.reshape(-1, 5), axis=0)])
+        counts = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(counts.reshape(-1, 5), axis=0, dtype=np.int64)])
         counts = np.diff(counts[first], axis=0)
         good = counts[:, 4] == 0
         (links, link_starts), (groups, group_starts) = self.table.joined(rows, first), self.table.joined(rows, first, 1)

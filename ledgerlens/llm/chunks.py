@@ -8,7 +8,7 @@ a lot: Arrow numbers the distinct ones of a slice of texts, and a table keeps th
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow as pa
 from ledgerlens.llm.batches import utf8
 
 KEPT_CHUNKS = 1_000_000
-KEPT_BYTES = 64 << 20
+KEPT_BYTES = 96 << 20
 
 # Bytes that end a visible character of one byte, and bytes that begin a visible character. Only characters that no
 # library counts as white space or as a combining mark are taken; fewer cuts are still right.
@@ -50,7 +50,7 @@ class ChunkTable:
     For every type in ``types``, ``compute`` returns the arrays of all chunks end to end, and their sizes.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[tuple[Iterable, Sequence[int]]]], types: Sequence[str]):
+    def __init__(self, compute: Callable[[list[str]], Sequence[tuple[np.ndarray, Sequence[int]]]], types: Sequence[str]):
         self.compute, self.types = compute, types
         self._clear()
 
@@ -70,7 +70,7 @@ class ChunkTable:
             new = [distinct[k] for k in missing.tolist()]
             for k, (values, sizes) in enumerate(self.compute(new)):
                 self.starts[k] = np.concatenate([self.starts[k], self.starts[k][-1] + np.cumsum(sizes)])
-                self.values[k] = np.concatenate([self.values[k], np.fromiter(values, self.types[k])])
+                self.values[k] = np.concatenate([self.values[k], values])
             rows[missing] = np.arange(len(self.number), len(self.number) + len(new))
             self.number.update(zip(new, rows[missing].tolist()))
         return rows[chunks.indices.to_numpy(zero_copy_only=False)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -29,9 +29,9 @@ class Encoder:
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.table = ChunkTable(self._each, ["<u4"])
 
-    def _each(self, chunks: list[str]) -> list[tuple[Iterable[int], list[int]]]:
+    def _each(self, chunks: list[str]) -> list[tuple[np.ndarray, list[int]]]:
         ids = [found.ids for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return [(itertools.chain.from_iterable(ids), [len(x) for x in ids])]
+        return [(np.fromiter(itertools.chain.from_iterable(ids), "<u4"), [len(x) for x in ids])]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each begin (one more entry than texts).
