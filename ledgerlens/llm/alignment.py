@@ -25,6 +25,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,6 @@ from ledgerlens.llm.tokenizing import binary_rows
 CHUNKS_PER_CALL = 4000
 PAIRS_PER_BLOCK = 4_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-SECOND = np.uint64(32)  # a link is the first id times 2**32 plus the second
 
 
 def byte_of_character() -> dict[str, int]:
@@ -83,6 +83,18 @@ def refined(ends: np.ndarray, starts: np.ndarray, characters: np.ndarray, size:
     return np.where(coarse, characters[ends], decoded)
 
 
+def joined_pairs(first: np.ndarray, second: np.ndarray, link_type: str) -> np.ndarray:
+    """Each pair of ids as one unsigned integer, the first id in its upper half."""
+    half = np.dtype(link_type).type(4 * np.dtype(link_type).itemsize)
+    return first.astype(link_type) << half | second.astype(link_type)
+
+
+def links_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The links of all rows end to end."""
+    raw, n = b"".join(batch.column("links").to_pylist()), pc.sum(batch.column("n_links")).as_py()
+    return np.frombuffer(raw, f"<u{len(raw) // n}" if n else "<u4")
+
+
 def _visible(character: str) -> bool:
     return "!" <= character <= "~" or character.isalnum()
 
@@ -101,8 +113,10 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = Spelling([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         self.decimal = Spelling([str(i).encode() + b"," for i in range(max(size, len(pieces)))])
+        # Half the bits of a link hold the first id, the others the second.
+        self.link_type = "<u4" if max(size, len(pieces)) <= 1 << 16 else "<u8"
         # Links, the groups as text, and the counts of each chunk, with 1 where its tokens don't spell it.
-        self.table = ChunkTable(self._each, ["<u8", "u1", "<u4"])
+        self.table = ChunkTable(self._each, [self.link_type, "u1", "<u4"])
 
     def _each(self, chunks: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         # Chunks that begin and end with a visible character can stand next to each other.
@@ -132,7 +146,7 @@ class Aligner:
         a_ids, b_ids = np.array(a.ids, np.int64), np.array(b["ids"], np.int64)
         if not all(np.array_equal(spelling.joined(ids), data) for spelling, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
             if len(chunks) == 1:
-                return [(np.empty(0, np.uint64), np.zeros(1, np.int64)), (np.empty(0, np.uint8), np.zeros(1, np.int64)), (np.array([0, 0, 0, 0, 1], np.uint32), np.array([5]))]
+                return [(np.empty(0, self.link_type), np.zeros(1, np.int64)), (np.empty(0, np.uint8), np.zeros(1, np.int64)), (np.array([0, 0, 0, 0, 1], np.uint32), np.array([5]))]
             halves = [self._align(chunks[: len(chunks) // 2]), self._align(chunks[len(chunks) // 2 :])]
             return [tuple(np.concatenate(x) for x in zip(*kind)) for kind in zip(*halves)]
         characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
@@ -147,7 +161,7 @@ class Aligner:
         kinds[b_ends] += 2
         groups, overlaps = np.flatnonzero(kinds == 3), np.flatnonzero(kinds)
         # Between two neighbouring ends lies exactly one token of each kind.
-        links = a_ids[np.searchsorted(a_ends, overlaps)].astype(np.uint64) << SECOND | b_ids[np.searchsorted(b_ends, overlaps)].astype(np.uint64)
+        links = joined_pairs(a_ids[np.searchsorted(a_ends, overlaps)], b_ids[np.searchsorted(b_ends, overlaps)], self.link_type)
 
         def sizes(ends: np.ndarray) -> np.ndarray:
             return np.diff(np.searchsorted(ends, chunk_ends, side="right"), prepend=0)
@@ -194,8 +208,8 @@ def aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
     """The documents (doc_id, text) with their alignment.
 
     Columns: doc_id; n_a and n_b, the tokens of each kind; n_groups; n_links; ``groups``, the ids of both kinds in each
-    group, as in ``1,2|7;3|8,9``; ``links``, the id pairs of overlapping tokens as little-endian unsigned 64-bit
-    integers, the first id in the upper half.
+    group, as in ``1,2|7;3|8,9``; ``links``, the id pairs of overlapping tokens (see ``joined_pairs``) as little-endian unsigned
+    integers, of 32 bits if both vocabularies fit into 16, else of 64.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,33 +222,36 @@ def aligned(docs: DataFrame, first: str, second: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), spaced).mapInArrow(run, f"{columns}, groups string, links binary")
 
 
-def pair_counts(links: DataFrame) -> DataFrame:
-    """How many links each id pair has in ``links``, and whether no other pair with the same second id has more."""
+def pair_counts(rows: DataFrame) -> DataFrame:
+    """How many links each id pair has in ``rows`` (n_links, links), and whether no pair with its second id has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        pairs, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         for batch in itertools.chain(slices(batches, "links"), [None]):
             if batch is not None:
-                found, n = np.unique(np.frombuffer(b"".join(batch.column("links").to_pylist()), "<u8"), return_counts=True)
+                found, n = np.unique(links_of(batch), return_counts=True)
                 pairs, back = np.unique(np.concatenate([pairs, found]), return_inverse=True)
                 counts = np.bincount(back, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
             if batch is None or len(pairs) > PAIRS_PER_BLOCK:
-                yield pa.record_batch({"pair": pairs.astype(np.int64), "n": counts})
+                half = pairs.dtype.type(4 * pairs.dtype.itemsize)
+                first = pairs >> half
+                yield pa.record_batch({"first": first.astype(np.int64), "second": (pairs ^ first << half).astype(np.int64), "n": counts})
                 pairs, counts = pairs[:0], counts[:0]
 
-    summed = links.select("links").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    summed = summed.withColumn("second", F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))
+    summed = rows.select("n_links", "links").mapInArrow(run, "first bigint, second bigint, n bigint").groupBy("first", "second").agg(F.sum("n").alias("n"))
     most = summed.groupBy("second").agg(F.max("n").alias("most"))
-    return summed.join(most, "second").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
+    return summed.join(most, "second").select("first", "second", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 @functools.lru_cache(maxsize=1)
-def _block(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs in order, their counts and whether they are best, from the Parquet files of one block."""
+def _block(folder: str, link_type: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links in order, their counts and whether they are best, from the Parquet files of one block."""
     fs, path = FileSystem.from_uri(folder)
     files = [f.path for f in fs.get_file_info(FileSelector(path)) if f.path.endswith(".parquet")]
-    table = pa.concat_tables([pq.read_table(file, filesystem=fs, partitioning=None) for file in files]).sort_by("pair")
-    return table["pair"].to_numpy(), table["n"].to_numpy(), table["best"].to_numpy()
+    table = pa.concat_tables([pq.read_table(file, filesystem=fs, partitioning=None) for file in files])
+    links = joined_pairs(table["first"].to_numpy(), table["second"].to_numpy(), link_type)
+    order = np.argsort(links)
+    return links[order], table["n"].to_numpy()[order], table["best"].to_numpy()[order]
 
 
 def with_pair_scores(rows: DataFrame, folder: str) -> DataFrame:
@@ -251,20 +268,21 @@ def with_pair_scores(rows: DataFrame, folder: str) -> DataFrame:
     scored = None
     for k in range(blocks):
         block = f"{folder}/block-{k}"
-        counts.filter(F.pmod("pair", F.lit(blocks)) == k).write.parquet(block)
+        counts.filter(F.pmod(F.xxhash64("first", "second"), F.lit(blocks)) == k).write.parquet(block)
 
         def run(batches: Iterator[pa.RecordBatch], block: str = block) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "links"):
-                pairs, n, best = _block(block)
-                links = np.frombuffer(b"".join(batch.column("links").to_pylist()), "<i8")
-                at = np.minimum(np.searchsorted(pairs, links), max(0, len(pairs) - 1))
-                known = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
-                size = [len(x) // 8 for x in batch.column("links").to_pylist()]
-                ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-                sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in ((best[at] & known, np.where(known, n[at], 0)) if len(pairs) else (known, known))]
-                yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(x.astype(np.int64)) for x in sums)], ["row", "n_best", "count_sum"])
-
-        part = numbered.select("row", "links").mapInArrow(run, schema)
+                links = links_of(batch)
+                pairs, n, best = _block(block, links.dtype.str)
+                ends = np.concatenate([[0], np.cumsum(batch.column("n_links").to_numpy())])
+                sums = np.zeros((2, len(links) + 1), np.int64)
+                if len(pairs):
+                    at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
+                    known = pairs[at] == links
+                    np.cumsum([best[at] & known, np.where(known, n[at], 0)], axis=1, out=sums[:, 1:])
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(np.diff(x[ends])) for x in sums)], ["row", "n_best", "count_sum"])
+
+        part = numbered.select("row", "n_links", "links").mapInArrow(run, schema)
         scored = part if scored is None else scored.unionAll(part)
     scored = scored.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return numbered.select(*names).join(scored, "row").drop("row")

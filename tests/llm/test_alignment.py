@@ -79,7 +79,7 @@ def test_alignment_equals_a_plain_version():
         assert tuple(counts[k].tolist()) == expected, texts[k]
         assert groups[k].as_py() == text, texts[k]
         raw = links[k].as_py()
-        assert [(int.from_bytes(raw[i + 4 : i + 8], "little"), int.from_bytes(raw[i : i + 4], "little")) for i in range(0, len(raw), 8)] == pairs
+        assert [(int.from_bytes(raw[i + 2 : i + 4], "little"), int.from_bytes(raw[i : i + 2], "little")) for i in range(0, len(raw), 4)] == pairs
 
 
 @pytest.mark.parametrize("block", [4_000_000, 50])
