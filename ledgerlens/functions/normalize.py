@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# An integer as text: digits, or an integral decimal such as 12.0.
-INTEGER_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+# An integer as text: digits with an optional sign.
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # ISO 8601 date-time: date, then T or one space and a time, optional fraction and zone.
 ISO_DATETIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?))?"
@@ -29,13 +29,13 @@ RFC2822_PATTERN = (
 )
 
 
-# White space as Unicode has it, at both ends of a text.
-BLANK_TRIM = r"(?U)^\s+|\s+$"
+# White space as Unicode has it.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def utrim(c) -> Column:
     """Trim white space of any kind at both ends."""
-    return F.regexp_replace(_col(c), BLANK_TRIM, "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def utc_literal(instant: dt.datetime) -> Column:
@@ -49,31 +49,31 @@ def _col(c) -> Column:
 
 def is_empty(c) -> Column:
     """NULL or the empty text."""
-    c = _col(c)
+    c = _col(c).cast("string")
     return c.isNull() | (c == F.lit(""))
 
 
 def is_decimal(c) -> Column:
     """True when the text (after trimming) is a decimal number."""
-    return F.coalesce(F.trim(_col(c)).rlike(DECIMAL_PATTERN), F.lit(False))
+    return F.coalesce(utrim(c).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def is_integer(c) -> Column:
-    """True when the text (after trimming) is an integer or an integral decimal."""
-    return F.coalesce(F.trim(_col(c)).rlike(INTEGER_PATTERN), F.lit(False))
+    """True when the text (after trimming) is an integer."""
+    return F.coalesce(utrim(c).rlike(INTEGER_PATTERN), F.lit(False))
 
 
 def lenient_double(c) -> Column:
     """The value as a double when it is a decimal number, else 0.0."""
     c = _col(c)
-    return F.when(is_decimal(c), F.trim(c).try_cast("double")).otherwise(F.lit(0.0))
+    return F.when(is_decimal(c), utrim(c).try_cast("double")).otherwise(F.lit(0.0))
 
 
 def lenient_long(c) -> Column:
     """The value as an integer (fractions truncated) when it is a number, else 0."""
     c = _col(c)
     return F.coalesce(
-        F.when(is_decimal(c), F.trim(c).try_cast("decimal(38,6)").try_cast("bigint")), F.lit(0).cast("bigint")
+        F.when(is_decimal(c), utrim(c).try_cast("decimal(38,6)").try_cast("bigint")), F.lit(0).cast("bigint")
     )
 
 
@@ -84,14 +84,18 @@ def strict_number_bad(c) -> Column:
 
 
 def strict_integer_bad(c) -> Column:
-    """True when a strictly integral value is present, non-empty and not an integer."""
+    """True when a strictly integral Variant value is present, non-empty and neither a number nor an integer as text.
+
+    A fraction of a number is cut off later, but a text with one is junk.
+    """
     c = _col(c)
-    return ~is_empty(c) & ~is_integer(c)
+    number = F.schema_of_variant(c).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return ~is_empty(c) & ~number & ~((F.schema_of_variant(c) == "STRING") & is_integer(c))
 
 
 def first_present(*cols) -> Column:
     """First value that is non-NULL and non-empty, else NULL."""
-    return F.coalesce(*[F.when(~is_empty(_col(c)), _col(c)) for c in cols])
+    return F.coalesce(*[F.when(~is_empty(c), _col(c)) for c in cols])
 
 
 def first_nonzero_long(*cols) -> Column:
@@ -99,7 +103,7 @@ def first_nonzero_long(*cols) -> Column:
     picks = []
     for c in cols:
         v = lenient_long(c)
-        picks.append(F.when(~is_empty(_col(c)) & (v != 0), v))
+        picks.append(F.when(~is_empty(c) & (v != 0), v))
     return F.coalesce(*picks, F.lit(0).cast("bigint"))
 
 
@@ -128,9 +132,8 @@ def written_date(c) -> Column:
 
 
 def written_date_readable(c) -> Column:
-    """True when ``written_date`` reads the text; empty text reads as NULL and counts as readable."""
-    c = _col(c)
-    return c.isNull() | (utrim(c) == "") | written_date(c).isNotNull()
+    """True when ``written_date`` reads the text; '' reads as NULL and counts as readable, white space alone doesn't."""
+    return is_empty(c) | written_date(c).isNotNull()
 
 
 def utc_instant(c) -> Column:

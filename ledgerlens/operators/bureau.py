@@ -7,7 +7,7 @@ row with higher-order functions, so no shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.normalize import is_empty, lenient_long, period_month, utc_instant
@@ -117,6 +117,29 @@ def bureau_score(features: DataFrame) -> DataFrame:
     return features.select(*SNAP, score.alias("bcra01"), flags.alias("flags"))
 
 
+def lender_history(accepted_bcra: DataFrame) -> DataFrame:
+    """The grade of every lender in every month of a client, from all its registry snapshots.
+
+    Per month the newest snapshot that lists it decides alone, even when it lists no lender there. Periods that a
+    snapshot repeats pool their lenders, and a lender's worst grade counts. Grades below 1 say nothing and are left out.
+    """
+    periods = accepted_bcra.select("client_key", "generation", F.explode("doc.historicas.periodos").alias("p")).select(
+        "client_key", "generation", period_month(F.col("p.periodo")).alias("month"),
+        F.filter(F.coalesce("p.entidades", F.array()), lambda e: e.isNotNull()).alias("lenders"))
+    pooled = periods.where(F.col("month").isNotNull()).groupBy("client_key", "month", "generation").agg(F.flatten(F.collect_list("lenders")).alias("lenders"))
+    newest = pooled.groupBy("client_key", "month").agg(F.max_by("lenders", "generation").alias("lenders"))
+    grades = newest.select("client_key", "month", F.explode("lenders").alias("e")).groupBy(
+        "client_key", F.coalesce("e.entidad", F.lit("")).alias("entidad"), "month").agg(F.max(lenient_long("e.situacion")).alias("grade"))
+    return grades.where(F.col("grade") >= 1)
+
+
+def new_arrears(history: DataFrame, bad: int = 3) -> DataFrame:
+    """The months in which a lender's grade turned bad, with the lender's month before, however long ago."""
+    lender = Window.partitionBy("client_key", "entidad").orderBy("month")
+    before = history.withColumn("previous_month", F.lag("month").over(lender)).withColumn("previous_grade", F.lag("grade").over(lender))
+    return before.where((F.col("grade") >= bad) & (F.col("previous_grade") < bad))
+
+
 def period_texts(bcra_objects: DataFrame) -> DataFrame:
     """Every distinct periodo text of registry snapshots that are JSON objects."""
     return (

@@ -3,8 +3,9 @@
 The product list moves between shapes (an object holding ``products`` or
 ``items``, a bare array, or top-level lists), and some rules depend on the
 JSON type of a value (the number 0 is falsy but the text "0" is not;
-``approved`` must be exactly JSON false).  The catalog body is therefore
-read through Variant.  Health metrics de-duplicate products by key, which is
+``approved`` must be exactly JSON false).  The list is therefore read in two
+steps: first as the JSON text of each product, which may add up to any size,
+then each product as a Variant of its own.  Health metrics de-duplicate products by key, which is
 a grouped aggregation on (snapshot, key); the overlay score needs no
 de-duplication and is computed inside the row.
 """
@@ -47,33 +48,28 @@ def _nonempty_array(v: Column) -> Column:
     return F.when(F.coalesce(F.size(arr), F.lit(0)) > 0, arr)
 
 
-def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+def _filled(text: Column) -> Column:
+    """The JSON text of an array that has elements, else NULL."""
+    return F.when(text.startswith("[") & (text != "[]"), text)
 
 
-def product_list(v: Column) -> Column:
-    """The product array of a catalog document, whatever shape it has; empty when the key is absent."""
-    mp = _get(v, "$.metrics.products")
-    empty = F.array().cast("array<variant>")
-    top = F.coalesce(_nonempty_array(_get(v, "$.products")), _nonempty_array(_get(v, "$.items")), empty)
-    return (
-        F.when(mp.isNull(), empty)
-        .when(_is_object(mp), F.coalesce(_nonempty_array(_get(mp, "$.products")),
-                                         _nonempty_array(_get(mp, "$.items")), empty))
-        .when(F.try_variant_get(mp, "$", "array<variant>").isNotNull(),
-              F.try_variant_get(mp, "$", "array<variant>"))
-        .otherwise(top)
+def product_texts(doc: Column) -> Column:
+    """The JSON text of every product of a catalog document, whatever shape its list has; NULL without a list."""
+    products = doc["metrics"]["products"]
+    inner = F.from_json(F.when(products.startswith("{"), products), "products string, items string")
+    chosen = (
+        F.when(~F.coalesce(F.map_contains_key(doc["metrics"], "products"), F.lit(False)), F.lit(None))
+        .when(products.startswith("{"), F.coalesce(_filled(inner["products"]), _filled(inner["items"])))
+        .when(products.startswith("["), products)
+        .otherwise(F.coalesce(_filled(doc["products"]), _filled(doc["items"])))
     )
-
-
-def catalog_documents(accepted_merchant: DataFrame) -> DataFrame:
-    """Accepted catalog snapshots with the body as Variant (needs the raw ``content``)."""
-    return accepted_merchant.withColumn("v", F.try_parse_json("content")).drop("content")
+    return F.from_json(chosen, "array<string>")
 
 
 def catalog_products(docs: DataFrame) -> DataFrame:
-    """One row per product of every catalog document, with its 0-based position."""
-    return docs.select(*SNAP, F.posexplode(product_list(F.col("v"))).alias("position", "p")).select(
+    """One row per product of every accepted catalog snapshot, with its 0-based position."""
+    texts = docs.select(*SNAP, F.posexplode(product_texts(F.col("doc"))).alias("position", "text"))
+    return texts.withColumn("p", F.try_parse_json("text")).select(
         *SNAP, "position", "p",
         _text(F.col("p"), "$.source").alias("source"),
         _text(F.col("p"), "$.offerId").alias("offer_id"),
@@ -165,9 +161,8 @@ def product_checks(dedup: DataFrame) -> DataFrame:
     )
 
 
-def _as_of_date(v: Column, today: dt.date) -> Column:
-    return F.coalesce(written_date(_text(v, "$.endDate")), F.to_date(utc_instant(_text(v, "$.fetched_at"))),
-                      F.lit(today))
+def _as_of_date(doc: Column, today: dt.date) -> Column:
+    return F.coalesce(written_date(doc["endDate"]), F.to_date(utc_instant(doc["fetched_at"])), F.lit(today))
 
 
 def catalog_metrics(docs: DataFrame, checks: DataFrame, today: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -181,8 +176,8 @@ def catalog_metrics(docs: DataFrame, checks: DataFrame, today: dt.date = DEFAULT
     )
     base = docs.select(
         *SNAP,
-        _as_of_date(F.col("v"), today).alias("as_of_date"),
-        utc_instant(_text(F.col("v"), "$.fetched_at")).alias("fetched_at"),
+        _as_of_date(F.col("doc"), today).alias("as_of_date"),
+        utc_instant(F.col("doc.fetched_at")).alias("fetched_at"),
     )
     j = base.join(per, "object_id", "left").fillna({"n_products": 0, "ok": 0, "inv": 0.0, "in_stock": 0})
     share = F.when(F.col("n_products") > 0, F.col("ok") / F.col("n_products")).otherwise(0.0)
@@ -202,10 +197,12 @@ def catalog_overlay(docs: DataFrame) -> DataFrame:
     No feed filter, de-duplication or approval check; a price is required
     only for feed items; all shares are over every product.
     """
-    items = F.coalesce(F.try_variant_get(F.col("v"), "$.metrics.products.products", "array<variant>"),
-                       F.array().cast("array<variant>"))
+    products = F.col("doc.metrics")["products"]
+    listed = F.from_json(F.when(products.startswith("{"), products), "products string")["products"]
+    items = F.coalesce(F.from_json(_filled(listed), "array<string>"), F.array().cast("array<string>"))
 
-    def grade(p):
+    def grade(text):
+        p = F.try_parse_json(text)
         a = _availability(p)
         feed = F.coalesce(F.lower(utrim(_text(p, "$.source"))) == "feed", F.lit(False))
         ok = (non_blank(_text(p, "$.title")) & non_blank(_text(p, "$.link")) & non_blank(_text(p, "$.imageLink"))

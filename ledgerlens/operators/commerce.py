@@ -35,9 +35,9 @@ def store_orders(accepted_tn: DataFrame, only_paid: bool = False) -> DataFrame:
     appears again.
     """
     o = F.col("o")
-    orders = accepted_tn.select(*SNAP, F.explode(store_order_list(F.col("doc"))).alias("o"))
+    orders = accepted_tn.select(*SNAP, F.posexplode(store_order_list(F.col("doc"))).alias("position", "o"))
     out = orders.select(
-        *SNAP,
+        *SNAP, "position", o["id"].alias("order_id"),
         written_date(o["created_at"]).alias("order_date"),
         F.when(is_empty(o["currency"]), F.lit("NA")).otherwise(o["currency"]).alias("currency"),
         lenient_double(o["total"]).alias("total"),
@@ -66,6 +66,29 @@ def store_sales_monthly(orders: DataFrame) -> DataFrame:
     )
 
 
+def distinct_orders(orders: DataFrame) -> DataFrame:
+    """Every order of a client once, as ``store_orders`` gives it for the newest snapshot that lists it.
+
+    Within one snapshot the last entry counts. Orders without an id can't be told apart and are left out.
+    """
+    last = F.max_by(F.struct("month", "currency", "total"), F.struct("generation", "position"))
+    known = orders.where(~is_empty("order_id")).groupBy("client_key", "order_id").agg(last.alias("o"))
+    return known.select("client_key", "order_id", "o.*")
+
+
+def restated_sales(orders: DataFrame, gold_sales: DataFrame) -> DataFrame:
+    """Monthly sales from distinct orders beside those that gold holds.
+
+    Snapshots overlap, and gold keeps what the newest one says about a month. A snapshot that brings a few late orders
+    of an old month so replaces the whole month; ``missing_orders`` shows by how much.
+    """
+    keys = ["client_key", "month", "currency"]
+    true = distinct_orders(orders).groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("gross_revenue"))
+    held = gold_sales.groupBy(*keys).agg(F.sum("orders").alias("gold_orders"), F.sum("gross_revenue").alias("gold_revenue"))
+    both = true.join(held, keys, "full").fillna({"orders": 0, "gross_revenue": 0.0, "gold_orders": 0, "gold_revenue": 0.0})
+    return both.withColumn("missing_orders", F.col("orders") - F.col("gold_orders"))
+
+
 def ga_monthly(accepted_ga: DataFrame) -> DataFrame:
     """Monthly sums of each analytics snapshot's daily series, with ratios recomputed from the sums.
 

@@ -20,12 +20,14 @@ requests with different dates share the same aggregates.  The sources are:
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_AS_OF
 from ledgerlens.functions.math import ratio_or_null
+from ledgerlens.session import materialize
 
 PANEL_COLUMNS = ("purchase_revenue", "purchases", "user_conv_rate", "cost_meta", "cost_google")
 
@@ -104,22 +106,29 @@ def ad_spend_months(gold_ads: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class MonthlyFacts:
     """The per-client monthly inputs of the panel, built once and shared by every scope."""
 
-    def __init__(self, gold: dict[str, DataFrame], ga_daily: DataFrame):
-        self.sales = sales_months(gold["tn_sales_monthly"])
-        self.ads = ad_spend_months(gold["ads_monthly"])
-        self.ga_daily = ga_daily_months(ga_daily)
-        fallback = daily_invalid_clients(ga_daily)
-        self.ga_gold = ga_gold_months(gold["ga_monthly"]).join(fallback, "client_key", "left_semi")
-        self._gold = gold
-        self._daily_rows = ga_daily
-
-    @property
-    def ga_source(self) -> DataFrame:
-        """Analytics source per client of the daily table or any gold table."""
-        return ga_source(self._daily_rows, _gold_clients(self._gold))
+    sales: DataFrame
+    ads: DataFrame
+    ga_daily: DataFrame
+    ga_gold: DataFrame
+
+    @classmethod
+    def of(cls, gold, daily_months: DataFrame, fallback: DataFrame) -> MonthlyFacts:
+        """From the gold tables by name, ``ga_daily_months`` and the clients whose analytics come from gold."""
+        return cls(sales_months(gold["tn_sales_monthly"]), ad_spend_months(gold["ads_monthly"]), daily_months,
+                   ga_gold_months(gold["ga_monthly"]).join(fallback, "client_key", "left_semi"))
+
+    def written(self, folder: str) -> MonthlyFacts:
+        """The same facts, read from one table tagged by source."""
+        union = None
+        for field in fields(self):
+            part = getattr(self, field.name).withColumn("_source", F.lit(field.name))
+            union = part if union is None else union.unionByName(part, allowMissingColumns=True)
+        stored = materialize(union, folder, "facts")
+        return MonthlyFacts(*[stored.where(F.col("_source") == f.name).select(*getattr(self, f.name).columns) for f in fields(self)])
 
     def analytics(self) -> DataFrame:
         """The analytics source chosen per client, with a flag telling whether the lookback applies."""
@@ -137,14 +146,6 @@ class MonthlyFacts:
         )
 
 
-def _gold_clients(gold: dict[str, DataFrame]) -> DataFrame:
-    frames = [df.select("client_key") for df in gold.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
-
-
 def default_scope(facts: MonthlyFacts, as_of: dt.date = DEFAULT_AS_OF, months_back: int = 24,
                   ga_fallback_aov: float = 0.0) -> DataFrame:
     """One scope per client with a panel source, all with the same parameters; scope_id is the client."""
@@ -162,7 +163,7 @@ def scoped_sales(facts: MonthlyFacts, scope: DataFrame) -> DataFrame:
 
 
 def scoped_analytics(facts: MonthlyFacts, scope: DataFrame) -> DataFrame:
-    return scope.select("scope_id", "client_key", "bound").join(facts.analytics(), "client_key").where(
+    return scope.select("scope_id", "client_key", "bound", "ga_fallback_aov").join(facts.analytics(), "client_key").where(
         ~F.col("bounded") | (F.col("month") >= F.col("bound"))
     ).drop("bound", "bounded")
 
@@ -189,26 +190,23 @@ def monthly_panel(facts: MonthlyFacts, scope: DataFrame) -> DataFrame:
     analytics revenue, analytics purchases times the fallback order value
     (both non-zero), else 0.  A NULL spine month matches nothing.
     """
-    keys = ["scope_id", "month"]
-    tn = scoped_sales(facts, scope).select(*keys, "purchase_revenue", "purchases")
-    ga = scoped_analytics(facts, scope).select(
-        *keys, F.col("ga_revenue").alias("ga_rev"), F.col("transactions").alias("ga_tx"), F.col("ucr").alias("ga_ucr")
-    )
-    ads = scoped_ad_spend(facts, scope).select(*keys, "cost_meta")
-    aov = scope.select("scope_id", "ga_fallback_aov")
-    p = (
-        month_spine(facts, scope).join(tn, keys, "left").join(ga, keys, "left").join(ads, keys, "left")
-        .join(aov, "scope_id", "left")
-    )
-    fallback = F.when((F.col("ga_tx") != 0) & (F.col("ga_fallback_aov") != 0),
-                      F.col("ga_tx") * F.col("ga_fallback_aov"))
+    keys = ["scope_id", "client_key", "month"]
+    ordered = F.when((F.col("transactions") != 0) & (F.col("ga_fallback_aov") != 0), F.col("transactions") * F.col("ga_fallback_aov"))
+    parts = [
+        scoped_sales(facts, scope).select(*keys, "purchase_revenue", "purchases"),
+        scoped_analytics(facts, scope).select(*keys, F.nullif("ga_revenue", F.lit(0.0)).alias("ga_revenue"), ordered.alias("ordered"), "transactions", "ucr"),
+        scoped_ad_spend(facts, scope).select(*keys, "cost_meta"),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    # Each source has one row at most for a scope and month.
+    values = ("purchase_revenue", "purchases", "ga_revenue", "ordered", "transactions", "ucr", "cost_meta")
+    p = rows.groupBy(*keys).agg(*[F.max(F.when(F.col("month").isNotNull(), F.col(v))).alias(v) for v in values])
     return p.select(
-        "scope_id", "client_key", "month",
-        F.coalesce(F.col("purchase_revenue"), F.nullif(F.col("ga_rev"), F.lit(0.0)), fallback, F.lit(0.0))
-        .cast("double").alias("purchase_revenue"),
-        F.coalesce(F.col("purchases"), F.col("ga_tx"), F.lit(0)).cast("bigint").alias("purchases"),
-        F.coalesce(F.col("ga_ucr"), F.lit(0.0)).alias("user_conv_rate"),
-        F.coalesce(F.col("cost_meta"), F.lit(0.0)).alias("cost_meta"),
+        *keys,
+        F.coalesce("purchase_revenue", "ga_revenue", "ordered", F.lit(0.0)).cast("double").alias("purchase_revenue"),
+        F.coalesce("purchases", "transactions", F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce("ucr", F.lit(0.0)).alias("user_conv_rate"),
+        F.coalesce("cost_meta", F.lit(0.0)).alias("cost_meta"),
         F.lit(0.0).alias("cost_google"),
     )
 

@@ -17,7 +17,7 @@ from ledgerlens.functions.normalize import (
     is_empty,
     strict_integer_bad,
     strict_number_bad,
-    written_date,
+    written_date_readable,
 )
 from ledgerlens.schemas import ADS_DOUBLE_MEASURES, ADS_LONG_MEASURES, IG_COUNTERS, PAYLOAD_SCHEMAS, TIKTOK_COUNTERS
 from ledgerlens.sources.snapshots import is_json_object, snapshot_paths
@@ -37,7 +37,7 @@ def _any(arr: Column, pred) -> Column:
 
 
 def _date_bad(c: Column) -> Column:
-    return ~is_empty(c) & (F.trim(c) != "") & written_date(c).isNull()
+    return ~written_date_readable(c)
 
 
 def _tn_reason(doc: Column) -> Column:
@@ -117,36 +117,50 @@ _REASONS = {
     "meta-ads": _ads_reason,
     "ig": _ig_reason,
     "bcra": _bcra_reason,
-    # Product lists are read as Variant, which has a size limit of its own.
-    "merchant": lambda doc: F.when(F.try_parse_json("content").isNull(), F.lit("merchant: body too large to read")),
+    "merchant": lambda doc: F.lit(None).cast("string"),
     "tiktok": _tiktok_reason,
 }
 
 
-def parse_platform(objects: DataFrame, platform: str, keep_content: bool = False) -> DataFrame:
+def _last_values(m: Column) -> Column:
+    """A map read from a JSON object with only the last value of each key."""
+    return F.map_from_entries(F.map_entries(m))
+
+
+def payload(content: Column, platform: str) -> Column:
+    """A body as the platform's document; where an object repeats a key, the last value counts."""
+    doc = F.from_json(content, PAYLOAD_SCHEMAS[platform])
+    if platform == "tn":
+        return doc.withField("ventas_diarias", _last_values(doc["ventas_diarias"]))
+    if platform == "ga":
+        return doc.withField("series.daily", F.transform(doc["series"]["daily"], _last_values))
+    if platform == "merchant":
+        return doc.withField("metrics", _last_values(doc["metrics"]))
+    return doc
+
+
+def parse_platform(objects: DataFrame, platform: str) -> DataFrame:
     """Every snapshot generation of one platform with its parsed payload and verdict.
 
     Columns: the snapshot identity (``SNAPSHOT_COLUMNS``), ``doc`` (payload
     parsed with the platform's text-leaf schema), ``accepted`` and
-    ``reason`` (NULL when accepted).  ``keep_content`` keeps the raw body for
-    operators that read it through Variant.
+    ``reason`` (NULL when accepted).
     """
     snaps = snapshot_paths(objects, (platform,))
     cols = [*SNAPSHOT_COLUMNS, "content"]
     parsed = (
         snaps.select(*cols)
         .withColumn("is_object", is_json_object(F.col("content")))
-        .withColumn("doc", F.from_json("content", PAYLOAD_SCHEMAS[platform]))
+        .withColumn("doc", payload(F.col("content"), platform))
     )
     reason = F.when(~F.col("is_object"), F.lit("not a JSON object")).otherwise(_REASONS[platform](F.col("doc")))
     out = parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    keep = [*SNAPSHOT_COLUMNS, "doc", "is_object", "accepted", "reason"] + (["content"] if keep_content else [])
-    return out.select(*keep)
+    return out.select(*SNAPSHOT_COLUMNS, "doc", "is_object", "accepted", "reason")
 
 
-def accepted_platform(objects: DataFrame, platform: str, keep_content: bool = False) -> DataFrame:
+def accepted_platform(objects: DataFrame, platform: str) -> DataFrame:
     """Accepted snapshot generations of one platform (see ``parse_platform``)."""
-    return parse_platform(objects, platform, keep_content).where("accepted").drop("accepted", "reason")
+    return parse_platform(objects, platform).where("accepted").drop("accepted", "reason")
 
 
 def parse_all_platforms(objects: DataFrame, keep_docs: bool = False) -> DataFrame:
@@ -155,24 +169,22 @@ def parse_all_platforms(objects: DataFrame, keep_docs: bool = False) -> DataFram
     Each platform's payload is parsed only for its own rows (a CASE per
     platform), so the bodies are read once whatever the platform mix.  With
     ``keep_docs`` the parsed payloads stay as ``doc_<platform>`` columns
-    (NULL for other platforms), plus the raw body of catalog snapshots,
-    which is read through Variant.
+    (NULL for other platforms).
     """
     snaps = snapshot_paths(objects).select(*SNAPSHOT_COLUMNS, "content")
     parsed = snaps.withColumn("is_object", is_json_object(F.col("content")))
     for p in PLATFORMS:
         parsed = parsed.withColumn(
-            f"doc_{p}", F.when(F.col("platform") == p, F.from_json("content", PAYLOAD_SCHEMAS[p]))
+            f"doc_{p}", F.when(F.col("platform") == p, payload(F.col("content"), p))
         )
     reason = F.when(~F.col("is_object"), F.lit("not a JSON object"))
     for p in PLATFORMS:
         reason = reason.when(F.col("platform") == p, _REASONS[p](F.col(f"doc_{p}")))
     docs = [f"doc_{p}" for p in PLATFORMS] if keep_docs else []
-    raw = [F.when(F.col("platform") == "merchant", F.col("content")).alias("merchant_content")] if keep_docs else []
     return (
         parsed.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
-        .select(*SNAPSHOT_COLUMNS, "accepted", "reason", *docs, *raw)
+        .select(*SNAPSHOT_COLUMNS, "accepted", "reason", *docs)
     )
 
 

@@ -47,9 +47,9 @@ def subscores(panel: DataFrame, cfg: ScoringConfig = ScoringConfig()) -> DataFra
 
 
 def latest_instagram(gold_social: DataFrame) -> DataFrame:
-    """Each client's newest gold Instagram row (ties: greatest producing generation); NULLs become 0."""
+    """Each client's newest gold Instagram row and its snapshot (ties: greatest generation); NULLs become 0."""
     best = F.max_by(
-        F.struct("fetched_at", "followers", "engagement_rate"),
+        F.struct("fetched_at", "followers", "engagement_rate", "object_id"),
         F.struct("fetched_at", "source_generation"),
     )
     return (
@@ -57,15 +57,15 @@ def latest_instagram(gold_social: DataFrame) -> DataFrame:
         .select(
             "client_key", "r.fetched_at",
             F.coalesce("r.followers", F.lit(0)).cast("bigint").alias("followers"),
-            F.coalesce("r.engagement_rate", F.lit(0.0)).alias("engagement_rate"),
+            F.coalesce("r.engagement_rate", F.lit(0.0)).alias("engagement_rate"), "r.object_id",
         )
     )
 
 
 def latest_tiktok(gold_rollup: DataFrame) -> DataFrame:
-    """Each client's newest gold TikTok rollup (ties: as_of_date, then producing generation)."""
+    """Each client's newest gold TikTok rollup and its snapshot (ties: as_of_date, then generation)."""
     cols = ["fetched_at", "er_30d", "comment_rate_30d", "share_rate_30d", "views_per_follower",
-            "consistency_score", "is_observable_30d"]
+            "consistency_score", "is_observable_30d", "object_id"]
     best = F.max_by(F.struct(*cols), F.struct("fetched_at", "as_of_date", "source_generation"))
     return gold_rollup.groupBy("client_key").agg(best.alias("r")).select("client_key", *[f"r.{c}" for c in cols])
 
@@ -186,7 +186,7 @@ def monthly_scores(scored_panel: DataFrame, social: DataFrame, cfg: ScoringConfi
                     (score01 * F.lit(100.0)).alias("score100"))
 
 
-def _last_rows(df: DataFrame, n: Column) -> DataFrame:
+def last_rows(df: DataFrame, n: Column) -> DataFrame:
     """Rows of each scope among its last ``n`` by month, a NULL month counting as the latest."""
     w = Window.partitionBy("scope_id").orderBy(F.col("month").desc_nulls_first())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
@@ -200,7 +200,7 @@ def score_summary(monthly: DataFrame, scope: DataFrame, method: str = "mean_last
             F.max_by("score100", F.struct(F.col("month").isNull().alias("n"), F.col("month").alias("m")))
             .alias("summary100"))
     else:
-        last = _last_rows(monthly.join(params, "scope_id"), F.col("aggregate_last_n"))
+        last = last_rows(monthly.join(params, "scope_id"), F.col("aggregate_last_n"))
         agg = last.groupBy("scope_id").agg(F.avg("score100").alias("summary100"))
     return agg
 
@@ -213,7 +213,7 @@ def base_score(scored_panel: DataFrame, social: DataFrame, scope: DataFrame,
     """
     s = social.where(F.col("ig_error").isNull()).select("scope_id", "social01")
     j = scored_panel.join(s, "scope_id").withColumn("m", _monthly_mix(cfg, F.col("social01")))
-    last = _last_rows(j.join(scope.select("scope_id", "aggregate_last_n"), "scope_id"), F.col("aggregate_last_n"))
+    last = last_rows(j.join(scope.select("scope_id", "aggregate_last_n"), "scope_id"), F.col("aggregate_last_n"))
     return last.groupBy("scope_id").agg(
         clip01(F.avg("m")).alias("base01"), F.count(F.lit(1)).alias("rows_used")
     )

@@ -1,12 +1,14 @@
-"""Inputs of a run: the raw tables of one folder and the frames derived from them.
+"""Inputs of a run: the raw tables of one folder, stored gold, and the frames derived from them.
 
-Derived frames (gold state, monthly facts, latest social rows) are built
-lazily and once per ``Inputs``, so a job that needs them in several places
-plans them once.  All of them are lazy DataFrames; nothing is collected.
+Gold is brought up to date when it is first used, so only snapshots that no
+run has met are parsed.  Derived frames (monthly facts, latest social rows)
+are built once per ``Inputs``, so a job that needs them in several places
+plans them once.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +17,24 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_AS_OF, ScoringConfig
 from ledgerlens.operators import panel, scoring
 from ledgerlens.plans.gold import TransformClock
-from ledgerlens.schemas import GOLD_TABLES
-from ledgerlens.session import materialize, prepare_session, run_folder
+from ledgerlens.plans.store import LAYOUT, GoldStore
+from ledgerlens.session import input_tag, job_folder, materialize, prepare_session, run_folder
 from ledgerlens.sources import tables
 
 
 class Inputs:
-    """The four raw tables of ``folder`` and everything derived from them."""
+    """The four raw tables of ``folder`` and everything derived from them.
+
+    Stored tables lie under ``store_root``, or else under ``spark.checkpoint.dir`` in a folder for these inputs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, clock: TransformClock = TransformClock(),
-                 cfg: ScoringConfig = ScoringConfig()):
+                 cfg: ScoringConfig = ScoringConfig(), store_root: str | None = None):
         self.spark = prepare_session(spark)
         self.folder = folder
         self.clock = clock
         self.cfg = cfg
+        self.store_root = store_root
 
     @cached_property
     def objects(self) -> DataFrame:
@@ -52,57 +58,29 @@ class Inputs:
         return run_folder(self.spark)
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Every snapshot generation with its verdict and parsed payload, from one scan of the bodies.
-
-        Written once per run, partitioned by platform, so each transform reads
-        only its platform's files and its own payload column.
-        """
-        from ledgerlens.operators.quarantine import parse_all_platforms
+    def _default_root(self) -> str:
+        # The oldest object stays the same while a table grows, and tells it from another one put in its place.
+        oldest = self.objects.agg(F.min(F.struct("generation", "object_id", "path", "size_bytes"))).first()[0]
+        return job_folder(self.spark, os.path.join("gold", LAYOUT, input_tag(f"{self.folder}#{oldest}")))
 
-        path = f"{self.work_folder}/parsed"
-        parse_all_platforms(self.objects, keep_docs=True).write.partitionBy("platform").parquet(
-            path)
-        return self.spark.read.parquet(path)
+    def job_root(self, job: str) -> str:
+        """Where a job keeps tables of its own: in ``store_root``, which jobs share, or in a folder for the job."""
+        return self.store_root or os.path.join(self._default_root, "jobs", job)
 
     @cached_property
-    def verdicts(self) -> DataFrame:
-        """Accepted or rejected, with reason, for every snapshot generation."""
-        from ledgerlens.operators.quarantine import SNAPSHOT_COLUMNS
-
-        return self.parsed.select(*SNAPSHOT_COLUMNS, "accepted", "reason")
-
-    def accepted(self, platform: str) -> DataFrame:
-        """Accepted generations of a platform with their parsed payload as ``doc``.
-
-        The catalog keeps its raw body as ``content``, which its operators
-        read as Variant.
-        """
-        from ledgerlens.operators.quarantine import SNAPSHOT_COLUMNS
+    def gold(self) -> GoldStore:
+        """The stored gold tables, up to date with the landing bucket."""
+        store = GoldStore(self.spark, self.store_root or self._default_root, self.clock)
+        store.update(self.objects)
+        return store
 
-        rows = self.parsed.where((F.col("platform") == platform) & F.col("accepted"))
-        extra = [F.col("merchant_content").alias("content")] if platform == "merchant" else []
-        return rows.select(*SNAPSHOT_COLUMNS, F.col(f"doc_{platform}").alias("doc"), *extra)
-
-    @cached_property
-    def gold(self) -> "GoldState":
-        """Replayed gold state of the eight tables, each written once when first used."""
-        return GoldState(self)
+    def _facts(self) -> panel.MonthlyFacts:
+        return panel.MonthlyFacts.of(self.gold, panel.ga_daily_months(self.ga_daily), panel.daily_invalid_clients(self.ga_daily))
 
     @cached_property
     def facts(self) -> panel.MonthlyFacts:
-        """Monthly facts of every source, written once as one table tagged by source."""
-        facts = panel.MonthlyFacts(self.gold, self.ga_daily)
-        names = ("sales", "ads", "ga_daily", "ga_gold")
-        parts = [getattr(facts, n).withColumn("_source", F.lit(n)) for n in names]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part, allowMissingColumns=True)
-        written = materialize(union, self.work_folder, "facts")
-        for n in names:
-            cols = getattr(facts, n).columns
-            setattr(facts, n, written.where(F.col("_source") == n).select(*cols))
-        return facts
+        """Monthly facts of every source, written once."""
+        return self._facts().written(self.work_folder)
 
     @cached_property
     def _latest_social(self) -> DataFrame:
@@ -148,11 +126,15 @@ def score_request_scope(requests: DataFrame, cfg: ScoringConfig = ScoringConfig(
 
 def client_scope(clients: DataFrame, cfg: ScoringConfig = ScoringConfig(), as_of=DEFAULT_AS_OF,
                  rrss_policy: str | None = None, blend_policy: str | None = None) -> DataFrame:
-    """One scope per client with fixed parameters and no overrides; scope_id is the client key."""
+    """One scope per client with fixed parameters and no overrides; scope_id is the client key.
+
+    ``as_of`` is a date or a column of ``clients``.
+    """
+    as_of = F.col(as_of) if isinstance(as_of, str) else F.lit(as_of)
     return clients.select(
         F.col("client_key").alias("scope_id"), "client_key",
-        F.lit(as_of).alias("as_of"),
-        panel.default_bound(as_of, cfg.months_back).alias("bound"),
+        as_of.alias("as_of"),
+        panel.lookback_bound(as_of, F.lit(cfg.months_back)).alias("bound"),
         F.lit(cfg.aggregate_last_n).alias("aggregate_last_n"),
         F.lit(float(cfg.ga_fallback_aov)).alias("ga_fallback_aov"),
         F.lit(rrss_policy or cfg.rrss_policy).alias("rrss_policy"),
@@ -160,34 +142,3 @@ def client_scope(clients: DataFrame, cfg: ScoringConfig = ScoringConfig(), as_of
         F.lit(None).cast("bigint").alias("followers_override"),
         F.lit(None).cast("double").alias("engagement_override"),
     )
-
-
-class GoldState(dict):
-    """Gold tables by name, replayed lazily from the parsed snapshots on first access.
-
-    The parsed snapshots are already a written table, so a gold table is one
-    aggregation away; results read several times (monthly facts, latest
-    social rows) are written instead.
-    """
-
-    def __init__(self, inp: Inputs):
-        super().__init__()
-        self._inp = inp
-
-    def __missing__(self, table: str) -> DataFrame:
-        if table not in GOLD_TABLES:
-            raise KeyError(table)
-        from ledgerlens.plans.gold import replay
-
-        from ledgerlens.plans.gold import TABLE_PLATFORM
-
-        acc = self._inp.accepted(TABLE_PLATFORM[table])
-        df = replay(self._inp.objects, table, self._inp.clock, accepted=acc)
-        self[table] = df
-        return df
-
-    def values(self):
-        return [self[t] for t in GOLD_TABLES]
-
-    def items(self):
-        return [(t, self[t]) for t in GOLD_TABLES]

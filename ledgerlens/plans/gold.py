@@ -1,10 +1,10 @@
-"""Gold tables: the registry of transforms, and the replayed gold state.
+"""Gold tables: the registry of transforms, and the newest row of each key.
 
 Every accepted snapshot generation yields gold rows through its platform's
 transform.  Applying the generations in order, each upserting on the table
 key, leaves for every key the row of the greatest generation (and, inside
-one snapshot, the last row by position).  ``replay`` computes that state
-directly as one grouped ``max_by`` per table: partial aggregation runs
+one snapshot, the last row by position).  ``newest_per_key`` computes that
+state directly as one grouped ``max_by`` per table: partial aggregation runs
 map-side, so a client with a third of all snapshots still shuffles only one
 row per key and map task.
 """
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_AS_OF, DEFAULT_NOW
 from ledgerlens.operators import bureau, catalog, commerce, social
-from ledgerlens.operators.quarantine import accepted_platform
-from ledgerlens.schemas import GOLD_KEYS, GOLD_TABLES, gold_column_names
+from ledgerlens.schemas import GOLD_KEYS, gold_column_names
 
 LINEAGE = ("source_generation", "source_position")
 POSITION_SHIFT = 1 << 32  # packs (campaign position, month position) into one ordering value
@@ -54,16 +53,8 @@ def _finish(df: DataFrame, table: str, position=None) -> DataFrame:
     )
 
 
-def transform_table(objects: DataFrame, table: str, clock: TransformClock = TransformClock(),
-                    accepted: DataFrame | None = None) -> DataFrame:
-    """Gold rows of one table from every accepted snapshot generation in ``objects``.
-
-    ``accepted`` may pass an already filtered frame of accepted snapshots of
-    the table's platform (``quarantine.accepted_platform``).
-    """
-    platform = TABLE_PLATFORM[table]
-    acc = accepted if accepted is not None else accepted_platform(objects, platform,
-                                                                  keep_content=(platform == "merchant"))
+def transform_table(table: str, acc: DataFrame, clock: TransformClock = TransformClock()) -> DataFrame:
+    """Gold rows of one table from ``acc``, accepted snapshots of the table's platform with their ``doc``."""
     if table == "ads_monthly":
         rows = commerce.ads_efficiency(commerce.ads_monthly(acc))
         return _finish(rows, table, F.col("campaign_pos").cast("bigint") * POSITION_SHIFT + F.col("month_pos"))
@@ -76,9 +67,8 @@ def transform_table(objects: DataFrame, table: str, clock: TransformClock = Tran
     if table == "bcra_metrics":
         return _finish(bureau.bureau_metrics(acc), table)
     if table == "merchant_metrics":
-        docs = catalog.catalog_documents(acc)
-        checks = catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(docs)))
-        return _finish(catalog.catalog_metrics(docs, checks, clock.today), table)
+        checks = catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(acc)))
+        return _finish(catalog.catalog_metrics(acc, checks, clock.today), table)
     if table == "tiktok_video_metrics":
         return _finish(social.tiktok_videos(acc, clock.now), table, F.col("position"))
     if table == "tiktok_merchant_metrics":
@@ -86,30 +76,14 @@ def transform_table(objects: DataFrame, table: str, clock: TransformClock = Tran
     raise ValueError(f"unknown gold table {table!r}")
 
 
-def transform_all(objects: DataFrame, clock: TransformClock = TransformClock()) -> dict[str, DataFrame]:
-    """Gold rows of every table from every accepted snapshot generation."""
-    return {t: transform_table(objects, t, clock) for t in GOLD_TABLES}
-
-
-def newest_per_key(rows: DataFrame, table: str) -> DataFrame:
-    """Keep, per gold key (NULLs matching), the row of the greatest (generation, position)."""
+def newest_per_key(rows: DataFrame, table: str, order: tuple[str, ...] = LINEAGE) -> DataFrame:
+    """Keep, per gold key (NULLs matching), the row that is last by ``order``, as a rule by (generation, position)."""
     keys = list(GOLD_KEYS[table])
     values = [c for c in rows.columns if c not in keys]
-    best = F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in LINEAGE]))
+    best = F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in order]))
     return rows.groupBy(*keys).agg(best.alias("w")).select(*keys, "w.*")
 
 
-def replay(objects: DataFrame, table: str, clock: TransformClock = TransformClock(),
-           accepted: DataFrame | None = None) -> DataFrame:
-    """Gold state of one table after applying every accepted generation in order."""
-    return newest_per_key(transform_table(objects, table, clock, accepted), table)
-
-
-def gold_state(objects: DataFrame, clock: TransformClock = TransformClock()) -> dict[str, DataFrame]:
-    """The replayed gold state of all eight tables (with lineage columns)."""
-    return {t: replay(objects, t, clock) for t in GOLD_TABLES}
-
-
 def gold_counts(state: dict[str, DataFrame]) -> DataFrame:
     """Rows held per gold table, client and platform."""
     frames = [

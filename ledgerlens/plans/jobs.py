@@ -1,195 +1,153 @@
-"""Jobs that write: gold tables, the score table and the refresh cursor.
+"""Jobs that write: gold tables, the score table, the refresh cursor, extracts and reports.
 
-Each job takes ``(spark, folder)`` for its inputs and writes under a job
-folder inside ``spark.checkpoint.dir`` (the shared folder of the cluster);
-pass ``store_root`` to write elsewhere.  Every job is idempotent: running
-it again on the same input leaves the same tables.
+Each job takes ``(spark, folder)`` for its inputs and keeps its tables under ``spark.checkpoint.dir``, the shared folder
+of the cluster; pass ``store_root`` to keep them elsewhere and to let jobs share them.  Stored tables only grow: scores
+and cursor are the last row of each client, or client and platform.  Every job can be run again, and a rerun without
+news changes no table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.normalize import utc_literal
-from ledgerlens.plans.context import Inputs
-from ledgerlens.plans.gold import TABLE_PLATFORM, newest_per_key, transform_table
+from ledgerlens.operators import panel
+from ledgerlens.plans import reports
+from ledgerlens.plans.context import Inputs, client_scope, score_request_scope
+from ledgerlens.plans.gold import TABLE_PLATFORM, gold_counts
 from ledgerlens.plans.score import score_scope
-from ledgerlens.plans.store import LAYOUT, GoldStore, TableStore, merge_keyed, stored_gold_schema
-from ledgerlens.schemas import CURSOR_TABLE, GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, SCORE_TABLE
-from ledgerlens.session import input_tag, job_folder, materialize
+from ledgerlens.plans.store import GoldStore, StagedTable, append, partition_date, read_log, upsert_gold
+from ledgerlens.schemas import CURSOR_TABLE, GOLD_PARTITION, GOLD_TABLES, gold_column_names, gold_schema
+from ledgerlens.session import materialize
 from ledgerlens.sources import snapshots as snaps
 from ledgerlens.sources.requests import latest_refresh_per_client, parse_platform_argument
 
 UPSERT_SPLIT = dt.datetime(2025, 7, 1)
 CURSOR_NOW = dt.datetime(2026, 1, 8)
-
-
-def _store_root(spark: SparkSession, job: str, folder: str, store_root: str | None) -> str:
-    if store_root:
-        return store_root
-    return job_folder(spark, os.path.join(job, LAYOUT, input_tag(folder)))
+SCORES = "client_key string, score bigint, requested_at timestamp, request_id bigint, turn bigint"
+CURSOR_LOG = CURSOR_TABLE + ", turn bigint"
 
 
 # --- snapshots to gold ----------------------------------------------------------------------
 
 
-QUARANTINE = "quarantine"
-QUARANTINE_COLUMNS = ("object_id", "client_key", "platform", "generation", "reason")
-
-
-def live_accepted(inp: Inputs) -> DataFrame:
+def _live_accepted(inp: Inputs) -> DataFrame:
     """Live snapshots (client, platform) that their transform accepts."""
     live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
-    return live.join(inp.verdicts.where("accepted").select("object_id"), "object_id", "left_semi")
+    return live.join(inp.gold.snapshots.where("accepted").select("object_id"), "object_id", "left_semi")
 
 
 def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Transform every live accepted snapshot, upsert the eight gold tables, report rows per snapshot.
+    """Bring the eight gold tables up to date and report the rows that each live accepted snapshot gives them.
 
-    ``rows_written`` is the number of gold rows the snapshot's transform
-    yields (TikTok: its videos plus one rollup row).  Rejected snapshots
-    give no row and do not stop the others; they are kept with their reason
-    in the table ``quarantine``.
+    Rejected snapshots give no row and do not stop the others; ``GoldStore.snapshots`` keeps them with their reason.
     """
-    inp = Inputs(spark, folder)
-    live = materialize(live_accepted(inp), inp.work_folder, "live_accepted")
-    ids = live.select("object_id")
-    store = GoldStore(spark, _store_root(spark, "transform_snapshots", folder, store_root))
-    store.write(QUARANTINE, inp.verdicts.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS))
-    counts = []
-    for table in GOLD_TABLES:
-        acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
-        rows = materialize(transform_table(inp.objects, table, inp.clock, acc), inp.work_folder, f"rows_{table}")
-        store.upsert_gold(table, rows, newest_wins=False)
-        counts.append(rows.groupBy("object_id").agg(F.count(F.lit(1)).alias("n")))
-    total = counts[0]
-    for c in counts[1:]:
-        total = total.unionByName(c)
-    per = total.groupBy("object_id").agg(F.sum("n").alias("rows_written"))
-    return live.join(per, "object_id", "left").select(
-        "client_key", "platform", "object_id", "generation",
-        F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-    )
+    inp = Inputs(spark, folder, store_root=store_root)
+    ids = reduce(DataFrame.unionAll, [inp.gold.rows(t).select("object_id") for t in GOLD_TABLES])
+    written = ids.groupBy("object_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    return _live_accepted(inp).join(written, "object_id", "left").select(
+        "client_key", "platform", "object_id", "generation", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
 
 
-APPLIED = "_applied_objects"
-APPLIED_SCHEMA = "object_id bigint"
+def replay_snapshot_history(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Bring gold up to date with every accepted generation, the newest winning; rows per table, client and platform."""
+    return gold_counts(Inputs(spark, folder, store_root=store_root).gold)
 
 
-def replay_into(inp: Inputs, store: GoldStore) -> None:
-    """Apply every accepted generation not yet applied to the gold store, newest generation winning.
+def gold_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the eight gold tables, typed and partitioned as declared, to a new folder; report rows and partitions.
 
-    The ids of applied objects are kept in a table written after all gold
-    tables are upserted, so a rerun repeats nothing, and a generation that
-    arrives late is still applied.
+    ``target`` must not exist yet. A table without rows is written empty.
     """
-    applied = store.read(APPLIED, APPLIED_SCHEMA)
-    verdicts = inp.verdicts.select("object_id", "client_key", "platform", "generation", "accepted")
-    pending = verdicts.join(applied, "object_id", "left_anti")
-    pending = materialize(pending, inp.work_folder, "pending")
-    ids = pending.where("accepted").select("object_id")
+    inp, reports_ = Inputs(spark, folder), []
+    target = target or os.path.join(inp.work_folder, "gold")
     for table in GOLD_TABLES:
-        acc = inp.accepted(TABLE_PLATFORM[table]).join(ids, "object_id", "left_semi")
-        store.upsert_gold(table, transform_table(inp.objects, table, inp.clock, acc), newest_wins=True)
-    merged = materialize(applied.unionAll(pending.select("object_id")), inp.work_folder, "applied")
-    store.write(APPLIED, merged)
+        column, path = GOLD_PARTITION[table], os.path.join(target, table)
+        rows = inp.gold[table].select(*gold_column_names(table)).withColumn(column, partition_date(table))
+        append(rows, path, column, cluster=("client_key", "platform"))
+        stored = read_log(spark, path, rows.schema)
+        partitions = F.count_distinct(column) + F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))
+        reports_.append(stored.agg(F.count(F.lit(1)).alias("rows"), partitions.alias("partitions")).select(F.lit(table).alias("gold_table"), "rows", "partitions"))
+    return reduce(DataFrame.unionAll, reports_)
 
 
-def replay_snapshot_history(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Rebuild gold from every accepted generation in generation order; rows per table, client and platform."""
-    inp = Inputs(spark, folder)
-    store = GoldStore(spark, _store_root(spark, "replay_snapshot_history", folder, store_root))
-    replay_into(inp, store)
-    frames = [
-        store.read_gold(t).groupBy("client_key", "platform").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(t).alias("gold_table"), "client_key", "platform", "rows")
-        for t in GOLD_TABLES
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def gold_write(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Write the replayed gold state as the eight typed, partitioned tables; report rows and partitions."""
-    inp = Inputs(spark, folder)
-    store = GoldStore(spark, _store_root(spark, "gold_write", folder, store_root))
-    frames = []
-    for t in GOLD_TABLES:
-        store.write_gold(t, inp.gold[t])
-        part = GOLD_PARTITION[t]
-        stored = store.read(t, stored_gold_schema(t))
-        frames.append(stored.agg(F.count(F.lit(1)).alias("rows"),
-                                 (F.count_distinct(part) + F.max(F.col(part).isNull().cast("int")))
-                                 .alias("partitions"))
-                      .select(F.lit(t).alias("gold_table"), "rows",
-                              F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _split_replay(inp: Inputs, table: str, store: GoldStore) -> tuple[DataFrame, DataFrame]:
-    """(rows before the split date, rows on or after it) of one gold table, each as gold rows."""
-    acc = inp.accepted(TABLE_PLATFORM[table])
-    before = acc.where(F.col("uploaded_at") < utc_literal(UPSERT_SPLIT))
-    after = acc.where(F.col("uploaded_at") >= utc_literal(UPSERT_SPLIT))
-    return (transform_table(inp.objects, table, inp.clock, before),
-            transform_table(inp.objects, table, inp.clock, after))
-
-
-def keyed_upsert(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+def _split_upsert(inp: Inputs, table: str) -> tuple[StagedTable, tuple[int, int]]:
+    """A gold table of the snapshots before the split date, with the rows of the later ones merged in."""
+    uploads = inp.gold.snapshots.where(F.col("platform") == TABLE_PLATFORM[table]).select("object_id", "uploaded_at")
+    rows = inp.gold.rows(table).join(uploads, "object_id")
+    early = F.col("uploaded_at") < utc_literal(UPSERT_SPLIT)
+    return upsert_gold(table, rows.where(early).drop("uploaded_at"), rows.where(~early).drop("uploaded_at"), inp.work_folder)
+
+
+def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge newer store sales into the older gold table on its key and return the merged table."""
-    inp = Inputs(spark, folder)
-    store = GoldStore(spark, _store_root(spark, "keyed_upsert", folder, store_root))
-    table = "tn_sales_monthly"
-    old, new = _split_replay(inp, table, store)
-    store.write_gold(table, newest_per_key(old, table))
-    store.upsert_gold(table, new, newest_wins=False)
-    return store.declared(table)
+    staged, _ = _split_upsert(Inputs(spark, folder), "tn_sales_monthly")
+    return staged.read().select(*gold_column_names("tn_sales_monthly"))
 
 
-def gold_upserts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+def gold_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed merge of newer transform rows into every older gold table; inserted, updated and total rows."""
-    inp = Inputs(spark, folder)
-    store = GoldStore(spark, _store_root(spark, "gold_upserts", folder, store_root))
-    rows = []
+    inp, rows = Inputs(spark, folder), []
     for table in GOLD_TABLES:
-        old, new = _split_replay(inp, table, store)
-        store.write_gold(table, newest_per_key(old, table))
-        c = store.upsert_gold(table, new, newest_wins=False, count=True)
-        rows.append((table, c.inserted, c.updated, store.read_gold(table).count()))
+        staged, (inserted, updated) = _split_upsert(inp, table)
+        rows.append((table, inserted, updated, staged.read().count()))
     return spark.createDataFrame(rows, "gold_table string, inserted bigint, updated bigint, total bigint")
 
 
+def gold_extract(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the gold rows that each refresh request may read, and report them per request and table.
+
+    A request reads its client's rows on its platforms, from the first month of its lookback on. Requests that agree in
+    all three share one extract. ``target`` (a new folder) gets one table for each gold table, with ``extract`` and all
+    columns of the rows.
+    """
+    inp = Inputs(spark, folder)
+    target = target or os.path.join(inp.work_folder, "extracts")
+    asked = inp.requests.where(F.col("entry") == "refresh").dropDuplicates(["request_id"]).select(
+        "request_id", "client_key", F.sort_array(F.array_distinct(parse_platform_argument(F.col("platforms")))).alias("asked"),
+        panel.lookback_bound(F.to_date("requested_at"), F.coalesce("months_back", F.lit(inp.cfg.months_back))).alias("bound"))
+    asked = materialize(asked.withColumn("extract", F.md5(F.to_json(F.struct("client_key", "asked", "bound")))), inp.work_folder, "asked")
+    wanted = asked.select("extract", "client_key", "asked", "bound").distinct()
+    least = wanted.agg(F.min("bound")).first()[0]
+    found = []
+    for table in GOLD_TABLES:
+        # Whole months and clients are left out before the newest row of each key is looked for.
+        rows = inp.gold.newest(table, (F.col("part") >= F.lit(least)), wanted.select("client_key"))
+        rows = rows.withColumn("date", partition_date(table)).join(wanted, "client_key").where(
+            (F.col("date") >= F.col("bound")) & (F.col("asked").isNull() | F.array_contains("asked", F.col("platform"))))
+        rows = materialize(rows.select("extract", "date", *gold_column_names(table)), target, table)
+        found.append(rows.groupBy("extract").agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+                     .withColumn("gold_table", F.lit(table)))
+    return asked.join(reduce(DataFrame.unionByName, found), "extract").select("request_id", "client_key", "gold_table", "rows", "first_date", "last_date")
+
+
 # --- scores and cursor ----------------------------------------------------------------------
 
 
-def replace_scores(store: TableStore, scores: DataFrame) -> DataFrame:
-    """Delete-and-insert per client in the score table: one row per client, the latest non-NULL score.
+def stored_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The score table: each client's last stored score, with the request it answers."""
+    last = F.max_by(F.struct("score", "requested_at", "request_id"), "turn")
+    return read_log(spark, os.path.join(root, "scores"), SCORES).groupBy("client_key").agg(last.alias("s")).select("client_key", "s.*")
 
-    ``scores`` has client_key, requested_at, request_id and score.
-    """
+
+def replace_scores(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
+    """Let the latest non-NULL of ``scores`` replace each client's stored score; return the score table."""
     latest = scores.where(F.col("score").isNotNull()).groupBy("client_key").agg(
-        F.max_by("score", F.struct("requested_at", "request_id")).alias("score")
-    )
-    current = store.read("scores", SCORE_TABLE)
-    kept = current.join(latest.select("client_key"), "client_key", "left_anti")
-    merged = materialize(kept.unionByName(latest), os.path.join(store.root, "_work", uuid.uuid4().hex), "scores")
-    store.write("scores", merged)
-    return store.read("scores", SCORE_TABLE)
+        F.max_by(F.struct("score", "requested_at", "request_id"), F.struct("requested_at", "request_id")).alias("s"))
+    known, path = stored_scores(spark, root), os.path.join(root, "scores")
+    new = latest.select("client_key", "s.*").join(known, known.columns, "left_anti")
+    if not new.isEmpty():
+        turn = read_log(spark, path, SCORES).agg(F.coalesce(F.max("turn"), F.lit(0)) + 1).first()[0]
+        append(new.withColumn("turn", F.lit(turn).cast("bigint")), path)
+    return stored_scores(spark, root).select("client_key", "score")
 
 
 def _request_scores(inp: Inputs) -> DataFrame:
-    from ledgerlens.plans.context import score_request_scope
-
     scope = score_request_scope(inp.requests, inp.cfg)
     scored = score_scope(inp, scope).select("scope_id", "score", "error")
     return materialize(
@@ -200,129 +158,123 @@ def _request_scores(inp: Inputs) -> DataFrame:
 
 def score_clients(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Score every score request and replace each client's stored score; failures are reported, not raised."""
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, store_root=store_root)
     scores = _request_scores(inp)
-    replace_scores(TableStore(spark, _store_root(spark, "score_clients", folder, store_root)), scores)
+    replace_scores(spark, inp.job_root("score_clients"), scores)
     return scores.select("request_id", "client_key", "score", "error")
 
 
 def score_replace(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """The score table after all score requests: one row per client, replaced by its latest scored request."""
+    inp = Inputs(spark, folder, store_root=store_root)
+    return replace_scores(spark, inp.job_root("score_replace"), _request_scores(inp))
+
+
+def score_breakdown(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write, per score request, the base, social parts, overlays, flags, final score and error as a new table."""
     inp = Inputs(spark, folder)
-    store = TableStore(spark, _store_root(spark, "score_replace", folder, store_root))
-    return replace_scores(store, _request_scores(inp))
+    return materialize(reports.breakdown(inp), target or inp.work_folder, "score_breakdown")
+
+
+def current_cursor(inp: Inputs, root: str) -> tuple[DataFrame, int]:
+    """The cursor table with all moves stored under ``root``, and the number of the last one."""
+    moves = read_log(inp.spark, os.path.join(root, "cursor"), CURSOR_LOG)
+    pair = ["client_key", "platform"]
+    last = moves.groupBy(*pair).agg(F.max_by(F.struct("last_generation", "last_updated"), "turn").alias("c")).select(*pair, "c.*")
+    kept = inp.cursor.join(last, pair, "left_anti").select(*pair, "last_generation", "last_updated")
+    return kept.unionByName(last), moves.agg(F.coalesce(F.max("turn"), F.lit(0))).first()[0]
 
 
-def advance_cursor(cursor: DataFrame, advanced: DataFrame, now: dt.datetime) -> DataFrame:
-    """The cursor with every ``advanced`` (client, platform, generation) replacing all rows of its pair."""
-    new = advanced.select("client_key", "platform", F.col("generation").cast("string").alias("last_generation"),
-                          utc_literal(now).alias("last_updated"))
-    kept = cursor.join(new.select("client_key", "platform"), ["client_key", "platform"], "left_anti")
-    return kept.select("client_key", "platform", "last_generation", "last_updated").unionByName(new)
+def _advance(root: str, processed: DataFrame, now: dt.datetime, turn: int) -> None:
+    """Move the cursor of every processed snapshot's client and platform to its generation."""
+    append(processed.select("client_key", "platform", F.col("generation").cast("string").alias("last_generation"),
+                            utc_literal(now).alias("last_updated"), F.lit(turn).cast("bigint").alias("turn")), os.path.join(root, "cursor"))
 
 
 def cursor_advance(spark: SparkSession, folder: str, store_root: str | None = None,
                    now: dt.datetime = CURSOR_NOW) -> DataFrame:
-    """Advance the cursor for every changed, accepted live snapshot and write the cursor table."""
-    inp = Inputs(spark, folder)
-    live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
-    changed = snaps.changed_snapshots(live, inp.cursor)
-    advanced = changed.join(inp.verdicts.where("accepted").select("object_id"), "object_id", "left_semi")
-    store = TableStore(spark, _store_root(spark, "cursor_advance", folder, store_root))
-    nxt = materialize(advance_cursor(inp.cursor, advanced, now), inp.work_folder, "cursor_next")
-    store.write("cursor", nxt)
-    return store.read("cursor", CURSOR_TABLE)
+    """Take in every changed, accepted live snapshot, then move its cursor; return the cursor table.
+
+    Gold is written first, then the default score of each client concerned, and the cursor last.
+    """
+    inp = Inputs(spark, folder, store_root=store_root)
+    root = inp.job_root("cursor_advance")
+    cursor, turn = current_cursor(inp, root)
+    changed = materialize(snaps.changed_snapshots(_live_accepted(inp), cursor), inp.work_folder, "changed")
+    if not changed.isEmpty():
+        scope = client_scope(changed.select("client_key").distinct(), inp.cfg)
+        scored = score_scope(inp, scope).select("client_key", "score", utc_literal(now).alias("requested_at"), F.lit(0).cast("bigint").alias("request_id"))
+        replace_scores(spark, root, scored)
+        _advance(root, changed, now, turn + 1)
+    return current_cursor(inp, root)[0]
 
 
 # --- incremental refresh --------------------------------------------------------------------
 
 
-def _cursor_bounds(cursor: DataFrame) -> DataFrame:
-    """Greatest numeric cursor generation per client and platform."""
-    return cursor.groupBy("client_key", "platform").agg(
-        F.max(F.trim("last_generation").try_cast("bigint")).alias("bound")
-    ).where(F.col("bound").isNotNull())
+class _Refresh(Inputs):
+    """The inputs of some clients, with gold as the refresh has built it from the snapshots in ``applied``.
+
+    A later turn wins over an earlier one, whatever the generations.
+    """
+
+    def __init__(self, inp: Inputs, clients: DataFrame, applied: DataFrame):
+        super().__init__(inp.spark, inp.folder, inp.clock, inp.cfg, inp.store_root)
+        self.ga_daily = inp.ga_daily.join(clients, "client_key", "left_semi")
+        self.gold = _RefreshGold(inp.gold, clients, applied)
+
+
+class _RefreshGold(GoldStore):
+    def __init__(self, store: GoldStore, clients: DataFrame, applied: DataFrame):
+        super().__init__(store.spark, store.root, store.clock)
+        self.clients, self.applied = clients, applied
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.newest(table, clients=self.clients, turns=self.applied)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
-                        now: dt.datetime = CURSOR_NOW, resume: bool = True,
-                        use_overlays: bool = False) -> DataFrame:
-    """For each client asking a refresh: transform changed live snapshots, upsert gold, rescore, advance cursor.
-
-    Gold before the run is the replay of accepted generations up to each
-    pair's cursor.  The score uses the request's lookback and averaging; it
-    is 0 when nothing was processed and NULL when scoring fails.  The
-    cursor moves last, and only for accepted snapshots, so a stopped run
-    repeats nothing already advanced.  A later run starts from the cursor
-    that the job wrote last time in ``store_root``; without ``resume`` it
-    starts from the input cursor table again.  ``use_overlays`` blends the catalog and bureau overlays
-    into the score, as ``score_with_overlays`` does; by default a refresh
-    scores without them.
+                        now: dt.datetime = CURSOR_NOW, use_overlays: bool = False) -> DataFrame:
+    """For each client asking a refresh: take in changed live snapshots, rescore, and move the cursor last.
+
+    Before the first run, a client's gold rests on the accepted generations up to its cursor in the input table. Each
+    run adds the live snapshots that it processes, and scores only the clients concerned, with the request's lookback
+    and averaging. The score is 0 when nothing was processed and NULL when scoring fails. A run without news writes
+    nothing; one that stopped is repeated from the cursor. ``use_overlays`` blends the catalog and bureau overlays into
+    the score, as ``score_with_overlays`` does; by default a refresh scores without them.
     """
-    from ledgerlens.plans.context import client_scope
-
-    inp = Inputs(spark, folder)
-    store = GoldStore(spark, _store_root(spark, "incremental_refresh", folder, store_root))
-    if resume and store.exists("cursor"):
-        inp.__dict__["cursor"] = store.read("cursor", CURSOR_TABLE)
+    inp = Inputs(spark, folder, store_root=store_root)
+    root = inp.job_root("incremental_refresh")
+    applied_path = os.path.join(root, "applied_snapshots")
+    cursor, turn = current_cursor(inp, root)
     reqs = latest_refresh_per_client(inp.requests).select(
-        "client_key", "requested_at", "months_back", "aggregate_last_n",
+        "client_key", "requested_at", "request_id", "months_back", "aggregate_last_n",
         parse_platform_argument(F.col("platforms")).alias("asked"),
     )
-    live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
-    changed = snaps.changed_snapshots(live, inp.cursor)
-    ok = inp.verdicts.where("accepted").select("object_id")
-    candidates = changed.join(ok, "object_id", "left_semi").join(reqs, "client_key")
-    todo = candidates.where(F.col("asked").isNull() | F.array_contains("asked", F.col("platform")))
+    todo = snaps.changed_snapshots(_live_accepted(inp), cursor).join(reqs, "client_key").where(
+        F.col("asked").isNull() | F.array_contains("asked", F.col("platform")))
     todo = materialize(todo.select("client_key", "platform", "object_id", "generation"), inp.work_folder, "todo")
+    idle = F.array().cast("array<string>")
+    if todo.isEmpty():
+        return reqs.select("client_key", idle.alias("processed"), F.lit(0).cast("bigint").alias("score"))
+
+    if turn == 0:
+        bounds = inp.cursor.groupBy("client_key", "platform").agg(F.max(F.trim("last_generation").try_cast("bigint")).alias("bound"))
+        before = inp.gold.snapshots.where("accepted").join(bounds, ["client_key", "platform"]).where(F.col("generation") <= F.col("bound"))
+        append(before.select("object_id", F.lit(0).cast("bigint").alias("turn")), applied_path)
+    append(todo.select("object_id", F.lit(turn + 1).cast("bigint").alias("turn")), applied_path)
+    applied = read_log(spark, applied_path, "object_id bigint, turn bigint").groupBy("object_id").agg(F.max("turn").alias("turn"))
 
-    # Gold before the run: accepted generations up to each pair's cursor.
-    bounds = _cursor_bounds(inp.cursor)
-    gold = {}
-    for table in GOLD_TABLES:
-        acc = inp.accepted(TABLE_PLATFORM[table])
-        before = acc.join(bounds, ["client_key", "platform"]).where(F.col("generation") <= F.col("bound"))
-        processed = acc.join(todo.select("object_id"), "object_id", "left_semi")
-        old = newest_per_key(transform_table(inp.objects, table, inp.clock, before), table)
-        new = newest_per_key(transform_table(inp.objects, table, inp.clock, processed), table)
-        store.write_gold(table, merge_keyed(old, new, GOLD_KEYS[table]))
-        gold[table] = store.read_gold(table)
-    inp.__dict__["gold"] = gold
-
-    # Rescore clients with anything processed, with the request's parameters.
     processed = todo.groupBy("client_key").agg(F.sort_array(F.collect_set("platform")).alias("processed"))
-    scope = client_scope(processed.select("client_key"), inp.cfg).drop("bound", "aggregate_last_n", "as_of")
-    from ledgerlens.operators.panel import lookback_bound
-
-    scope = scope.join(reqs, "client_key").select(
-        *[c for c in scope.columns],
-        lookback_bound(F.to_date("requested_at"), F.coalesce("months_back", F.lit(inp.cfg.months_back)))
-        .alias("bound"),
-        F.coalesce("aggregate_last_n", F.lit(inp.cfg.aggregate_last_n)).alias("aggregate_last_n"),
-    )
-    scored = score_scope(inp, scope, overlays=use_overlays).select("client_key", "score")
-    result = (
-        reqs.select("client_key").join(processed, "client_key", "left").join(scored, "client_key", "left")
-        .select(
-            "client_key",
-            F.coalesce("processed", F.array().cast("array<string>")).alias("processed"),
-            F.when(F.col("processed").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("score")).alias("score"),
-        )
-    )
-    result = materialize(result, inp.work_folder, "refresh_result")
-    replace_scores(store, result.join(reqs.select("client_key", "requested_at"), "client_key")
-                   .withColumn("request_id", F.lit(0).cast("bigint")).where(F.size("processed") > 0))
-    # The cursor moves last.
-    nxt = materialize(advance_cursor(inp.cursor, todo, now), inp.work_folder, "cursor_next")
-    store.write("cursor", nxt)
-    return result
-
-
-def score_breakdown(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Write, per score request, the base, social parts, overlays, flags, final score and error as a table."""
-    from ledgerlens.plans import reports
-
-    store = TableStore(spark, _store_root(spark, "score_breakdown", folder, store_root))
-    breakdown = reports.score_breakdown(spark, folder)
-    store.write("score_breakdown", breakdown)
-    return store.read("score_breakdown", breakdown.schema)
+    months_back = F.coalesce("months_back", F.lit(inp.cfg.months_back))
+    scope = client_scope(processed.select("client_key"), inp.cfg).drop("bound", "aggregate_last_n", "as_of").join(reqs, "client_key").select(
+        "scope_id", "client_key", "ga_fallback_aov", "rrss_policy", "blend_policy", "followers_override", "engagement_override",
+        panel.lookback_bound(F.to_date("requested_at"), months_back).alias("bound"),
+        F.coalesce("aggregate_last_n", F.lit(inp.cfg.aggregate_last_n)).alias("aggregate_last_n"))
+    scored = score_scope(_Refresh(inp, processed.select("client_key"), applied), scope, overlays=use_overlays).select("client_key", "score")
+    scored = materialize(processed.join(scored, "client_key", "left"), inp.work_folder, "scored")
+    replace_scores(spark, root, scored.join(reqs.select("client_key", "requested_at", "request_id"), "client_key"))
+    _advance(root, todo, now, turn + 1)
+    return reqs.select("client_key").join(scored, "client_key", "left").select(
+        "client_key", F.coalesce("processed", idle).alias("processed"),
+        F.when(F.col("processed").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("score")).alias("score"))

@@ -111,8 +111,8 @@ def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:
 # --- platform transforms --------------------------------------------------------------------
 
 
-def _accepted(spark, folder, platform, keep_content=False) -> DataFrame:
-    return accepted_platform(Inputs(spark, folder).objects, platform, keep_content)
+def _accepted(spark, folder, platform) -> DataFrame:
+    return accepted_platform(Inputs(spark, folder).objects, platform)
 
 
 def ads_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def bureau_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catalog_docs(spark, folder) -> DataFrame:
-    return catalog.catalog_documents(_accepted(spark, folder, "merchant", keep_content=True))
+    return _accepted(spark, folder, "merchant")
 
 
 def catalog_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,10 +258,8 @@ def replay_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_scan(spark: SparkSession, folder: str, months_back: int = 24) -> DataFrame:
     """Gold store sales of every client from the first month of the lookback window onward."""
-    gold = Inputs(spark, folder).gold["tn_sales_monthly"]
-    return gold.where(F.col("month") >= panel.default_bound(months_back=months_back)).select(
-        *gold_column_names("tn_sales_monthly")
-    )
+    recent = F.col("part") >= panel.default_bound(months_back=months_back)
+    return Inputs(spark, folder).gold.newest("tn_sales_monthly", recent).select(*gold_column_names("tn_sales_monthly"))
 
 
 # --- panel ----------------------------------------------------------------------------------
@@ -312,7 +310,8 @@ def monthly_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_source_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Per client, whether analytics come from the daily table or from gold."""
-    return Inputs(spark, folder).facts.ga_source
+    inp = Inputs(spark, folder)
+    return panel.ga_source(inp.ga_daily, inp.gold.clients())
 
 
 def _default_scored(inp: Inputs) -> DataFrame:
@@ -340,12 +339,12 @@ def cac_subscore(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_instagram(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's newest gold Instagram followers and engagement."""
-    return Inputs(spark, folder).latest_ig
+    return Inputs(spark, folder).latest_ig.drop("object_id")
 
 
 def latest_tiktok(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's newest gold TikTok rollup."""
-    return Inputs(spark, folder).latest_tt
+    return Inputs(spark, folder).latest_tt.drop("object_id")
 
 
 def tiktok_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,10 +479,10 @@ def score_trend(spark: SparkSession, folder: str, drop: int = 100) -> DataFrame:
     ).withColumn("sudden_drop", F.coalesce(F.col("change") <= -drop, F.lit(False)))
 
 
-def score_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def breakdown(inp: Inputs) -> DataFrame:
     """Per score request: base, social parts, overlays, flags, final score and error."""
-    return _scored_requests(Inputs(spark, folder), True).select(
-        "request_id", "client_key", "base01", "ig01", "tt01", "social01", "merchant01", "bcra01", "flags",
+    return _scored_requests(inp, True).select(
+        "request_id", "client_key", "base01", F.col("ig").alias("ig01"), "tt01", "social01", "merchant01", "bcra01", "flags",
         "final01", "score", "error",
     )
 
@@ -573,3 +572,16 @@ def request_platforms(spark: SparkSession, folder: str) -> DataFrame:
     r = Inputs(spark, folder).requests.where(F.col("entry") == "refresh").dropDuplicates(["request_id"])
     return r.select("request_id", "client_key", parse_platform_argument(F.col("platforms")).alias("platforms"))
 
+
+# --- histories ------------------------------------------------------------------------------
+
+
+def sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly store sales from distinct orders, beside what gold holds after late orders replaced whole months."""
+    gold = Inputs(spark, folder).gold
+    return commerce.restated_sales(commerce.store_orders(gold.accepted("tn")), gold["tn_sales_monthly"])
+
+
+def new_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month in which a lender of a client turned bad, over all registry snapshots."""
+    return bureau.new_arrears(bureau.lender_history(Inputs(spark, folder).gold.accepted("bcra")))

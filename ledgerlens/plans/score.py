@@ -16,17 +16,17 @@ from ledgerlens.operators import bureau, catalog, panel, scoring
 from ledgerlens.plans.context import Inputs
 from ledgerlens.sources.snapshots import resolve_live, snapshot_paths
 
-SCORE_COLUMNS = ("base01", "ig01", "tt01", "social01", "merchant01", "bcra01", "final01")
+SCORE_COLUMNS = ("base01", "ig", "ig01", "tt01", "social01", "merchant01", "bcra01", "final01")
 
 
 def live_overlays(inp: Inputs) -> DataFrame:
     """Per client: catalog overlay and bureau score of its live snapshots (absent when missing or rejected)."""
     live = resolve_live(snapshot_paths(inp.objects, ("merchant", "bcra"))).select("object_id")
-    merchant = inp.accepted("merchant").join(live, "object_id", "left_semi")
-    mc = catalog.catalog_overlay(catalog.catalog_documents(merchant)).select(
+    merchant = inp.gold.accepted("merchant").join(live, "object_id", "left_semi")
+    mc = catalog.catalog_overlay(merchant).select(
         "client_key", "merchant01", F.col("flags").alias("mc_flags")
     )
-    bcra = inp.accepted("bcra").join(live, "object_id", "left_semi")
+    bcra = inp.gold.accepted("bcra").join(live, "object_id", "left_semi")
     bs = bureau.bureau_score(bureau.bureau_features(bcra)).select(
         "client_key", "bcra01", F.col("flags").alias("bcra_flags")
     )
@@ -54,7 +54,7 @@ def score_scope(inp: Inputs, scope: DataFrame, overlays: bool = False) -> DataFr
     has_panel = parts["panel"].select("scope_id").distinct().withColumn("has_panel", F.lit(True))
     j = (
         scope.select("scope_id", "client_key")
-        .join(parts["social"].select("scope_id", "ig01", "tt01", "social01", "ig_error"), "scope_id", "left")
+        .join(parts["social"].select("scope_id", "ig", "ig01", "tt01", "social01", "ig_error"), "scope_id", "left")
         .join(parts["base"].select("scope_id", "base01"), "scope_id", "left")
         .join(has_panel, "scope_id", "left")
     )

@@ -1,231 +1,198 @@
-"""Parquet-backed tables: gold tables, the score table and the refresh cursor.
-
-Tables are append-only.  Every write adds files under
-``<table>/<partition>=<value>/version=<id>/`` (or ``<table>/version=<id>/``
-when the table is not partitioned) and then records ``<id>`` in the table's
-``_commits`` folder, marked *full* when it replaces the whole table or
-*part* when it replaces only the partitions it contains.  A reader takes,
-for each partition, the newest committed version not older than the last
-full one.  Nothing is overwritten or removed: a job that dies before its
-commit leaves files no reader looks at, and a rerun writes a new version.
-
-Parquet has no MERGE, so a keyed upsert reads the current rows of the
-partitions the source touches, merges them with the source in Spark (source
-wins, or the newest generation wins) and writes back only those partitions
-as a new *part* version.  This is safe for a single writer per table; a
-table format with MERGE would do the same with file-level commits.
+"""Stored gold: the rows that each snapshot yields, kept for good, and the tables read from them.
+
+``GoldStore`` keeps three plain Parquet tables that only ever grow:
+
+* ``parsed``: every snapshot generation with its verdict and typed payload, so that no body is read twice;
+* ``rows/<table>``: the gold rows of every accepted snapshot, with the snapshot they come from;
+* ``applied``: which batches of parsed snapshots have their rows in all gold tables, written last.
+
+A gold table is the newest row of each key. Nothing is overwritten, so late generations, repeated runs and runs that
+stopped halfway all lead to the same tables, the state at an earlier instant can still be read, and every gold row can
+be traced to its snapshot. Rows are partitioned by month, and keys hold the date a table is partitioned by, so a filter
+on months reads only those.
+
+``StagedTable`` is for a table that a job builds and changes within one run: an upsert rewrites only the partitions its
+source touches.
 """
 
 from __future__ import annotations
 
 import os
-import time
 import uuid
-from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.plans.gold import LINEAGE, newest_per_key
-from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, gold_column_names, gold_schema
-
-COMMITS = "_commits"
-VERSION = "version"
-# Name of this storage layout; default job folders include it so that folders
-# written under another layout are never read as this one.
-LAYOUT = "layout-2"
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def _fs(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-@dataclass
-class UpsertCounts:
-    inserted: int
-    updated: int
-
-
-class TableStore:
-    """A folder of append-only, partition-versioned Parquet tables."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def table_dir(self, table: str) -> str:
-        return os.path.join(self.root, table)
-
-    def _commits(self, table: str) -> list[tuple[str, str]]:
-        """Committed (version, kind) pairs, oldest first."""
-        p, fs = _fs(self.spark, os.path.join(self.table_dir(table), COMMITS))
-        if not fs.exists(p):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(tuple(n.split(".", 1)) for n in names if n.endswith((".full", ".part")))
-
-    def _commit(self, table: str, version: str, kind: str) -> None:
-        p, fs = _fs(self.spark, os.path.join(self.table_dir(table), COMMITS, f"{version}.{kind}"))
-        fs.create(p, False).close()
-
-    def version_paths(self, table: str) -> list[str] | None:
-        """Folders holding the current rows (one per partition), or None when the table was never written."""
-        commits = self._commits(table)
-        if not commits:
-            return None
-        base = max(v for v, kind in commits if kind == "full")
-        live = {v for v, _ in commits if v >= base}
-        pattern, fs = _fs(self.spark, os.path.join(self.table_dir(table), f"*{VERSION}=*"))
-        found = list(fs.globStatus(pattern) or [])
-        pattern, fs = _fs(self.spark, os.path.join(self.table_dir(table), "*", f"{VERSION}=*"))
-        found += list(fs.globStatus(pattern) or [])
-        best: dict[str, str] = {}
-        for st in found:
-            path = st.getPath()
-            version = path.getName().split("=", 1)[1]
-            if version not in live:
-                continue
-            parent = path.getParent().toString()
-            if parent not in best or version > best[parent].rsplit("=", 1)[1]:
-                best[parent] = path.toString()
-        return sorted(best.values())
-
-    def exists(self, table: str) -> bool:
-        return bool(self._commits(table))
-
-    def read(self, table: str, schema) -> DataFrame:
-        """The current rows of the table, typed by ``schema``; empty when it was never written."""
-        schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-        paths = self.version_paths(table)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.table_dir(table)).parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    def _append(self, table: str, df: DataFrame, partition: str | None, cluster: tuple[str, ...],
-                kind: str) -> None:
-        version = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-        out = df.withColumn(VERSION, F.lit(version))
-        out = out.hint("rebalance", partition) if partition else out
-        out = out.sortWithinPartitions(*cluster) if cluster else out
-        cols = [partition, VERSION] if partition else [VERSION]
-        out.write.mode("append").partitionBy(*cols).parquet(self.table_dir(table))
-        self._commit(table, version, kind)
-
-    def write(self, table: str, df: DataFrame, partition: str | None = None,
-              cluster: tuple[str, ...] = ()) -> None:
-        """Replace the whole table with ``df`` as a new full version.
-
-        A ``rebalance`` on the partition column lets adaptive execution size
-        the write tasks: small partitions are coalesced and a partition value
-        holding a large share of the rows is split, so each partition gets a
-        few well-sized files instead of one per task.
-        """
-        self._append(table, df, partition, cluster, "full")
-
-    def upsert(self, table: str, source: DataFrame, keys: tuple[str, ...], partition: str,
-               schema, newest_wins: bool = False, order: tuple[str, ...] = LINEAGE,
-               cluster: tuple[str, ...] = (), count: bool = False) -> UpsertCounts | None:
-        """Keyed merge of ``source`` into ``table``: matching keys replaced, others inserted, none deleted.
-
-        Keys match null-safely.  With ``newest_wins`` a source row replaces
-        a target row only when its ``order`` columns are not older, so late
-        or repeated batches never undo newer data.  Only the partitions the
-        source touches are written.  With ``count`` the numbers of inserted
-        and updated keys are returned (two more jobs).
-        """
-        if not self.exists(table):
-            rows = _newest(source, keys, order) if newest_wins else source
-            self.write(table, rows, partition, cluster)
-            return UpsertCounts(self.read(table, schema).select(*keys).distinct().count(), 0) if count else None
-        target = self.read(table, schema)
-        touched = source.select(partition).distinct()
-        scope = target.join(touched, _null_safe(target, touched, [partition]), "left_semi")
-        src_keys = source.select(*keys).distinct()
-        counts = None
-        if count:
-            match = _null_safe(src_keys, scope, keys)
-            counts = UpsertCounts(src_keys.join(scope, match, "left_anti").count(),
-                                  src_keys.join(scope, match, "left_semi").count())
-        if newest_wins:
-            merged = _newest(scope.unionByName(source), keys, order)
-        else:
-            merged = merge_keyed(scope, source, keys)
-        self._append(table, merged.select(*target.columns), partition, cluster, "part")
-        return counts
-
-
-def merge_keyed(target: DataFrame, source: DataFrame, keys) -> DataFrame:
-    """Keyed merge: target rows whose key (NULL-safe) is absent from ``source``, plus all source rows."""
-    src_keys = source.select(*keys).distinct()
-    return target.join(src_keys, _null_safe(target, src_keys, keys), "left_anti").unionByName(source)
+from ledgerlens.operators.quarantine import SNAPSHOT_COLUMNS, parse_all_platforms
+from ledgerlens.plans.gold import LINEAGE, TABLE_PLATFORM, TransformClock, newest_per_key, transform_table
+from ledgerlens.schemas import GOLD_KEYS, GOLD_PARTITION, GOLD_TABLES, gold_schema
+from ledgerlens.session import materialize
+from ledgerlens.sources.snapshots import snapshot_paths
 
+# Name of this storage layout; default folders include it, so that one layout is never read as another.
+LAYOUT = "rows-1"
+OBJECTS = "object_id bigint, path string, generation bigint, uploaded_at timestamp, content string"
 
-def _newest(df: DataFrame, keys, order) -> DataFrame:
-    values = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*values), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(best.alias("w")).select(*keys, "w.*")
 
+def read_log(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The rows appended to ``path`` so far; none when nothing was."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-# --- gold tables ----------------------------------------------------------------------------
 
+def append(rows: DataFrame, path: str, *partition: str, cluster: tuple[str, ...] = ()) -> None:
+    """Add ``rows`` to the table at ``path``; adaptive execution sizes the files of each partition."""
+    out = rows.hint("rebalance", *partition) if partition else rows
+    out = out.sortWithinPartitions(*partition, *cluster) if cluster else out
+    out.write.mode("append").partitionBy(*partition).parquet(path)
 
-def with_partition(table: str, df: DataFrame) -> DataFrame:
-    """Adds the derived partition column where the table partitions on the date of fetched_at."""
-    if GOLD_PARTITION[table] == "fetched_date":
-        return df.withColumn("fetched_date", F.to_date("fetched_at"))
-    return df
 
+def partition_date(table: str) -> Column:
+    """The date that a gold table is partitioned by."""
+    column = GOLD_PARTITION[table]
+    return F.to_date("fetched_at") if column == "fetched_date" else F.col(column)
 
-def stored_gold_schema(table: str):
-    schema = gold_schema(table)
-    if GOLD_PARTITION[table] == "fetched_date":
-        from pyspark.sql import types as T
 
-        schema = T.StructType([*schema.fields, T.StructField("fetched_date", T.DateType())])
-    return schema
+class GoldStore:
+    """The eight gold tables under ``root``, brought up to date from the landing bucket by ``update``."""
 
+    def __init__(self, spark: SparkSession, root: str, clock: TransformClock = TransformClock()):
+        self.spark, self.root, self.clock = spark, root.rstrip("/"), clock
 
-class GoldStore(TableStore):
-    """The eight gold tables, typed as declared, partitioned and clustered by client and platform."""
+    def path(self, *names: str) -> str:
+        return os.path.join(self.root, *names)
 
-    CLUSTER = ("client_key", "platform")
+    @cached_property
+    def _parsed_schema(self) -> T.StructType:
+        parsed = parse_all_platforms(self.spark.createDataFrame([], OBJECTS), keep_docs=True)
+        return T.StructType([T.StructField(f.name, f.dataType) for f in parsed.schema]).add("batch", "string")
 
-    def _typed(self, table: str, df: DataFrame) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in gold_schema(table).fields]
-        return with_partition(table, df.select(*cols))
+    @property
+    def parsed(self) -> DataFrame:
+        """Every snapshot generation met so far with its verdict and parsed payload."""
+        return read_log(self.spark, self.path("parsed"), self._parsed_schema)
 
-    def read_gold(self, table: str) -> DataFrame:
-        """The gold table with its declared columns and lineage; empty when missing."""
-        return self.read(table, gold_schema(table))
+    @property
+    def snapshots(self) -> DataFrame:
+        """Every snapshot generation met so far: identity, accepted or not, and the reason if not."""
+        return self.parsed.select(*SNAPSHOT_COLUMNS, "accepted", "reason")
 
-    def write_gold(self, table: str, rows: DataFrame) -> None:
-        """Replace a gold table with ``rows`` (declared columns plus lineage)."""
-        self.write(table, self._typed(table, rows), GOLD_PARTITION[table], self.CLUSTER)
+    def accepted(self, platform: str, parsed: DataFrame | None = None) -> DataFrame:
+        """Accepted generations of a platform with their payload as ``doc``."""
+        rows = (self.parsed if parsed is None else parsed).where((F.col("platform") == platform) & F.col("accepted"))
+        return rows.select(*SNAPSHOT_COLUMNS, F.col(f"doc_{platform}").alias("doc"))
 
-    def ensure(self, table: str) -> None:
-        """Create the table empty when it does not exist."""
-        if not self.exists(table):
-            empty = self.spark.createDataFrame([], stored_gold_schema(table))
-            self.write(table, empty, GOLD_PARTITION[table])
+    def update(self, objects: DataFrame) -> int:
+        """Parse and transform the snapshot generations in ``objects`` that were not met before; return their number.
 
-    def upsert_gold(self, table: str, rows: DataFrame, newest_wins: bool = True,
-                    count: bool = False) -> UpsertCounts | None:
-        """Merge gold rows on the table key (NULL keys match); newest generation wins by default."""
-        if not newest_wins:
-            rows = newest_per_key(rows, table)
-        return self.upsert(table, self._typed(table, rows), GOLD_KEYS[table], GOLD_PARTITION[table],
-                           stored_gold_schema(table), newest_wins=newest_wins, cluster=self.CLUSTER, count=count)
-
-    def declared(self, table: str) -> DataFrame:
-        return self.read_gold(table).select(*gold_column_names(table))
+        Without any, no body is read and nothing is written.
+        """
+        listed = snapshot_paths(objects).select("object_id", "uploaded_at")
+        new = listed.join(self.parsed.select("object_id"), "object_id", "left_anti")
+        count, first = new.agg(F.count(F.lit(1)), F.unix_micros(F.min("uploaded_at"))).first()
+        batch = uuid.uuid4().hex
+        if count:
+            # The upload time is a filter that the scan of the bodies can use.
+            recent = F.col("uploaded_at") >= F.timestamp_micros(F.lit(first))
+            bodies = objects.where(recent).join(self.parsed.where(recent).select("object_id"), "object_id", "left_anti")
+            append(parse_all_platforms(bodies, keep_docs=True).withColumn("batch", F.lit(batch)), self.path("parsed"), "platform", "batch")
+        applied = read_log(self.spark, self.path("applied"), "batch string")
+        pending = [r.batch for r in self.parsed.select("batch").distinct().join(applied, "batch", "left_anti").collect()]
+        if pending:
+            self._transform(pending, recovering=pending != [batch])
+            append(self.spark.createDataFrame([(b,) for b in pending], "batch string"), self.path("applied"))
+        return count
+
+    def _transform(self, batches: list[str], recovering: bool) -> None:
+        parsed = self.parsed.where(F.col("batch").isin(batches))
+        for table in GOLD_TABLES:
+            rows = transform_table(table, self.accepted(TABLE_PLATFORM[table], parsed), self.clock)
+            if recovering:
+                # A run that stopped halfway may have left the rows of some snapshots.
+                rows = rows.join(self.rows(table).select("object_id").distinct(), "object_id", "left_anti")
+            rows = rows.withColumn("part", F.trunc(partition_date(table), "month"))
+            append(rows, self.path("rows", table), "part", cluster=("client_key", "platform"))
+
+    def rows(self, table: str) -> DataFrame:
+        """The gold rows of every accepted snapshot, with ``object_id`` and ``part``, the month they are stored under."""
+        schema = T.StructType([T.StructField("object_id", T.LongType()), *gold_schema(table).fields, T.StructField("part", T.DateType())])
+        return read_log(self.spark, self.path("rows", table), schema)
+
+    def newest(self, table: str, where: Column | None = None, clients: DataFrame | None = None, turns: DataFrame | None = None) -> DataFrame:
+        """For each key of a gold table the row of the greatest generation, with lineage.
+
+        ``where`` may name ``part`` and key columns; it and ``clients`` leave rows out before the newest are looked
+        for. ``turns`` (object_id, turn) keeps only rows of the snapshots it lists; a later turn then wins over an
+        earlier one, whatever the generations.
+        """
+        rows, order = self.rows(table), LINEAGE
+        if where is not None:
+            rows = rows.where(where)
+        if clients is not None:
+            rows = rows.join(clients, "client_key", "left_semi")
+        if turns is not None:
+            rows, order = rows.join(turns, "object_id"), ("turn", *LINEAGE)
+        return newest_per_key(rows, table, order).drop("part", "turn")
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.newest(table)
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(table, self[table]) for table in GOLD_TABLES]
+
+    def clients(self) -> DataFrame:
+        """Every client with a gold row."""
+        return reduce(DataFrame.unionAll, [self.rows(table).select("client_key") for table in GOLD_TABLES]).distinct()
+
+
+class StagedTable:
+    """A partitioned table that one run writes and changes, in a fresh folder of its own."""
+
+    def __init__(self, rows: DataFrame, folder: str, partition: str):
+        self.spark, self.partition = rows.sparkSession, partition
+        self.folder = os.path.join(folder, uuid.uuid4().hex)
+        self.schema = rows.schema
+        self._write(rows)
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.hint("rebalance", self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            self.partition).parquet(os.path.join(self.folder, "table"))
+
+    def read(self) -> DataFrame:
+        rows = read_log(self.spark, os.path.join(self.folder, "table"), self.schema)
+        return rows.select(*self.schema.names)
+
+    def touched(self, source: DataFrame) -> DataFrame:
+        """The rows in the partitions that ``source`` has rows for; their values are a constant filter."""
+        values = [r[0] for r in source.select(self.partition).distinct().collect()]
+        column = F.col(self.partition)
+        known = column.isin([v for v in values if v is not None])
+        return self.read().where(known | column.isNull() if None in values else known)
+
+    def upsert(self, source: DataFrame, keys: tuple[str, ...]) -> tuple[int, int]:
+        """Replace rows with equal keys (NULLs match) and add the others; return how many were added and replaced.
+
+        ``source`` has one row for each key. Only the partitions it touches are read and written.
+        """
+        source = materialize(source.select(*self.schema.names), self.folder, f"source-{uuid.uuid4().hex}")
+        both = self.touched(source).withColumn("_new", F.lit(False)).unionByName(source.withColumn("_new", F.lit(True)))
+        values = [c for c in self.schema.names if c not in keys]
+        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"), F.min("_new").alias("_added"), F.max("_new").alias("_set"))
+        merged = materialize(merged.select(*keys, "_row.*", "_added", "_set"), self.folder, f"merged-{uuid.uuid4().hex}")
+        self._write(merged.select(*self.schema.names))
+        added, replaced = merged.agg(F.count_if("_added"), F.count_if(F.col("_set") & ~F.col("_added"))).first()
+        return added, replaced
+
+
+def upsert_gold(table: str, old: DataFrame, new: DataFrame, folder: str) -> tuple[StagedTable, tuple[int, int]]:
+    """A gold table of the snapshots in ``old`` with the rows of those in ``new`` merged in, and how many were added and replaced."""
+    def typed(rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, table).withColumn("_date", partition_date(table)).drop("part")
+
+    staged = StagedTable(typed(old), folder, "_date")
+    return staged, staged.upsert(typed(new), GOLD_KEYS[table])

@@ -1,8 +1,9 @@
 """Declared schemas: the JSON payload of each platform and the gold tables.
 
 Payload schemas use text leaves: numbers arrive bare or quoted, and a text
-field accepts both (a double field would turn ``"1.5"`` into NULL).  Values
-are cast afterwards by ``ledgerlens.functions.normalize``.
+field accepts both (a double field would turn ``"1.5"`` into NULL).  Where a
+number and the same digits as text count differently, the leaf is a Variant.
+Values are cast afterwards by ``ledgerlens.functions.normalize``.
 """
 
 from __future__ import annotations
@@ -20,28 +21,29 @@ PAYLOAD_SCHEMAS = {
     "ga": "fetched_at string, series struct<daily: array<map<string, string>>>",
     "meta-ads": (
         "fetched_at string, metrics array<struct<campaign_id: string, campaign_name: string, "
-        "months: array<struct<month: string, days: array<struct<spend: string, impressions: string, "
-        "clicks: string, inline_link_clicks: string, unique_inline_link_clicks: string, "
-        "website_purchases: string, website_purchase_conversion_value: string>>>>>>"
+        "months: array<struct<month: string, days: array<struct<spend: string, impressions: variant, "
+        "clicks: variant, inline_link_clicks: variant, unique_inline_link_clicks: variant, "
+        "website_purchases: variant, website_purchase_conversion_value: string>>>>>>"
     ),
     "ig": (
-        "fetched_at string, timestamp string, username string, followers string, engagementRate string, "
-        "reach string, impressions string, likes string, views string, profile_views string, "
-        "accounts_engaged string, total_interactions string, media_count string"
+        "fetched_at string, timestamp string, username string, followers variant, engagementRate string, "
+        "reach variant, impressions variant, likes variant, views variant, profile_views variant, "
+        "accounts_engaged variant, total_interactions variant, media_count variant"
     ),
     "bcra": (
         "fetched_at string, historicas struct<periodos: array<struct<periodo: string, "
-        "entidades: array<struct<entidad: string, situacion: string>>>>>"
+        "entidades: array<struct<entidad: string, situacion: variant>>>>>"
     ),
-    # Product lists change shape; they are read through Variant in the catalog operators.
-    "merchant": "fetched_at string, endDate string",
+    # Product lists change shape and may be very large: their JSON text is kept here, and the catalog operators read
+    # one product at a time.
+    "merchant": "fetched_at string, endDate string, metrics map<string, string>, products string, items string",
     "tiktok": (
         "fetched_at string, user_info struct<open_id: string, openId: string>, "
         "user_stats struct<follower_count: string, followers: string>, "
         "videos array<struct<id: string, video_id: string, create_time: string, publish_time: string, "
-        "publish_ts: string, duration: string, duration_sec: string, view_count: string, views: string, "
-        "like_count: string, likes: string, comment_count: string, comments: string, share_count: string, "
-        "shares: string>>"
+        "publish_ts: string, duration: variant, duration_sec: variant, view_count: variant, views: variant, "
+        "like_count: variant, likes: variant, comment_count: variant, comments: variant, share_count: variant, "
+        "shares: variant>>"
     ),
 }
 

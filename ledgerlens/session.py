@@ -4,6 +4,8 @@
   instant" always means its UTC date.
 * Duplicate keys in a JSON object are accepted by the Variant parser, the
   last one winning, as every JSON reader in the pipeline does.
+* The last of several equal keys of a JSON object counts when it is read as a
+  map, too.
 * Adaptive execution on, so shuffle partitions are coalesced and skewed
   joins split at run time.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DIR_RANK, DIR_TO_PLATFORM, LANDING_ROOT, SNAPSHOT_FILE
 
+END_MARK = "end of snapshot"
 PATH_PATTERN = rf"^{LANDING_ROOT}/([^/]*)/([^/]*)/(.*)$"
 
 
@@ -28,12 +29,13 @@ def _platform_of(dir_col: Column) -> Column:
 def is_json_object(content: Column) -> Column:
     """True when the text is one JSON object and nothing else, whatever its size (duplicate keys allowed).
 
-    The text is parsed as the first of two elements of an array: text after the object either breaks the array or
-    adds elements to it.
+    The text is parsed as the first of two elements of an array. Text after the object breaks the array, adds elements
+    to it, or closes it before the mark in the last element.
     """
-    pair = F.from_json(F.concat(F.lit("["), content, F.lit(",{}]")), "array<struct<_: string>>",
+    pair = F.from_json(F.concat(F.lit("["), content, F.lit(f',{{"{END_MARK}":"1"}}]')), f"array<struct<`{END_MARK}`: string>>",
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(pair) == 2) & content.rlike(r"^\s*[{]"), F.lit(False))
+    complete = (F.size(pair) == 2) & F.get(pair, 1)[END_MARK].isNotNull()
+    return F.coalesce(complete & content.rlike(r"^\s*[{]"), F.lit(False))
 
 
 def scan_paths(objects: DataFrame) -> DataFrame:

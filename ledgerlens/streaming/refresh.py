@@ -1,46 +1,21 @@
-"""Snapshot objects as an append stream: keep gold and the cursor current per micro-batch.
+"""Snapshot objects as an append stream: stored gold is brought up to date with every micro-batch.
 
-The object table is read with the Parquet file stream source.  Each
-micro-batch is transformed like a batch replay and upserted into the gold
-store with *newest generation wins*, and the stream cursor (greatest
-accepted generation per client and platform) is merged the same way.
-Because both merges only ever move forward, batches can hold any number of
-objects in any order: a late object with an older generation never
-overwrites newer gold rows, a batch replayed after a restart changes
-nothing, and the final state equals a full replay.  The stream checkpoint
-lives under ``spark.checkpoint.dir``.
+The object table is read with the Parquet file stream source.  ``GoldStore.update`` takes in the snapshots of a batch
+that it has not met, so a batch replayed after a restart changes nothing, batches may hold any number of objects in any
+order, and the final state equals a full replay.  The cursor is an aggregate of the stored snapshots, not a table of its
+own that each batch would have to rewrite.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.quarantine import parse_all_platforms
-from ledgerlens.plans.gold import TransformClock, transform_table
-from ledgerlens.plans.store import LAYOUT, GoldStore
-from ledgerlens.schemas import GOLD_TABLES
-from ledgerlens.session import input_tag, job_folder, prepare_session
-
-STREAM_CURSOR = "_stream_cursor"
-STREAM_CURSOR_SCHEMA = "client_key string, platform string, generation bigint, object_id bigint"
-
-
-def apply_batch(store: GoldStore, batch: DataFrame, clock: TransformClock = TransformClock()) -> None:
-    """Transform one batch of objects and merge it into gold and the stream cursor, newest wins."""
-    spark = batch.sparkSession
-    folder = os.path.join(store.root, "_batches", uuid.uuid4().hex)
-    batch.write.parquet(folder)
-    objects = spark.read.schema(batch.schema).parquet(folder)
-    for table in GOLD_TABLES:
-        store.upsert_gold(table, transform_table(objects, table, clock), newest_wins=True)
-    accepted = parse_all_platforms(objects).where("accepted").select("client_key", "platform", "generation",
-                                                                      "object_id")
-    store.upsert(STREAM_CURSOR, accepted.withColumn("part", F.lit(0)), ("client_key", "platform"), "part",
-                 STREAM_CURSOR_SCHEMA + ", part int", newest_wins=True, order=("generation", "object_id"))
+from ledgerlens.plans.context import Inputs
+from ledgerlens.plans.store import GoldStore
+from ledgerlens.session import prepare_session
 
 
 def snapshot_stream_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
@@ -52,8 +27,7 @@ def snapshot_stream_refresh(spark: SparkSession, folder: str, store_root: str |
     Restarting with the same ``store_root`` resumes from the checkpoint.
     """
     prepare_session(spark)
-    if store_root is None:
-        store_root = job_folder(spark, os.path.join("snapshot_stream_refresh", LAYOUT, input_tag(folder)))
+    store_root = store_root or Inputs(spark, folder).job_root("snapshot_stream_refresh")
     table = os.path.join(folder, "snapshot_objects.parquet")
     present = spark.read.parquet(table)
     reader = spark.readStream.schema(present.schema)
@@ -65,12 +39,12 @@ def snapshot_stream_refresh(spark: SparkSession, folder: str, store_root: str |
     stream = reader.parquet(table)
     store = GoldStore(spark, store_root)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _epoch: apply_batch(store, batch))
+        stream.writeStream.foreachBatch(lambda batch, _epoch: store.update(batch))
         .option("checkpointLocation", os.path.join(store_root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    cursor = store.read(STREAM_CURSOR, STREAM_CURSOR_SCHEMA + ", part int")
-    return cursor.select("client_key", "platform", F.col("generation").cast("string").alias("last_generation"),
-                         "object_id")
+    last = F.max_by(F.struct("generation", "object_id"), F.struct("generation", "object_id"))
+    cursor = store.snapshots.where("accepted").groupBy("client_key", "platform").agg(last.alias("s"))
+    return cursor.select("client_key", "platform", F.col("s.generation").cast("string").alias("last_generation"), "s.object_id")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.normalize import written_date
 from ledgerlens.plans import jobs, reports
+from ledgerlens.plans.gold import gold_counts
+from ledgerlens.plans.store import GoldStore
 from ledgerlens.schemas import gold_column_names
 from ledgerlens.streaming import refresh
 
@@ -37,7 +39,7 @@ def test_scores_are_integers_in_range_and_errors_explain_nulls(spark, odd):
 
 
 def test_keyed_upsert_equals_full_replay(spark, small):
-    merged = jobs.keyed_upsert(spark, small, store_root=tempfile.mkdtemp())
+    merged = jobs.keyed_upsert(spark, small)
     replay = reports.Inputs(spark, small).gold["tn_sales_monthly"].select(*gold_column_names("tn_sales_monthly"))
     assert _rows(merged) == _rows(replay)
 
@@ -56,21 +58,12 @@ def test_stream_final_state_equals_replay(spark, small):
     got = _rows(refresh.snapshot_stream_refresh(spark, small, store_root=root))
     again = _rows(refresh.snapshot_stream_refresh(spark, small, store_root=root))
     assert got == again
-    verdicts = reports.Inputs(spark, small).verdicts.where("accepted")
+    verdicts = reports.Inputs(spark, small).gold.snapshots.where("accepted")
     best = verdicts.groupBy("client_key", "platform").agg(F.max_by("object_id", "generation").alias("object_id"),
                                                           F.max("generation").alias("g"))
     want = _rows(best.select("client_key", "platform", F.col("g").cast("string"), "object_id"))
     assert got == want
-    state = _rows(reports.replay_counts(spark, small))
-    stream_state = []
-    from ledgerlens.plans.store import GoldStore
-    from ledgerlens.schemas import GOLD_TABLES
-
-    store = GoldStore(spark, root)
-    for t in GOLD_TABLES:
-        df = store.read_gold(t).groupBy("client_key", "platform").count()
-        stream_state += [(t, r[0], r[1], r[2]) for r in df.collect()]
-    assert sorted(stream_state, key=repr) == state
+    assert _rows(gold_counts(GoldStore(spark, root))) == _rows(reports.replay_counts(spark, small))
 
 
 def test_policy_grid_laws(spark, small):
@@ -87,7 +80,7 @@ def test_policy_grid_laws(spark, small):
 def test_store_sales_match_a_direct_reading_of_the_payloads(spark, small):
     """Monthly sales recomputed in plain Python from the accepted store payloads."""
     inp = reports.Inputs(spark, small)
-    acc = inp.verdicts.where("accepted AND platform = 'tn'").select("object_id")
+    acc = inp.gold.snapshots.where("accepted AND platform = 'tn'").select("object_id")
     bodies = inp.objects.join(acc, "object_id", "left_semi").select("object_id", "content").collect()
     texts = set()
     docs = {}
@@ -119,17 +112,6 @@ def test_store_sales_match_a_direct_reading_of_the_payloads(spark, small):
         assert got[k][0] == v[0] and got[k][2] == v[2] and abs(got[k][1] - v[1]) < 1e-6 * max(1.0, abs(v[1]))
 
 
-def test_incremental_refresh_resumes_without_repeating(spark, small):
-    root = tempfile.mkdtemp()
-    first = {r.client_key: r for r in jobs.incremental_refresh(spark, small, store_root=root).collect()}
-    assert first
-    second = {r.client_key: r for r in jobs.incremental_refresh(spark, small, store_root=root, resume=True)
-              .collect()}
-    assert set(first) == set(second)
-    for r in second.values():
-        assert r.processed == [] and r.score == 0
-
-
 def test_currency_shares_add_up(spark, odd):
     mix = reports.currency_mix(spark, odd)
     sums = mix.where(F.col("revenue_share").isNotNull()).groupBy("client_key", "month").agg(

@@ -1,72 +1,37 @@
+"""Tables changed within one run: keyed merges that read and write only the partitions they touch."""
+
 import datetime as dt
-import tempfile
+import os
 
-from ledgerlens.plans.store import TableStore
+from ledgerlens.plans.store import StagedTable
 
-SCHEMA = "k string, month date, v bigint, source_generation bigint, source_position bigint"
+SCHEMA = "k string, month date, v bigint"
 M1, M2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
 
-def _key(row):
-    return (row[0] or "", row[1] or dt.date.min)
-
-
-def _rows(store, table):
-    return sorted(((r.k, r.month, r.v) for r in store.read(table, SCHEMA).collect()), key=_key)
-
-
-def test_upsert_overwrites_matching_keys_null_safe_and_is_idempotent(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    target = spark.createDataFrame([("a", M1, 1, 1, 0), (None, M1, 2, 1, 0), ("b", M2, 3, 1, 0),
-                                    ("c", None, 4, 1, 0)], SCHEMA)
-    store.write("t", target, "month")
-    source = spark.createDataFrame([("a", M1, 10, 2, 0), (None, M1, 20, 2, 0), ("d", M1, 30, 2, 0),
-                                    ("c", None, 40, 2, 0)], SCHEMA)
-    counts = store.upsert("t", source, ("k", "month"), "month", SCHEMA, count=True)
-    assert (counts.inserted, counts.updated) == (1, 3)
-    want = [("a", M1, 10), ("b", M2, 3), ("c", None, 40), ("d", M1, 30), (None, M1, 20)]
-    assert _rows(store, "t") == sorted(want, key=_key)
-    store.upsert("t", source, ("k", "month"), "month", SCHEMA)
-    assert _rows(store, "t") == sorted(want, key=_key)
-
-
-def test_newest_wins_ignores_late_older_rows(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    store.write("t", spark.createDataFrame([("a", M1, 5, 9, 0)], SCHEMA), "month")
-    late = spark.createDataFrame([("a", M1, 1, 3, 0), ("b", M1, 2, 3, 0)], SCHEMA)
-    store.upsert("t", late, ("k", "month"), "month", SCHEMA, newest_wins=True)
-    assert _rows(store, "t") == [("a", M1, 5), ("b", M1, 2)]
-    empty = spark.createDataFrame([], SCHEMA)
-    assert store.upsert("t", empty, ("k", "month"), "month", SCHEMA, count=True).inserted == 0
-    assert _rows(store, "t") == [("a", M1, 5), ("b", M1, 2)]
+def _rows(table):
+    return {(r.k, r.month): r.v for r in table.read().collect()}
 
 
 def _files(root):
-    import os
-
-    return {os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs}
-
-
-def test_upsert_writes_only_touched_partitions_and_never_removes_files(spark):
-    import os
-
-    root = tempfile.mkdtemp(prefix="store-")
-    store = TableStore(spark, root)
-    store.write("t", spark.createDataFrame([("a", M1, 1, 1, 0), ("b", M2, 2, 1, 0)], SCHEMA), "month")
-    before = _files(root)
-    store.upsert("t", spark.createDataFrame([("a", M1, 5, 2, 0)], SCHEMA), ("k", "month"), "month", SCHEMA)
-    after = _files(root)
-    assert before <= after
-    added = {f for f in after - before if f.endswith(".parquet")}
-    assert added and all("month=2024-01-01" in f for f in added)
-    assert _rows(store, "t") == [("a", M1, 5), ("b", M2, 2)]
-    # A full write replaces every partition, including ones it does not contain.
-    store.write("t", spark.createDataFrame([("c", M1, 7, 3, 0)], SCHEMA), "month")
-    assert _rows(store, "t") == [("c", M1, 7)]
-    assert after <= _files(root)
-    # Files of a version that was never committed are not read.
-    stray = os.path.join(root, "t", "month=2024-02-01", "version=99999999999999999999zzzz")
-    os.makedirs(stray)
-    spark.createDataFrame([("z", 9, 9, 9)], "k string, v bigint, source_generation bigint, "
-                                            "source_position bigint").write.parquet(os.path.join(stray, "x"))
-    assert _rows(store, "t") == [("c", M1, 7)]
+    return {os.path.join(d, f) for d, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+
+
+def test_upsert_replaces_equal_keys_and_adds_the_others(spark, tmp_path):
+    table = StagedTable(spark.createDataFrame([("a", M1, 1), (None, M1, 2), ("b", M2, 3), ("c", None, 4)], SCHEMA), str(tmp_path), "month")
+    source = spark.createDataFrame([("a", M1, 10), (None, M1, 20), ("d", M1, 30), ("c", None, 40)], SCHEMA)
+    want = {("a", M1): 10, ("b", M2): 3, ("c", None): 40, ("d", M1): 30, (None, M1): 20}
+    assert table.upsert(source, ("k", "month")) == (1, 3) and _rows(table) == want
+    assert table.upsert(source, ("k", "month")) == (0, 4) and _rows(table) == want
+    assert table.upsert(spark.createDataFrame([], SCHEMA), ("k", "month")) == (0, 0) and _rows(table) == want
+
+
+def test_upsert_reads_and_writes_only_touched_partitions(spark, tmp_path):
+    table = StagedTable(spark.createDataFrame([("a", M1, 1), ("b", M2, 2)], SCHEMA), str(tmp_path), "month")
+    source = spark.createDataFrame([("a", M1, 5)], SCHEMA)
+    scan = next(line for line in table.touched(source)._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line)
+    assert "PartitionFilters: [isnotnull(month" in scan and "2024-01-01" in scan.replace("19723", "2024-01-01")
+    before = {f for f in _files(table.folder) if "month=2024-02-01" in f}
+    table.upsert(source, ("k", "month"))
+    assert {f for f in _files(table.folder) if "month=2024-02-01" in f} == before
+    assert _rows(table) == {("a", M1): 5, ("b", M2): 2}

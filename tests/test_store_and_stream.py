@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.normalize import utc_instant, utc_literal, written_date
 from ledgerlens.operators.social import gap_consistency
 from ledgerlens.plans import jobs, reports
+from ledgerlens.plans.store import GoldStore
 from ledgerlens.session import input_tag
 from ledgerlens.sources.snapshots import is_json_object
 from ledgerlens.streaming.refresh import snapshot_stream_refresh
@@ -35,7 +36,7 @@ def write_inputs(spark, folder, objects):
 @pytest.mark.parametrize("text, expected", [
     ('{"a":1}', True), (' {"a":{"b":[1]}} \n', True), ('{"a":1,"a":2}', True), ("{}", True),
     ('{"a":1} x', False), ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False), ("[{}]", False), ("null", False),
-    ("", False), ('{"a":', False), ("{'a':1}", False), ("5", False), (None, False),
+    ("", False), ('{"a":', False), ('{"a":1},{}]', False), ('{"a":1},{"b":2}] rest', False), ("{'a':1}", False), ("5", False), (None, False),
 ])
 def test_one_json_object(spark, text, expected):
     assert spark.createDataFrame([(text,)], "c string").select(is_json_object(F.col("c"))).first()[0] is expected
@@ -98,7 +99,7 @@ def test_rejected_snapshots_are_kept_with_their_reason(spark, tmp_path):
     folder, store = write_inputs(spark, tmp_path / "in", objects), str(tmp_path / "store")
     done = jobs.transform_snapshots(spark, folder, store).collect()
     assert [(r["object_id"], r["rows_written"]) for r in done] == [(2, 1)]
-    kept = jobs.TableStore(spark, store).read(jobs.QUARANTINE, "object_id bigint, reason string").collect()
+    kept = GoldStore(spark, store).snapshots.where("NOT accepted").select("object_id", "reason").collect()
     assert [tuple(r) for r in kept] == [(1, "not a JSON object")]
 
 

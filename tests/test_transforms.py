@@ -11,8 +11,8 @@ from ledgerlens.sources import snapshots as snaps
 from .conftest import make_objects, snap_path
 
 
-def _acc(spark, rows, platform, keep_content=False):
-    return accepted_platform(make_objects(spark, rows), platform, keep_content)
+def _acc(spark, rows, platform):
+    return accepted_platform(make_objects(spark, rows), platform)
 
 
 def test_paths_live_and_detection(spark):
@@ -169,8 +169,8 @@ def test_catalog_health_and_overlay_worked_case(spark):
     items = [_item("A", "in stock"), _item("A", "out of stock"), _item("B", "preorder"),
              _item("C", "in stock", issues=[{"severity": "ERROR"}]), _item("D", "in stock", source="api", price=None)]
     body = {"endDate": "2025-04-17", "metrics": {"products": {"products": items}}}
-    acc = _acc(spark, [(1, snap_path("a", "merchant"), 1, body)], "merchant", keep_content=True)
-    docs = catalog.catalog_documents(acc)
+    acc = _acc(spark, [(1, snap_path("a", "merchant"), 1, body)], "merchant")
+    docs = acc
     checks = catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(docs)))
     h = catalog.catalog_metrics(docs, checks).first()
     assert h.n_products == 3 and abs(h.product_status_ok_share - 2 / 3) < 1e-12
@@ -193,13 +193,13 @@ def test_catalog_product_list_shapes_and_truthiness(spark):
         6: {"metrics": {"products": {"products": [], "items": [p]}}},
     }
     rows = [(k, snap_path(f"c{k}", "merchant"), k, v) for k, v in shapes.items()]
-    docs = catalog.catalog_documents(_acc(spark, rows, "merchant", keep_content=True))
+    docs = _acc(spark, rows, "merchant")
     counts = {r.object_id: r["count"] for r in catalog.catalog_products(docs).groupBy("object_id").count().collect()}
     assert counts == {1: 2, 2: 1, 3: 3, 6: 1}
     prices = {1: ("0", "ARS"), 2: (0, "ARS"), 3: ("", "ARS"), 4: ("5", ""), 5: (False, "ARS"), 6: (1.5, "ARS")}
     rows = [(k, snap_path(f"p{k}", "merchant"), k, {"metrics": {"products": {"products": [
         _item("A", "in stock", price=v)]}}}) for k, v in prices.items()]
-    docs = catalog.catalog_documents(_acc(spark, rows, "merchant", keep_content=True))
+    docs = _acc(spark, rows, "merchant")
     pub = {r.object_id: r.publishable
            for r in catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(docs))).collect()}
     assert pub == {1: True, 2: False, 3: False, 4: False, 5: False, 6: True}
@@ -223,7 +223,7 @@ def test_catalog_approval(spark):
     }
     rows = [(k, snap_path(f"x{k}", "merchant"), k, {"metrics": {"products": {"products": [v]}}})
             for k, v in cases.items()]
-    docs = catalog.catalog_documents(_acc(spark, rows, "merchant", keep_content=True))
+    docs = _acc(spark, rows, "merchant")
     got = {r.object_id: r.approved
            for r in catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(docs))).collect()}
     assert got == {1: False, 2: True, 3: False, 4: True, 5: True}
