@@ -6,13 +6,14 @@ over the bytes modulo 2**64, so the hash of any span costs the same whatever its
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 _BASE = 0x9E3779B97F4A7C1D | 5  # odd, so that it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 WHITE = np.zeros(256, bool)
@@ -31,16 +32,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _LOWER_VALUE = _BYTE_VALUE.copy()
 _LOWER_VALUE[65:91] = _BYTE_VALUE[97:123]
-_powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
+
+
+@functools.cache
+def _slice_powers(sign: int) -> np.ndarray:
+    return _powers(2 * SLICE_BYTES, sign)
+
+
+def _powers(n: int, sign: int) -> np.ndarray:
+    step = np.full(n, _BASE if sign > 0 else _BASE_INVERSE, np.uint64)
+    step[0] = 1
+    return np.cumprod(step)
 
 
 def _power(n: int, sign: int) -> np.ndarray:
-    """The first ``n`` powers of the base or of its inverse; kept between calls."""
-    if len(_powers[sign]) < n:
-        step = np.full(max(n, SLICE_BYTES + 1), _BASE if sign > 0 else _BASE_INVERSE, np.uint64)
-        step[0] = 1
-        _powers[sign] = np.cumprod(step)
-    return _powers[sign][:n]
+    """The first ``n`` powers of the base or of its inverse; only as many as slices need are kept between calls."""
+    return _slice_powers(sign)[:n] if n <= 2 * SLICE_BYTES else _powers(n, sign)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

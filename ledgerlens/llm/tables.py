@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 from ledgerlens.session import checkpoint_root
 
 
+BATCH_BYTES = 4 << 20
+
+
+def _bounded(spark: SparkSession) -> SparkSession:
+    """Bound the batches that go to Python workers by bytes, since a text can be as large as thousands of others."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return spark
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return _bounded(spark).read.parquet(f"{folder}/documents.parquet")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``pages`` table: page_id, url, html."""
-    return spark.read.parquet(f"{folder}/pages.parquet")
+    return _bounded(spark).read.parquet(f"{folder}/pages.parquet")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh shared folder for the tables and files of one run."""
-    return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(_bounded(spark))}/corpus/{name}-{uuid.uuid4().hex}"
 
 
 def written(df: DataFrame, folder: str, name: str) -> DataFrame:
