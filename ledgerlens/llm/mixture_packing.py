@@ -1,13 +1,14 @@
 """Packing in which every sequence holds the mixture of the whole: deficit round-robin over queues of sources.
 
-Each source is a queue of documents in random order. A window is one sequence of the packed output; for each window, every
+Each source is a queue of documents in the order of the table. A window is one sequence of the packed output; for each window, every
 source earns tokens in proportion to its share of the corpus, and the sources take turns to spend what they have earned.
 What a source could not spend, or was lent to fill a window, is carried to the next window. So each window is full, and
 each source stays within a few tokens of its target at any point of the output.
 
 The output is built in partitions of some million tokens. A source's queue is cut where its share of a partition ends,
 inside a document if need be: the balance at which one partition stops is the one at which the next begins, and none
-has to wait for another. Places in a queue come from sums over ranges of a hash, so no task sorts a whole source.
+has to wait for another. Places in a queue come from sums over the tasks that encoded it, so nothing is sorted and ids are
+shuffled once.
 
 Documents are cut freely, and each token lies in exactly one piece. The tokens that do not fill a last whole sequence
 of a partition go into sequences whose lengths are powers of two, which need no padding.
@@ -32,7 +33,6 @@ CAPACITY = 2048
 END_ID = 1
 LEAST_TURN = 64  # a source waits until it has earned this many tokens, so that documents are not cut into crumbs
 TOKENS_PER_PARTITION = 4_000_000
-TOKENS_PER_RANGE = 8_000_000
 PIECES = "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, ids binary, sequence_id bigint, offset bigint"
 
 
@@ -104,18 +104,14 @@ def pack_mixture(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     """
     folder = work_folder(docs.sparkSession, "mixture-packing")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
-    # Once written, the row numbers stay the same whatever is computed again.
-    rows = written(with_token_ids(docs, tokenizer, end_id).withColumn("tie", F.xxhash64(F.monotonically_increasing_id())), folder, "tokens")
+    # Once written, tasks and places stay the same whatever is computed again.
+    rows = written(with_token_ids(docs, tokenizer, end_id, "source"), folder, "tokens")
     total = rows.agg(F.sum("n_tokens")).first()[0] or 0
-    bits = (total // TOKENS_PER_RANGE).bit_length()
-    rows = rows.withColumn("range", F.shiftright("tie", 64 - bits) if bits else F.lit(0).cast("bigint"))
-    ranges = rows.groupBy(F.col("source").alias("of"), F.col("range").alias("at")).agg(F.sum("n_tokens").alias("n"))
+    ranges = rows.groupBy(F.col("source").alias("of"), F.col("task").alias("at")).agg(F.sum("n_tokens").alias("n"))
     source = Window.partitionBy("of")
     earlier = source.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("of", "at", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(source).alias("supply"))
-    within = Window.partitionBy("source", "range").orderBy("tie").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("place", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-    rows = rows.join(ranges, rows["source"].eqNullSafe(ranges["of"]) & (rows["range"] == ranges["at"]))
+    rows = rows.join(ranges, rows["source"].eqNullSafe(ranges["of"]) & (rows["task"] == ranges["at"]))
     rows = rows.withColumn("place", F.col("place") + F.col("before"))
     # The share of a source that each partition holds; a document that spans several is cut between them.
     share = F.col("supply") / F.lit(float(max(1, -(-total // TOKENS_PER_PARTITION))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -54,20 +55,29 @@ def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def with_token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def with_token_ids(docs: DataFrame, tokenizer: str, end_id: int, queue: str) -> DataFrame:
     """``docs`` with ``n_tokens`` and ``ids`` in place of ``text``, each document followed by ``end_id``.
 
     Ids are little-endian unsigned integers, of 16 bits where the vocabulary fits, else of 32 (``Encoder.id_type``).
+    ``place`` is the number of tokens before the document among those that its task has met with the same ``queue``.
     """
-    kept = docs.drop("text", "n_tokens", "ids").schema.fields
-    schema = T.StructType([*kept, T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+    kept = docs.drop("text", "n_tokens", "ids", "task", "place").schema.fields
+    own = [T.StructField(name, T.LongType()) for name in ("n_tokens", "task", "place")]
+    schema = T.StructType([*kept, *own, T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        task, met = TaskContext.get().partitionId(), defaultdict(int)
         for batch in slices(batches, "text"):
             ids, starts = encoder(tokenizer).encode(batch.column("text"))
             ids = np.insert(ids, starts[1:], end_id).astype(encoder(tokenizer).id_type)
             starts = starts + np.arange(len(starts))
-            columns = [batch.column(f.name) for f in kept] + [pa.array(np.diff(starts)), binary_rows(ids, starts)]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            place = []
+            for key, size in zip(batch.column(queue).to_pylist(), np.diff(starts).tolist()):
+                place.append(met[key])
+                met[key] += size
+            own = [pa.array(np.diff(starts)), pa.array([task] * len(place), pa.int64()), pa.array(place, pa.int64()), binary_rows(ids, starts)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *own], schema.names)
 
     return docs.mapInArrow(run, schema)

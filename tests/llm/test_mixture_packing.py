@@ -37,7 +37,6 @@ def test_turns_spend_every_queue_and_keep_near_the_targets():
 @pytest.mark.parametrize("tokens", [4_000_000, 3_000])
 def test_every_token_lies_in_one_piece(spark, monkeypatch, tokens):
     monkeypatch.setattr(mixture_packing, "TOKENS_PER_PARTITION", tokens)
-    monkeypatch.setattr(mixture_packing, "TOKENS_PER_RANGE", 2 * tokens)
     rng = random.Random(3)
     # Invented texts; the first one is longer than several partitions, and some rows repeat.
     rows = [(0, "hot", "one two " * 9000), (1, None, None), (1, None, None), (2, "small", "")]
