@@ -133,6 +133,12 @@ def lender_history(accepted_bcra: DataFrame) -> DataFrame:
     return grades.where(F.col("grade") >= 1)
 
 
+def listed_until(accepted_bcra: DataFrame) -> DataFrame:
+    """The last month that a client's registry snapshots list, with or without lenders."""
+    months = accepted_bcra.select("client_key", F.explode("doc.historicas.periodos").alias("p"))
+    return months.groupBy("client_key").agg(F.max(period_month(F.col("p.periodo"))).alias("listed_until"))
+
+
 def new_arrears(history: DataFrame, bad: int = 3) -> DataFrame:
     """The months in which a lender's grade turned bad, with the lender's month before, however long ago."""
     lender = Window.partitionBy("client_key", "entidad").orderBy("month")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_AS_OF
@@ -77,16 +77,20 @@ def catalog_products(docs: DataFrame) -> DataFrame:
     )
 
 
-def catalog_dedup(products: DataFrame) -> DataFrame:
-    """Feed products only, keyed by trimmed offer id (else id); the first occurrence wins."""
+def _feed_products(products: DataFrame) -> DataFrame:
+    """Feed products only, keyed by trimmed offer id (else id)."""
     key = F.when(F.col("offer_id").isNotNull() & (F.col("offer_id") != ""), utrim(F.col("offer_id"))).otherwise(
         utrim(F.col("id"))
     )
-    feed = products.where(F.lower("source") == "feed").withColumn("product_key", key).where(
+    return products.where(F.lower("source") == "feed").withColumn("product_key", key).where(
         F.col("product_key").isNotNull() & (F.col("product_key") != "")
     )
+
+
+def catalog_dedup(products: DataFrame) -> DataFrame:
+    """Feed products by key; the first occurrence wins."""
     first = F.min_by(F.struct("position", "p"), F.col("position"))
-    return feed.groupBy(*SNAP, "product_key").agg(first.alias("f")).select(
+    return _feed_products(products).groupBy(*SNAP, "product_key").agg(first.alias("f")).select(
         *SNAP, "product_key", "f.position", "f.p"
     )
 
@@ -161,6 +165,44 @@ def product_checks(dedup: DataFrame) -> DataFrame:
     )
 
 
+def checked_products(products: DataFrame) -> DataFrame:
+    """``product_checks`` of the de-duplicated feed products, checked first so that no product body is shuffled."""
+    checks = product_checks(_feed_products(products))
+    values = [c for c in checks.columns if c not in (*SNAP, "product_key")]
+    first = F.min_by(F.struct(*values), "position")
+    return checks.groupBy(*SNAP, "product_key").agg(first.alias("f")).select(*SNAP, "product_key", "f.*")
+
+
+def catalog_history(checks: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Since when each product has been sellable, blocked or missing, from ``checked_products`` of all snapshots.
+
+    ``uploads`` gives the upload time of each object. Snapshots without a feed product are not in ``checks`` and end
+    nothing. A gap between two listings becomes one row, however many snapshots it spans.
+    """
+    client = Window.partitionBy("client_key").orderBy("generation", "object_id")
+    snapshots = checks.select("object_id", "client_key", "generation").distinct().join(uploads.select("object_id", "uploaded_at"), "object_id")
+    number = F.row_number().over(client).cast("bigint")
+    point = F.struct(number.alias("number"), "generation", F.col("uploaded_at").alias("valid_from"))
+    total = F.count(F.lit(1)).over(Window.partitionBy("client_key"))
+    snapshots = snapshots.withColumn("at", point).select("object_id", "at", F.lead("at").over(client).alias("next"), total.alias("total"))
+
+    sellable = F.col("publishable") & F.col("available") & F.col("approved")
+    product = Window.partitionBy("client_key", "product_key")
+    by_number = product.orderBy("at.number")
+    end = F.col("total") + 1
+    listed = checks.join(snapshots, "object_id").withColumn("status", F.when(sellable, "sellable").otherwise("blocked"))
+    gone = F.coalesce(F.lead("at.number").over(by_number), end) > F.col("at.number") + 1
+    here, missing = F.struct("at", "status"), F.struct(F.col("next").alias("at"), F.lit("missing").alias("status"))
+    states = listed.withColumn("gone", gone).select(
+        "client_key", "product_key", "total", F.explode(F.when(F.col("gone"), F.array(here, missing)).otherwise(F.array(here))).alias("s")
+    ).select("client_key", "product_key", "total", "s.*")
+    starts = states.withColumn("before", F.lag("status").over(by_number)).where(~F.col("before").eqNullSafe(F.col("status")))
+    after = F.lead("at").over(by_number)
+    return starts.withColumn("after", after).select(
+        "client_key", "product_key", "at.generation", "status", "at.valid_from", F.col("after.valid_from").alias("valid_to"),
+        (F.coalesce("after.number", end) - F.col("at.number")).alias("snapshots"))
+
+
 def _as_of_date(doc: Column, today: dt.date) -> Column:
     return F.coalesce(written_date(doc["endDate"]), F.to_date(utc_instant(doc["fetched_at"])), F.lit(today))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_NOW
@@ -254,3 +254,27 @@ def rollup_from_video_rows(videos: DataFrame, accounts: DataFrame, min_videos: i
         consistency.alias("consistency_score"),
         ((F.col("videos_last_30d") >= min_videos) & (F.col("views_30d") >= min_views)).alias("is_observable_30d"),
     )
+
+
+def follower_growth(counts: DataFrame, days: int = 30) -> DataFrame:
+    """Each known follower count beside the last one known ``days`` times 24 hours earlier, however old that is.
+
+    ``counts`` has client_key, platform, fetched_at and followers; counts of 0 or less are unknown and left out. Time is
+    cut into blocks of ``days``: the count sought lies at the same place of the block before, or else is the last of an
+    older block. So no task sorts more than two blocks of one account, whatever the account's share of all rows.
+    """
+    span, account = days * 86_400_000_000, ["client_key", "platform"]
+    at = F.unix_micros("fetched_at")
+    known = counts.where(F.col("followers") > 0).withColumn("place", F.pmod(at, F.lit(span))).withColumn(
+        "block", ((at - F.col("place")) / span).cast("bigint"))
+
+    older = Window.partitionBy(*account).orderBy("block").rangeBetween(Window.unboundedPreceding, -2)
+    blocks = known.groupBy(*account, "block").agg(F.max_by("followers", "place").alias("final"))
+    blocks = blocks.select(*account, "block", F.last("final").over(older).alias("older"))
+
+    earlier = known.select(*account, (F.col("block") + 1).alias("block"), "place", F.col("followers").alias("earlier"))
+    so_far = Window.partitionBy(*account, "block").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = known.unionByName(earlier, allowMissingColumns=True).withColumn("earlier", F.last("earlier", ignorenulls=True).over(so_far))
+    lag = F.coalesce("earlier", "older")
+    return both.where(F.col("followers").isNotNull()).join(blocks, [*account, "block"]).select(
+        *account, "fetched_at", "followers", lag.alias("followers_lag30"), (F.col("followers") - lag).alias("followers_net_30d"))

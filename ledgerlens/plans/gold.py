@@ -67,7 +67,7 @@ def transform_table(table: str, acc: DataFrame, clock: TransformClock = Transfor
     if table == "bcra_metrics":
         return _finish(bureau.bureau_metrics(acc), table)
     if table == "merchant_metrics":
-        checks = catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(acc)))
+        checks = catalog.checked_products(catalog.catalog_products(acc))
         return _finish(catalog.catalog_metrics(acc, checks, clock.today), table)
     if table == "tiktok_video_metrics":
         return _finish(social.tiktok_videos(acc, clock.now), table, F.col("position"))

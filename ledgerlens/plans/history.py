@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import panel
+from ledgerlens.operators import bureau, catalog, panel
 from ledgerlens.plans.context import Inputs, client_scope
 from ledgerlens.plans.gold import LINEAGE
 from ledgerlens.plans.score import score_scope
@@ -55,20 +55,25 @@ class GoldHistory:
         return rows.join(scored, ["client_key", "as_of"], "left_semi").withColumn("client_key", F.struct("client_key", "as_of"))
 
 
-class _HistoryInputs(Inputs):
-    def __init__(self, inp: Inputs, rounds: DataFrame):
+class PointInputs(Inputs):
+    """The inputs of clients at several points in time; ``client_key`` is the pair of client and point.
+
+    ``points`` has client_key and the column ``point``; ``gold`` gives the gold tables at these points, and ``known``
+    tells which months of the daily analytics a point knows.
+    """
+
+    def __init__(self, inp: Inputs, gold, points: DataFrame, point: str, known: Column | str = "true"):
         super().__init__(inp.spark, inp.folder, inp.clock, inp.cfg, inp.store_root)
-        self.daily, self.rounds = inp.ga_daily, rounds
-        self.gold = GoldHistory(inp, rounds)
+        self.gold, self.daily, self.known = gold, inp.ga_daily, known
+        self.points, self.pair = points.select("client_key", point), F.struct("client_key", point).alias("client_key")
 
     def _facts(self) -> panel.MonthlyFacts:
-        def at_rounds(clients: DataFrame, *columns: str) -> DataFrame:
-            return clients.join(self.rounds.select("client_key", "as_of"), "client_key").select(F.struct("client_key", "as_of").alias("client_key"), *columns)
+        def at_points(clients: DataFrame, *columns: str) -> DataFrame:
+            return clients.join(self.points, "client_key").select(self.pair, *columns)
 
         months = panel.ga_daily_months(self.daily)
         values = [c for c in months.columns if c != "client_key"]
-        months = at_rounds(months, *values).where(F.col("month") < F.col("client_key.as_of"))
-        return panel.MonthlyFacts.of(self.gold, months, at_rounds(panel.daily_invalid_clients(self.daily)))
+        return panel.MonthlyFacts.of(self.gold, at_points(months, *values).where(self.known), at_points(panel.daily_invalid_clients(self.daily)))
 
 
 def score_history(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -84,5 +89,31 @@ def score_history(spark: SparkSession, folder: str, store_root: str | None = Non
         return rounds.select("as_of", "client_key", "snapshots", F.lit(None).cast("bigint").alias("score"))
     clients = rounds.select(F.struct("client_key", "as_of").alias("client_key"))
     scope = client_scope(clients, inp.cfg, as_of="client_key.as_of")
-    scored = score_scope(_HistoryInputs(inp, rounds), scope).select("scope_id.client_key", "scope_id.as_of", "score")
+    at_rounds = PointInputs(inp, GoldHistory(inp, rounds), rounds, "as_of", F.col("month") < F.col("client_key.as_of"))
+    scored = score_scope(at_rounds, scope).select("scope_id.client_key", "scope_id.as_of", "score")
     return rounds.join(scored, ["client_key", "as_of"], "left").select("as_of", "client_key", "snapshots", "score")
+
+
+def score_backtest(spark: SparkSession, folder: str, horizon: int = 12, store_root: str | None = None) -> DataFrame:
+    """Per band of 100 score points, how many scores were followed by new arrears within ``horizon`` months.
+
+    A score counts once the client's registry history reaches the end of its window, which begins with its own month.
+    """
+    registry = Inputs(spark, folder, store_root=store_root).gold.accepted("bcra")
+    arrears = bureau.new_arrears(bureau.lender_history(registry)).groupBy("client_key").agg(F.collect_set("month").alias("months"))
+    outcomes = bureau.listed_until(registry).join(arrears, "client_key", "left")
+    end = F.add_months("as_of", horizon - 1)
+    scores = score_history(spark, folder, store_root).where(F.col("score").isNotNull())
+    counted = scores.join(outcomes, "client_key").where(F.col("listed_until") >= end)
+    turned = F.coalesce(F.exists("months", lambda month: month.between(F.col("as_of"), end)), F.lit(False))
+    band = F.expr("(score - 1) div 100 * 100 + 1")
+    return counted.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("observations"), F.count_if(turned).alias("turned_bad")).select(
+        "*", (F.col("turned_bad") / F.col("observations")).alias("bad_share"))
+
+
+def catalog_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the table of every catalog product's sales status over time, and return it."""
+    inp = Inputs(spark, folder)
+    docs = inp.gold.accepted("merchant")
+    checks = materialize(catalog.checked_products(catalog.catalog_products(docs)), inp.work_folder, "checked_products")
+    return materialize(catalog.catalog_history(checks, inp.gold.snapshots), target or inp.work_folder, "catalog_history")

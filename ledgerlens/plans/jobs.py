@@ -36,7 +36,7 @@ CURSOR_LOG = CURSOR_TABLE + ", turn bigint"
 # --- snapshots to gold ----------------------------------------------------------------------
 
 
-def _live_accepted(inp: Inputs) -> DataFrame:
+def live_accepted(inp: Inputs) -> DataFrame:
     """Live snapshots (client, platform) that their transform accepts."""
     live = snaps.resolve_live(snaps.snapshot_paths(inp.objects))
     return live.join(inp.gold.snapshots.where("accepted").select("object_id"), "object_id", "left_semi")
@@ -50,7 +50,7 @@ def transform_snapshots(spark: SparkSession, folder: str, store_root: str | None
     inp = Inputs(spark, folder, store_root=store_root)
     ids = reduce(DataFrame.unionAll, [inp.gold.rows(t).select("object_id") for t in GOLD_TABLES])
     written = ids.groupBy("object_id").agg(F.count(F.lit(1)).alias("rows_written"))
-    return _live_accepted(inp).join(written, "object_id", "left").select(
+    return live_accepted(inp).join(written, "object_id", "left").select(
         "client_key", "platform", "object_id", "generation", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
 
 
@@ -200,7 +200,7 @@ def cursor_advance(spark: SparkSession, folder: str, store_root: str | None = No
     inp = Inputs(spark, folder, store_root=store_root)
     root = inp.job_root("cursor_advance")
     cursor, turn = current_cursor(inp, root)
-    changed = materialize(snaps.changed_snapshots(_live_accepted(inp), cursor), inp.work_folder, "changed")
+    changed = materialize(snaps.changed_snapshots(live_accepted(inp), cursor), inp.work_folder, "changed")
     if not changed.isEmpty():
         scope = client_scope(changed.select("client_key").distinct(), inp.cfg)
         scored = score_scope(inp, scope).select("client_key", "score", utc_literal(now).alias("requested_at"), F.lit(0).cast("bigint").alias("request_id"))
@@ -233,6 +233,13 @@ class _RefreshGold(GoldStore):
         return self.newest(table, clients=self.clients, turns=self.applied)
 
 
+def taken_before(inp: Inputs) -> DataFrame:
+    """The snapshots that gold rests on before the first refresh: accepted generations up to the input cursor, as turn 0."""
+    bounds = inp.cursor.groupBy("client_key", "platform").agg(F.max(F.trim("last_generation").try_cast("bigint")).alias("bound"))
+    before = inp.gold.snapshots.where("accepted").join(bounds, ["client_key", "platform"]).where(F.col("generation") <= F.col("bound"))
+    return before.select("object_id", F.lit(0).cast("bigint").alias("turn"))
+
+
 def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
                         now: dt.datetime = CURSOR_NOW, use_overlays: bool = False) -> DataFrame:
     """For each client asking a refresh: take in changed live snapshots, rescore, and move the cursor last.
@@ -251,7 +258,7 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
         "client_key", "requested_at", "request_id", "months_back", "aggregate_last_n",
         parse_platform_argument(F.col("platforms")).alias("asked"),
     )
-    todo = snaps.changed_snapshots(_live_accepted(inp), cursor).join(reqs, "client_key").where(
+    todo = snaps.changed_snapshots(live_accepted(inp), cursor).join(reqs, "client_key").where(
         F.col("asked").isNull() | F.array_contains("asked", F.col("platform")))
     todo = materialize(todo.select("client_key", "platform", "object_id", "generation"), inp.work_folder, "todo")
     idle = F.array().cast("array<string>")
@@ -259,9 +266,7 @@ def incremental_refresh(spark: SparkSession, folder: str, store_root: str | None
         return reqs.select("client_key", idle.alias("processed"), F.lit(0).cast("bigint").alias("score"))
 
     if turn == 0:
-        bounds = inp.cursor.groupBy("client_key", "platform").agg(F.max(F.trim("last_generation").try_cast("bigint")).alias("bound"))
-        before = inp.gold.snapshots.where("accepted").join(bounds, ["client_key", "platform"]).where(F.col("generation") <= F.col("bound"))
-        append(before.select("object_id", F.lit(0).cast("bigint").alias("turn")), applied_path)
+        append(taken_before(inp), applied_path)
     append(todo.select("object_id", F.lit(turn + 1).cast("bigint").alias("turn")), applied_path)
     applied = read_log(spark, applied_path, "object_id bigint, turn bigint").groupBy("object_id").agg(F.max("turn").alias("turn"))
 

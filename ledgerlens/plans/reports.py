@@ -199,24 +199,24 @@ def catalog_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_publishable(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each de-duplicated feed product has the fields needed to publish it."""
-    return catalog.product_checks(_dedup(spark, folder)).select("object_id", "product_key", "publishable")
+    return catalog.checked_products(catalog.catalog_products(_catalog_docs(spark, folder))).select("object_id", "product_key", "publishable")
 
 
 def catalog_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Availability flag and stock value of each de-duplicated feed product."""
-    return catalog.product_checks(_dedup(spark, folder)).select("object_id", "product_key", "available",
+    return catalog.checked_products(catalog.catalog_products(_catalog_docs(spark, folder))).select("object_id", "product_key", "available",
                                                                 "inventory")
 
 
 def catalog_approval(spark: SparkSession, folder: str) -> DataFrame:
     """Whether issues and destinations leave each de-duplicated feed product approved."""
-    return catalog.product_checks(_dedup(spark, folder)).select("object_id", "product_key", "approved")
+    return catalog.checked_products(catalog.catalog_products(_catalog_docs(spark, folder))).select("object_id", "product_key", "approved")
 
 
 def catalog_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog health per accepted catalog snapshot."""
     docs = _catalog_docs(spark, folder)
-    checks = catalog.product_checks(catalog.catalog_dedup(catalog.catalog_products(docs)))
+    checks = catalog.checked_products(catalog.catalog_products(docs))
     return catalog.catalog_metrics(docs, checks).drop("platform", "generation")
 
 
@@ -585,3 +585,10 @@ def sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def new_arrears(spark: SparkSession, folder: str) -> DataFrame:
     """Each month in which a lender of a client turned bad, over all registry snapshots."""
     return bureau.new_arrears(bureau.lender_history(Inputs(spark, folder).gold.accepted("bcra")))
+
+
+def follower_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Net follower change over 30 days behind every stored Instagram and TikTok count."""
+    gold = Inputs(spark, folder).gold
+    counts = [gold[table].select("client_key", "platform", "fetched_at", "followers") for table in ("social_metrics", "tiktok_merchant_metrics")]
+    return social.follower_growth(counts[0].unionAll(counts[1]))
