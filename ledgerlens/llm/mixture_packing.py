@@ -111,6 +111,8 @@ def pack_mixture(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     source = Window.partitionBy("of")
     earlier = source.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("of", "at", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(source).alias("supply"))
+    # Spark knows the size of a written table: while it is small, the ids stay where they are for this join.
+    ranges = written(ranges, folder, "ranges")
     rows = rows.join(ranges, rows["source"].eqNullSafe(ranges["of"]) & (rows["task"] == ranges["at"]))
     rows = rows.withColumn("place", F.col("place") + F.col("before"))
     # The share of a source that each partition holds; a document that spans several is cut between them.
