@@ -105,7 +105,7 @@ def pack_mixture(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     folder = work_folder(docs.sparkSession, "mixture-packing")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
     # Once written, tasks and places stay the same whatever is computed again.
-    rows = written(with_token_ids(docs, tokenizer, end_id, "source"), folder, "tokens")
+    rows = written(with_token_ids(docs, tokenizer, end_id, "source"), folder, "tokens", "zstd")
     total = rows.agg(F.sum("n_tokens")).first()[0] or 0
     ranges = rows.groupBy(F.col("source").alias("of"), F.col("task").alias("at")).agg(F.sum("n_tokens").alias("n"))
     source = Window.partitionBy("of")

@@ -82,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     names = pieces.columns
     placed = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("settled", T.BooleanType())]
     schema = T.StructType([*pieces.schema.fields, *placed])
-    waiting = written(pieces, folder, "pieces")
+    waiting = written(pieces, folder, "pieces", "zstd")
     count, done, before = waiting.count(), [], None
     for turn in range(MOST_ROUNDS):
         partitions = max(1, -(-count // PIECES_PER_PARTITION))
@@ -109,7 +109,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
             yield from rows.to_batches()
 
         dealt = waiting.repartition(partitions) if partitions > 1 else waiting.coalesce(1)
-        packed = written(dealt.mapInArrow(run, schema), folder, f"round-{turn}")
+        packed = written(dealt.mapInArrow(run, schema), folder, f"round-{turn}", "zstd")
         done.append(packed.filter("settled"))
         left = packed.filter("NOT settled")
         count, sequences = left.agg(F.count(F.lit(1)), F.count_distinct("sequence_id")).first()

@@ -34,12 +34,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(_bounded(spark))}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+def written(df: DataFrame, folder: str, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet under the shared ``folder`` and read back.
 
     Later steps then read it from storage: nothing is computed twice and a lost executor costs only its own tasks.
+    Token ids take about a quarter less space with ``zstd``; snappy hardly shortens them.
     """
-    df.write.parquet(f"{folder}/{name}")
+    df.write.parquet(f"{folder}/{name}", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
