@@ -36,3 +36,9 @@ def test_bodies_are_dealt_out_by_size(spark, tmp_path, monkeypatch):
     per_file = [r["count"] for r in gold.parsed.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 40 and max(per_file) <= 30
     assert gold["tn_sales_monthly"].count() == 40
+
+
+def test_a_body_is_parsed_once(spark):
+    rows = [(k, snap_path("a", d), k, {"ventas_diarias": {"2025-01-05": []}}) for k, d in enumerate(("tiendanube", "ga", "merchant"))]
+    plan = optimized(parse_all_platforms(make_objects(spark, rows), keep_docs=True))
+    assert plan.count("StructField(ventas_diarias") == 1 and plan.count("StructField(series") == 1
