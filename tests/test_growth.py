@@ -42,3 +42,11 @@ def test_a_body_is_parsed_once(spark):
     rows = [(k, snap_path("a", d), k, {"ventas_diarias": {"2025-01-05": []}}) for k, d in enumerate(("tiendanube", "ga", "merchant"))]
     plan = optimized(parse_all_platforms(make_objects(spark, rows), keep_docs=True))
     assert plan.count("StructField(ventas_diarias") == 1 and plan.count("StructField(series") == 1
+
+
+def test_a_product_is_parsed_once(spark):
+    body = {"metrics": {"products": {"products": [{"source": "feed", "offerId": " x ", "id": "1"}, {"source": "feed", "id": "x"}]}}}
+    docs = accepted_platform(make_objects(spark, [(1, snap_path("a", "merchant"), 1, body)]), "merchant")
+    checks = catalog.checked_products(catalog.catalog_products(docs))
+    assert [(r.product_key, r.position) for r in checks.collect()] == [("x", 0)]
+    assert optimized(checks).lower().count("parsejson") == 1
