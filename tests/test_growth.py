@@ -50,3 +50,9 @@ def test_a_product_is_parsed_once(spark):
     checks = catalog.checked_products(catalog.catalog_products(docs))
     assert [(r.product_key, r.position) for r in checks.collect()] == [("x", 0)]
     assert optimized(checks).lower().count("parsejson") == 1
+
+
+def test_the_policy_grid_finds_its_clients_once(spark, tmp_path):
+    grid = reports.score_policy_grid(spark, write(spark, tmp_path / "in", stores(spark, 2)))
+    assert grid.count() == 24
+    assert optimized(grid).count("Union") <= 6
