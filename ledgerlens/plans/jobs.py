@@ -21,7 +21,7 @@ from ledgerlens.plans import reports
 from ledgerlens.plans.context import Inputs, client_scope, score_request_scope
 from ledgerlens.plans.gold import TABLE_PLATFORM, gold_counts
 from ledgerlens.plans.score import score_scope
-from ledgerlens.plans.store import GoldStore, StagedTable, append, partition_date, read_log, upsert_gold
+from ledgerlens.plans.store import GoldStore, StagedTable, append, partition_date, read_log, side_by_side, upsert_gold
 from ledgerlens.schemas import CURSOR_TABLE, GOLD_PARTITION, GOLD_TABLES, gold_column_names, gold_schema
 from ledgerlens.session import materialize
 from ledgerlens.sources import snapshots as snaps
@@ -64,16 +64,18 @@ def gold_write(spark: SparkSession, folder: str, target: str | None = None) -> D
 
     ``target`` must not exist yet. A table without rows is written empty.
     """
-    inp, reports_ = Inputs(spark, folder), []
-    target = target or os.path.join(inp.work_folder, "gold")
-    for table in GOLD_TABLES:
+    inp = Inputs(spark, folder)
+    gold, target = inp.gold, target or os.path.join(inp.work_folder, "gold")
+
+    def write(table: str) -> DataFrame:
         column, path = GOLD_PARTITION[table], os.path.join(target, table)
-        rows = inp.gold[table].select(*gold_column_names(table)).withColumn(column, partition_date(table))
+        rows = gold[table].select(*gold_column_names(table)).withColumn(column, partition_date(table))
         append(rows, path, column, cluster=("client_key", "platform"))
         stored = read_log(spark, path, rows.schema)
         partitions = F.count_distinct(column) + F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))
-        reports_.append(stored.agg(F.count(F.lit(1)).alias("rows"), partitions.alias("partitions")).select(F.lit(table).alias("gold_table"), "rows", "partitions"))
-    return reduce(DataFrame.unionAll, reports_)
+        return stored.agg(F.count(F.lit(1)).alias("rows"), partitions.alias("partitions")).select(F.lit(table).alias("gold_table"), "rows", "partitions")
+
+    return reduce(DataFrame.unionAll, side_by_side(spark, write, GOLD_TABLES))
 
 
 def _split_upsert(inp: Inputs, table: str) -> tuple[StagedTable, tuple[int, int]]:

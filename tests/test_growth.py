@@ -56,3 +56,14 @@ def test_the_policy_grid_finds_its_clients_once(spark, tmp_path):
     grid = reports.score_policy_grid(spark, write(spark, tmp_path / "in", stores(spark, 2)))
     assert grid.count() == 24
     assert optimized(grid).count("Union") <= 6
+
+
+def test_gold_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    folder, append, both = write(spark, tmp_path / "in", stores(spark, 1)), jobs.append, threading.Barrier(2, timeout=60)
+
+    def meets(*args, **options):
+        both.wait()  # breaks unless another table is written meanwhile
+        append(*args, **options)
+
+    monkeypatch.setattr(jobs, "append", meets)
+    assert {r.gold_table: r.rows for r in jobs.gold_write(spark, folder).collect()}["tn_sales_monthly"] == 1
