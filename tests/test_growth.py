@@ -67,3 +67,17 @@ def test_gold_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(jobs, "append", meets)
     assert {r.gold_table: r.rows for r in jobs.gold_write(spark, folder).collect()}["tn_sales_monthly"] == 1
+
+
+def test_first_parse_joins_nothing(spark, tmp_path):
+    ids = spark.range(3).withColumnRenamed("id", "object_id")
+    assert "Join" not in optimized(ids.join(store.read_log(spark, str(tmp_path / "none"), "object_id bigint"), "object_id", "left_anti"))
+
+
+def test_untrimmed_texts_read_as_trimmed_ones(spark):
+    texts = ["2024-01-31T23:30:00-03:00", " 2024-01-31", "2024-02-30", "2024-01-31\n", "20240131", " 31 Jan 2024 ", "", " ", None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(written_date("t")).collect()
+    day = dt.date(2024, 1, 31)
+    assert [r[0] for r in found] == [day, day, None, day, day, day, None, None, None]
+    numbers = ["1.5", " 1.5 ", "1.5\n", "1 5", "x", "", None]
+    assert [r[0] for r in spark.createDataFrame([(t,) for t in numbers], "t string").select(is_decimal("t")).collect()] == [True, True, True, False, False, False, False]
