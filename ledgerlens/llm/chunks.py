@@ -28,14 +28,20 @@ _TWO_BYTES = np.zeros(256, bool)
 _TWO_BYTES[0xC3:0xCC] = _TWO_BYTES[0xCE:0xE0] = True
 
 
-def cut(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The chunks of all texts end to end, and at which chunk each text begins (one more entry than texts)."""
-    data, offsets = utf8(column)
+def breaks(data: np.ndarray) -> np.ndarray:
+    """For each byte, and the end, whether a text with the bytes ``data`` may be cut before it."""
     begins = np.zeros(len(data) + 1, bool)
     if len(data) > 2:
         ends = _ASCII[data[:-2]]
         ends[1:] |= (data[1:-2] >= 0x80) & _TWO_BYTES[data[:-3]]
         begins[1:-2] = (data[1:-1] == 0x20) & ends & _BEGINS[data[2:]]
+    return begins
+
+
+def cut(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of all texts end to end, and at which chunk each text begins (one more entry than texts)."""
+    data, offsets = utf8(column)
+    begins = breaks(data)
     last = offsets[1:] - 1
     begins[last[last >= 0]] = False  # a space at the end of a text
     begins[offsets] = True

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlens.llm import (fingerprints, html_extraction, mixing, near_duplicates, packing, quality_rules, repeated_spans,
-                            sharding, token_counts, token_files)
+                            sharding, token_counts, token_files, tokenizing)
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, digest string, spans string, copy int"
@@ -83,6 +83,22 @@ def test_token_counts(spark, docs, rows):
         assert Counter((r["doc_id"], r["n_bytes"], r["n_tokens"]) for r in found) == expected
 
 
+def test_new_words_are_encoded_together():
+    library, passed = tokenizer("byte_bpe_50k.json"), []
+    texts = ["Some plain words,\nthen more  words ", None, "<|endoftext|> it's été 漢字 ", " ", "words\u0301 then", ""] + [f"word{k} an{k}" for k in range(50)]
+    encoder = tokenizing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            passed.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    ids, starts = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(passed) <= len(texts)  # not one for each word
+
+
 def test_edited_texts_and_fingerprints(spark, docs, rows):
     found = fingerprints.document_fingerprints(spark, docs).collect()
     assert len(found) == len(rows)
