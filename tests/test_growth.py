@@ -10,7 +10,7 @@ import threading
 
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.normalize import is_decimal, written_date
+from ledgerlens.functions.normalize import is_decimal, lenient_double, lenient_long, written_date
 from ledgerlens.operators import catalog
 from ledgerlens.operators.quarantine import accepted_platform, parse_all_platforms
 from ledgerlens.plans import jobs, reports, store
@@ -81,3 +81,12 @@ def test_untrimmed_texts_read_as_trimmed_ones(spark):
     assert [r[0] for r in found] == [day, day, None, day, day, day, None, None, None]
     numbers = ["1.5", " 1.5 ", "1.5\n", "1 5", "x", "", None]
     assert [r[0] for r in spark.createDataFrame([(t,) for t in numbers], "t string").select(is_decimal("t")).collect()] == [True, True, True, False, False, False, False]
+
+
+def test_plain_numbers_are_read_without_trimming(spark):
+    texts = spark.createDataFrame([(t,) for t in ["1.5", "\u2003-7.9\u2003", "2\u2028", "1e400", "1d", " ", None]], "t string")
+    found = texts.select(lenient_double("t"), lenient_long("t")).collect()
+    assert [tuple(r) for r in found] == [(1.5, 1), (-7.9, -7), (2.0, 2), (float("inf"), 0), (0.0, 0), (0.0, 0), (0.0, 0)]
+    for reader in (lenient_double, lenient_long):
+        plan = optimized(spark.range(1).selectExpr("string(id) AS t").repartition(1).select(reader("t")))
+        assert "trim(" not in plan.split("THEN ")[1].split(",")[0]
